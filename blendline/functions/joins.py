@@ -1,0 +1,24 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor by default. Dimension rows
+# (accounts, funnel steps, registry entries) are a few hundred bytes each, so
+# this keeps a broadcast well under the default 8 GB broadcast ceiling.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows``
+    rows; beyond that the frame is returned as is and the planner (with
+    adaptive execution) shuffles both sides instead.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large input.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
