@@ -100,3 +100,176 @@ def run_log_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_run_job(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
     return runs.latest_run(read_table(spark, folder, "sync_runs"), now)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what each audit
+# returns for the default parameters.
+
+SOURCE_ROW_COUNTS_SQL = """
+SELECT source, count(*) AS rows, max(date) AS latest_date
+FROM metrics WHERE report = 'core' OR report IS NULL GROUP BY source
+"""
+
+REPORT_COVERAGE_SQL = """
+SELECT source, coalesce(report, 'core') AS report, count(*) AS rows,
+       min(date) AS first_date, max(date) AS latest_date
+FROM metrics GROUP BY ALL
+"""
+
+ACCOUNT_COVERAGE_SQL = """
+SELECT source, account_id, account_name, count(*) AS rows,
+       min(date) AS first_date, max(date) AS latest_date
+FROM metrics WHERE report = 'core' OR report IS NULL GROUP BY ALL
+"""
+
+DATE_GAPS_SQL = """
+WITH core AS (SELECT * FROM metrics WHERE report = 'core' OR report IS NULL),
+cal AS (SELECT unnest(generate_series(DATE '2025-06-01', DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS d),
+keys AS (SELECT DISTINCT source, account_id FROM core
+         UNION ALL SELECT DISTINCT source, NULL FROM core),
+have AS (SELECT DISTINCT source, account_id, date FROM core
+         WHERE date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+         UNION ALL
+         SELECT DISTINCT source, NULL, date FROM core
+         WHERE date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30')
+SELECT k.source, k.account_id, 30 AS days_requested,
+       (SELECT count(*) FROM have h WHERE h.source = k.source
+            AND h.account_id IS NOT DISTINCT FROM k.account_id)::INT AS days_with_data,
+       coalesce((SELECT list(c.d ORDER BY c.d) FROM cal c WHERE NOT EXISTS (
+            SELECT 1 FROM have h WHERE h.source = k.source
+              AND h.account_id IS NOT DISTINCT FROM k.account_id AND h.date = c.d)), [])
+         AS missing_dates
+FROM keys k
+"""
+
+_OVERCOUNT_BODY = """
+core AS (
+  SELECT source, account_id, sum(CASE WHEN source = 'ga4' THEN sessions ELSE clicks END) AS core_total,
+         arg_max(account_name, (date, account_name)) AS account_name
+  FROM scoped WHERE (report = 'core' OR report IS NULL) AND source IN ('ga4', 'gsc')
+  GROUP BY ALL),
+brk AS (
+  SELECT source, account_id, report,
+         CASE WHEN source = 'ga4' THEN 'sessions' ELSE 'clicks' END AS metric,
+         sum(CASE WHEN source = 'ga4' THEN sessions ELSE clicks END) AS report_total
+  FROM scoped
+  WHERE (source = 'ga4' AND report IN ('channels', 'landing_pages', 'audience', 'visitors'))
+     OR (source = 'gsc' AND report IN ('queries', 'devices', 'countries'))
+  GROUP BY ALL)
+SELECT b.source, b.account_id, c.account_name, b.report, b.metric,
+       b.report_total::BIGINT AS report_total, c.core_total::BIGINT AS core_total,
+       round_even((b.report_total - c.core_total) / c.core_total * 100, 1)::DOUBLE AS overcount_pct
+FROM brk b JOIN core c USING (source, account_id)
+WHERE c.core_total > 0 AND b.report_total > c.core_total * 1.01
+"""
+
+FIND_OVER_COUNTS_SQL = """
+WITH scoped AS (SELECT * FROM metrics WHERE date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'),
+""" + _OVERCOUNT_BODY
+
+VALIDATE_HISTORY_SQL = """
+WITH span AS (SELECT min(date) AS lo, max(date) AS hi FROM metrics
+              WHERE report = 'core' OR report IS NULL),
+scoped AS (SELECT m.* FROM metrics m, span WHERE m.date BETWEEN span.lo AND span.hi),
+""" + _OVERCOUNT_BODY
+
+CHECK_COMPLETENESS_SQL = """
+WITH per AS (
+  SELECT account_id,
+         count(DISTINCT CASE WHEN date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+                             THEN date END)::INT AS days
+  FROM metrics WHERE source = 'gsc' AND (report = 'core' OR report IS NULL)
+  GROUP BY account_id)
+SELECT coalesce(bool_and(days = 30), true) AS complete,
+       coalesce(list(account_id ORDER BY account_id) FILTER (WHERE days < 30), [])
+         AS incomplete_accounts,
+       (arg_min(account_id, (days, account_id)) FILTER (WHERE days < 30)) AS worst_account,
+       (min(days) FILTER (WHERE days < 30))::INT AS worst_days_with_data
+FROM per
+"""
+
+AUDIT_HISTORY_GAPS_SQL = """
+WITH core AS (SELECT DISTINCT source, account_id, date FROM metrics
+              WHERE report = 'core' OR report IS NULL),
+span AS (SELECT source, account_id, min(date) AS first_date, max(date) AS latest_date
+         FROM core GROUP BY ALL),
+cal AS (SELECT s.*, unnest(generate_series(s.first_date, s.latest_date, INTERVAL 1 DAY))::DATE AS d
+        FROM span s),
+miss AS (SELECT c.* FROM cal c ANTI JOIN core k
+         ON k.source = c.source AND k.account_id = c.account_id AND k.date = c.d)
+SELECT s.source, s.account_id, s.first_date, s.latest_date,
+       (SELECT count(*) FROM miss m WHERE m.source = s.source
+           AND m.account_id = s.account_id)::INT AS gap_days,
+       coalesce((SELECT list(d ORDER BY d)[1:5] FROM miss m WHERE m.source = s.source
+           AND m.account_id = s.account_id), []) AS first_gaps
+FROM span s
+"""
+
+FRESHNESS_SQL = """
+WITH latest AS (SELECT source, account_id, max(date) AS latest_date FROM metrics
+                WHERE report = 'core' OR report IS NULL GROUP BY ALL),
+acct AS (SELECT source, account_id, l.latest_date
+         FROM (SELECT source, account_id FROM accounts UNION SELECT source, account_id FROM latest) k
+         LEFT JOIN latest l USING (source, account_id)),
+src AS (SELECT s.source, NULL AS account_id, max(l.latest_date) AS latest_date
+        FROM (VALUES ('ga4'), ('gsc'), ('youtube'), ('google_ads'), ('meta_ads')) s(source)
+        LEFT JOIN latest l USING (source) GROUP BY s.source),
+allrows AS (SELECT * FROM acct UNION ALL SELECT * FROM src),
+b AS (SELECT *, greatest(0, (DATE '2025-07-04' - latest_date)
+        - CASE source WHEN 'gsc' THEN 3 WHEN 'ga4' THEN 1 WHEN 'youtube' THEN 1
+                      WHEN 'google_ads' THEN 1 WHEN 'meta_ads' THEN 1 ELSE 2 END) AS behind
+      FROM allrows)
+SELECT source, account_id, latest_date,
+       CASE WHEN latest_date IS NULL THEN NULL ELSE behind END::INT AS days_behind,
+       CASE WHEN latest_date IS NULL THEN 'no_data' WHEN behind = 0 THEN 'current' ELSE 'stale' END AS status,
+       CASE WHEN latest_date IS NULL THEN 'no data yet' WHEN behind = 0 THEN 'current'
+            ELSE behind || ' day(s) behind expected' END AS label
+FROM b
+"""
+
+ACCOUNT_RENAMES_SQL = """
+WITH n AS (SELECT source, account_id, account_name, min(date) AS first_seen, max(date) AS last_seen
+           FROM metrics GROUP BY ALL)
+SELECT source, account_id, list(account_name ORDER BY first_seen, account_name) AS names,
+       arg_max(account_name, (last_seen, account_name)) AS latest_name, count(*)::INT AS name_count
+FROM n GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATEST_RUN_SQL = """
+SELECT source, arg_max(id, (started_at, id)) AS id, max(started_at) AS started_at,
+       arg_max(status, (started_at, id)) AS status, arg_max(date_from, (started_at, id)) AS date_from,
+       arg_max(date_to, (started_at, id)) AS date_to,
+       arg_max(rows_written, (started_at, id)) AS rows_written,
+       arg_max(status = 'running' AND started_at > TIMESTAMP '2025-07-04 05:50:00',
+               (started_at, id)) AS in_progress
+FROM sync_runs GROUP BY source
+"""
+
+RUN_LOG_SQL = """
+SELECT r.id, r.source, r.started_at,
+       CASE WHEN r.status = 'running' AND l.t IS NOT NULL THEN l.t ELSE r.finished_at END AS finished_at,
+       CASE WHEN r.status = 'running' AND l.t IS NOT NULL THEN 'error' ELSE r.status END AS status,
+       r.rows_written,
+       CASE WHEN r.status = 'running' AND l.t IS NOT NULL
+            THEN 'crashed (never finished - marked stale automatically when a later sync started)'
+            ELSE r.error_message END AS error_message
+FROM sync_runs r
+LEFT JOIN (SELECT a.id, min(b.started_at) AS t FROM sync_runs a JOIN sync_runs b
+           ON a.source = b.source AND b.started_at > a.started_at + INTERVAL 15 MINUTE
+           GROUP BY a.id) l USING (id)
+"""
+
+SOURCE_STATUS_SQL = """
+WITH s(source) AS (VALUES ('ga4'), ('gsc'), ('youtube'), ('google_ads'), ('meta_ads')),
+c AS (SELECT source, count(*) AS rows, max(date) AS latest_date FROM metrics
+      WHERE report = 'core' OR report IS NULL GROUP BY source),
+r AS (SELECT source, max(started_at) AS last_run_started,
+             arg_max(status, (started_at, id)) AS last_run_status FROM sync_runs GROUP BY source),
+a AS (SELECT DISTINCT source FROM accounts)
+SELECT s.source, CASE WHEN a.source IS NULL THEN 'inactive' ELSE 'active' END AS status,
+       coalesce(c.rows, 0) AS rows, c.latest_date, r.last_run_started, r.last_run_status,
+       CASE WHEN a.source IS NULL THEN NULL WHEN c.latest_date IS NULL THEN 'no_data'
+            WHEN DATE '2025-07-04' - c.latest_date <= CASE s.source WHEN 'gsc' THEN 3 ELSE 1 END
+            THEN 'current' ELSE 'stale' END AS freshness
+FROM s LEFT JOIN a USING (source) LEFT JOIN c USING (source) LEFT JOIN r USING (source)
+"""

@@ -112,3 +112,113 @@ def aggregate_everything(spark: SparkSession, folder: str, today: date = REPORT_
     lo, hi = resolve_dates("last_30d", today)
     return aggregate_metrics(filter_scope(read_metrics(spark, folder), lo, hi, "core"), [],
                              ["impressions", "clicks", "spend", "sessions", "conversions"])
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what each report
+# returns for the default parameters.
+
+_CORE = "(report = 'core' OR report IS NULL)"
+
+DAILY_OVERVIEW_SQL = f"""
+SELECT date, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+       sum(spend) AS spend, sum(sessions)::BIGINT AS sessions, sum(conversions) AS conversions,
+       round_even(sum(clicks) / nullif(sum(impressions), 0), 4)::DOUBLE AS ctr
+FROM metrics WHERE {_CORE} AND date BETWEEN DATE '2025-04-05' AND DATE '2025-07-04'
+GROUP BY date
+"""
+
+PAID_CAMPAIGN_PERFORMANCE_SQL = f"""
+SELECT source, account_id, campaign_id, campaign, sum(impressions)::BIGINT AS impressions,
+       sum(clicks)::BIGINT AS clicks, sum(spend) AS spend, sum(conversions) AS conversions,
+       round_even(sum(clicks) / nullif(sum(impressions), 0), 4)::DOUBLE AS ctr
+FROM metrics WHERE source IN ('google_ads', 'meta_ads') AND {_CORE}
+  AND date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+GROUP BY ALL
+"""
+
+CHANNEL_ENGAGEMENT_SQL = """
+SELECT date_trunc('month', date)::DATE AS month, extras['channel'] AS channel,
+       sum(sessions)::BIGINT AS sessions,
+       sum(try_cast(trim(extras['engaged_sessions']) AS DOUBLE)) AS engaged_sessions,
+       round_even(sum(try_cast(trim(extras['engaged_sessions']) AS DOUBLE))
+                  / nullif(sum(sessions), 0), 4)::DOUBLE AS engagement_rate
+FROM metrics WHERE source = 'ga4' AND report = 'channels'
+  AND date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+GROUP BY ALL
+"""
+
+PAGE_ENGAGEMENT_SQL = """
+SELECT account_id, extras['page'] AS page,
+       sum(try_cast(trim(extras['pageviews']) AS DOUBLE)) AS pageviews,
+       sum(try_cast(trim(extras['engagement_seconds']) AS DOUBLE)) AS engagement_seconds,
+       round_even(sum(try_cast(trim(extras['engagement_seconds']) AS DOUBLE))
+                  / nullif(sum(try_cast(trim(extras['pageviews']) AS DOUBLE)), 0), 4)::DOUBLE
+         AS avg_engagement_time
+FROM metrics WHERE source = 'ga4' AND report = 'pages'
+  AND date BETWEEN DATE '2025-06-04' AND DATE '2025-07-04'
+GROUP BY ALL
+"""
+
+LANDING_PAGE_PERFORMANCE_SQL = """
+SELECT account_id, extras['landing_page'] AS landing_page, sum(sessions)::BIGINT AS sessions,
+       sum(try_cast(trim(extras['new_users']) AS DOUBLE)) AS new_users,
+       sum(try_cast(trim(extras['engaged_sessions']) AS DOUBLE)) AS engaged_sessions,
+       sum(conversions) AS conversions,
+       round_even(sum(try_cast(trim(extras['engaged_sessions']) AS DOUBLE))
+                  / nullif(sum(sessions), 0), 4)::DOUBLE AS engagement_rate,
+       round_even(sum(conversions) / nullif(sum(sessions), 0), 4)::DOUBLE AS conversion_rate
+FROM metrics WHERE source = 'ga4' AND report = 'landing_pages'
+  AND date BETWEEN DATE '2025-06-04' AND DATE '2025-07-04'
+GROUP BY ALL
+"""
+
+YOUTUBE_TREND_SQL = f"""
+SELECT account_id, date_trunc('week', date)::DATE AS week,
+       sum(try_cast(trim(extras['views']) AS DOUBLE)) AS views,
+       sum(try_cast(trim(extras['likes']) AS DOUBLE)) AS likes,
+       sum(try_cast(trim(extras['watch_minutes']) AS DOUBLE)) AS watch_minutes,
+       sum(try_cast(trim(extras['subscribers_gained']) AS DOUBLE)) AS subscribers_gained,
+       round_even(sum(try_cast(trim(extras['likes']) AS DOUBLE))
+                  / nullif(sum(try_cast(trim(extras['views']) AS DOUBLE)), 0), 4)::DOUBLE AS like_rate
+FROM metrics WHERE source = 'youtube' AND {_CORE}
+GROUP BY ALL
+"""
+
+MULTI_PRESET_SUMMARY_SQL = f"""
+WITH p(preset, date_from, date_to) AS (VALUES
+  ('last_7d', DATE '2025-06-27', DATE '2025-07-04'), ('last_30d', DATE '2025-06-04', DATE '2025-07-04'),
+  ('last_90d', DATE '2025-04-05', DATE '2025-07-04'), ('this_month', DATE '2025-07-01', DATE '2025-07-04'),
+  ('last_month', DATE '2025-06-01', DATE '2025-06-30'), ('ytd', DATE '2025-01-01', DATE '2025-07-04'))
+SELECT p.preset, m.source, sum(m.clicks)::BIGINT AS clicks, sum(m.sessions)::BIGINT AS sessions,
+       sum(m.spend) AS spend, sum(m.conversions) AS conversions
+FROM p JOIN metrics m ON m.date BETWEEN p.date_from AND p.date_to
+WHERE {_CORE.replace('report', 'm.report')}
+GROUP BY ALL
+"""
+
+BRANDED_SPLIT_SQL = f"""
+SELECT account_id, core_clicks::BIGINT AS core_clicks, branded_clicks::BIGINT AS branded_clicks,
+       (core_clicks - branded_clicks)::BIGINT AS non_branded_clicks
+FROM (SELECT account_id, count(*) FILTER (WHERE {_CORE}) AS n,
+             sum(clicks) FILTER (WHERE {_CORE}) AS core_clicks,
+             coalesce(sum(clicks) FILTER (WHERE report = 'queries'
+                                          AND lower(extras['branded']) = 'true'), 0) AS branded_clicks
+      FROM metrics WHERE source = 'gsc' AND date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+      GROUP BY account_id)
+WHERE n > 0
+"""
+
+BRANDED_TREND_SQL = f"""
+SELECT account_id, month, core_clicks::BIGINT AS core_clicks,
+       branded_clicks::BIGINT AS branded_clicks,
+       (core_clicks - branded_clicks)::BIGINT AS non_branded_clicks,
+       round_even(branded_clicks / nullif(core_clicks, 0), 4)::DOUBLE AS branded_share
+FROM (SELECT account_id, date_trunc('month', date)::DATE AS month,
+             count(*) FILTER (WHERE {_CORE}) AS n,
+             sum(clicks) FILTER (WHERE {_CORE}) AS core_clicks,
+             coalesce(sum(clicks) FILTER (WHERE report = 'queries'
+                                          AND lower(extras['branded']) = 'true'), 0) AS branded_clicks
+      FROM metrics WHERE source = 'gsc' AND date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+      GROUP BY ALL)
+WHERE n > 0
+"""

@@ -62,3 +62,85 @@ def tag_branded_job(spark: SparkSession, folder: str) -> DataFrame:
     tagged = search.tag_branded(read_table(spark, folder, "search_log"),
                                 read_table(spark, folder, "accounts"))
     return tagged.select("account_id", "date", "query", "clicks", "branded")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what each job
+# returns for the default parameters.
+
+WEB_DAILY_FROM_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM web_events)
+SELECT account_id, ts::DATE AS date, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE event_name = 'page_view') AS pageviews,
+       count(*) FILTER (WHERE event_name IN ('purchase', 'generate_lead', 'sign_up')) AS conversions,
+       sum(value) FILTER (WHERE event_name = 'purchase') AS conversion_value
+FROM e GROUP BY ALL
+"""
+
+SEARCH_DAILY_FROM_LOG_SQL = """
+SELECT account_id, date, device, sum(clicks)::BIGINT AS clicks,
+       sum(impressions)::BIGINT AS impressions,
+       sum(clicks) / nullif(sum(impressions), 0) AS ctr,
+       sum(position * impressions) / nullif(sum(impressions), 0) AS position
+FROM search_log GROUP BY ALL
+"""
+
+ADHOC_SEARCH_REPORT_SQL = """
+WITH g AS (
+  SELECT query, device, sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions,
+         sum(clicks) / nullif(sum(impressions), 0) AS ctr,
+         sum(position * impressions) / nullif(sum(impressions), 0) AS position
+  FROM search_log WHERE account_id = 'sc-domain:hollinmart.example'
+    AND date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+  GROUP BY ALL),
+r AS (SELECT row_number() OVER (ORDER BY clicks DESC NULLS LAST, query ASC NULLS LAST,
+                                         device ASC NULLS LAST)::INT AS rank, * FROM g)
+SELECT *, (SELECT count(*) FROM r WHERE rank <= 1000) = 1000 AS truncated
+FROM r WHERE rank <= 1000
+"""
+
+ADHOC_WEB_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM web_events
+           WHERE account_id = '309999999' AND ts::DATE BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'),
+g AS (SELECT channel, device, count(DISTINCT session_id) AS sessions,
+             count(DISTINCT user_id) AS users,
+             count(*) FILTER (WHERE event_name IN ('purchase', 'generate_lead', 'sign_up')) AS conversions
+      FROM e GROUP BY ALL),
+r AS (SELECT row_number() OVER (ORDER BY sessions DESC, channel ASC NULLS LAST,
+                                         device ASC NULLS LAST)::INT AS rank, * FROM g)
+SELECT *, (SELECT count(*) FROM r WHERE rank <= 1000) = 1000 AS truncated
+FROM r WHERE rank <= 1000
+"""
+
+TAG_BRANDED_SQL = """
+SELECT s.account_id, s.date, s.query, s.clicks,
+       CASE WHEN a.brand_terms IS NULL OR len(a.brand_terms) = 0 THEN NULL
+            ELSE list_bool_or([contains(lower(coalesce(s.query, '')), lower(t))
+                               FOR t IN a.brand_terms]) END AS branded
+FROM search_log s LEFT JOIN (SELECT * FROM accounts WHERE source = 'gsc') a USING (account_id)
+"""
+
+FUNNEL_SQL = """
+WITH e AS (SELECT account_id, user_id, ts, event_name FROM web_events
+           WHERE account_id = '309999999' AND user_id IS NOT NULL
+             AND ts::DATE BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'),
+s1 AS (SELECT user_id, min(ts) AS t FROM e WHERE event_name = 'view_item' GROUP BY 1),
+s2 AS (SELECT e.user_id, min(e.ts) AS t FROM e JOIN s1 USING (user_id)
+       WHERE e.event_name = 'add_to_cart' AND e.ts > s1.t GROUP BY 1),
+s3 AS (SELECT e.user_id, min(e.ts) AS t FROM e JOIN s2 USING (user_id)
+       WHERE e.event_name = 'begin_checkout' AND e.ts > s2.t GROUP BY 1),
+s4 AS (SELECT e.user_id, min(e.ts) AS t FROM e JOIN s3 USING (user_id)
+       WHERE e.event_name = 'purchase' AND e.ts > s3.t GROUP BY 1),
+n AS (SELECT 1 AS step_no, '1. Product view' AS label, (SELECT count(*) FROM s1) AS n
+      UNION ALL SELECT 2, '2. Add to cart', (SELECT count(*) FROM s2)
+      UNION ALL SELECT 3, '3. Checkout', (SELECT count(*) FROM s3)
+      UNION ALL SELECT 4, '4. Purchase', (SELECT count(*) FROM s4)),
+x AS (SELECT *, lead(n) OVER (ORDER BY step_no) AS nxt FROM n)
+SELECT step_no::INT AS step_no, label, n AS active_users,
+       CASE WHEN step_no = 4 THEN 1.0 WHEN n = 0 THEN 0.0
+            ELSE round_even(nxt / n, 4)::DOUBLE END AS completion_rate,
+       CASE WHEN step_no = 4 OR n = 0 THEN 0 ELSE n - nxt END AS abandonments,
+       CASE WHEN step_no = 4 OR n = 0 THEN 0.0
+            ELSE round_even((n - nxt) / n, 4)::DOUBLE END AS abandonment_rate
+FROM x
+"""
