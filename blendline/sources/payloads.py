@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blendline.functions.joins import broadcast_if_small
-from blendline.registry import Registry, rename_keys
+from blendline.registry import Registry
 
 S = T.StringType()
 
@@ -179,35 +179,55 @@ def _loose(pages: DataFrame, rows: Column, fields_of, keep=(), row_filter=None)
                            fields_of(F.col("row"), exploded).alias("fields"))
 
 
+def _fast_map(names: Column, values: Column, slow: Column) -> Column:
+    """``map_from_arrays`` when the page's names are distinct and the row has a
+    value for each (a native expression); otherwise the general pairing."""
+    n = F.size(names)
+    fits = F.col("_unique") & (F.size(values) >= n)
+    return F.when(fits, F.map_from_arrays(names, F.slice(values, 1, n))).otherwise(slow)
+
+
 def ga4_loose_rows(pages: DataFrame, registry: Registry, drop_other: bool = True) -> DataFrame:
     """Loose rows of ga4 pages: headers paired with values, native names
-    renamed to unified ones per report, '(other)' rows dropped."""
+    renamed to unified ones per report, '(other)' rows dropped.
+
+    Header names are renamed once per page; each row then pairs values with
+    the page's names natively, falling back to an element-wise pairing only
+    for rows with missing values or pages with repeated header names.
+    """
     parsed = parse_pages(pages, "ga4").where(F.col("doc").isNotNull())
-    dim_names = F.transform(F.col("doc.dimensionHeaders"), lambda h: h["name"])
-    met_names = F.transform(F.col("doc.metricHeaders"), lambda h: h["name"])
-    parsed = parsed.withColumn("_dims", dim_names).withColumn("_mets", met_names)
     renames = {}
     for source, report in registry.reports():
         if source == "ga4":
             renames[report] = registry.rename_map(source, report)
-    rename_lookup = _nested_lookup(renames)
+    lookup = F.try_element_at(_nested_lookup(renames), F.col("report"))
+
+    def unified(names: Column) -> Column:
+        return F.transform(names, lambda n: F.coalesce(F.try_element_at(lookup, n), n))
+
+    parsed = (parsed.withColumn("_dims", unified(F.col("doc.dimensionHeaders.name")))
+              .withColumn("_mets", unified(F.col("doc.metricHeaders.name"))))
+    parsed = parsed.withColumn("_names", F.concat("_dims", "_mets")).withColumn(
+        "_unique", F.size(F.array_distinct("_names")) == F.size("_names"))
 
     def fields_of(row: Column, df: DataFrame) -> Column:
-        entries = F.concat(
-            _pairs(F.col("_dims"), row["dimensionValues"], lambda v: v["value"]),
-            _pairs(F.col("_mets"), row["metricValues"], lambda v: v["value"]))
-        renamed = F.transform(entries, lambda e: F.struct(
-            F.coalesce(F.try_element_at(F.try_element_at(rename_lookup, F.col("report")), e["name"]),
-                       e["name"]).alias("name"), e["value"].alias("value")))
-        return entries_to_map(renamed)
-
-    return _loose(parsed, F.col("doc.rows"), fields_of, keep=("_dims", "_mets"),
+        dv, mv = row["dimensionValues"]["value"], row["metricValues"]["value"]
+        slow = entries_to_map(F.concat(_pairs(F.col("_dims"), dv, lambda v: v),
+                                       _pairs(F.col("_mets"), mv, lambda v: v)))
+        nd, nm = F.size("_dims"), F.size("_mets")
+        fits = F.col("_unique") & (F.size(dv) >= nd) & (F.size(mv) >= nm)
+        fast = F.map_from_arrays(F.col("_names"), F.concat(F.slice(dv, 1, nd),
+                                                           F.slice(mv, 1, nm)))
+        return F.when(fits, fast).otherwise(slow)
+
+    return _loose(parsed, F.col("doc.rows"), fields_of, keep=("_dims", "_mets", "_names",
+                                                               "_unique"),
                   row_filter=is_other_row if drop_other else None)
 
 
 def is_other_row(row: Column) -> Column:
     """A ga4 row with any dimension value exactly '(other)'."""
-    return F.coalesce(F.exists(row["dimensionValues"], lambda v: v["value"] == OTHER_BUCKET),
+    return F.coalesce(F.array_contains(row["dimensionValues"]["value"], OTHER_BUCKET),
                       F.lit(False))
 
 
@@ -233,12 +253,13 @@ def gsc_loose_rows(pages: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("_dim", dim)
 
     def fields_of(row: Column, df: DataFrame) -> Column:
-        entries = F.array(
-            F.struct(F.lit("date").alias("name"), F.get(row["keys"], 0).alias("value")),
-            F.struct(F.col("_dim").alias("name"), F.get(row["keys"], 1).alias("value")),
-            *[F.struct(F.lit(m).alias("name"), row[m].alias("value"))
-              for m in ("clicks", "impressions", "ctr", "position")])
-        return entries_to_map(F.filter(entries, lambda e: e["name"].isNotNull()))
+        keys = F.get(row["keys"], 0), F.get(row["keys"], 1)
+        metrics = [row[m] for m in ("clicks", "impressions", "ctr", "position")]
+        names = [F.lit(n) for n in ("date", "clicks", "impressions", "ctr", "position")]
+        core = F.map_from_arrays(F.array(*names), F.array(keys[0], *metrics))
+        breakdown = F.map_from_arrays(F.array(*names, F.col("_dim")),
+                                      F.array(keys[0], *metrics, keys[1]))
+        return F.when(F.col("_dim").isNull(), core).otherwise(breakdown)
 
     return _loose(parsed, F.col("doc.rows"), fields_of, keep=("_dim",))
 
@@ -251,14 +272,17 @@ def youtube_loose_rows(pages: DataFrame, registry: Registry | None = None) -> Da
                "subscribersGained": "subscribers_gained"}
     if registry is not None:
         renames.update(registry.rename_map("youtube", "core"))
-    names = F.transform(F.col("doc.columnHeaders"), lambda h: h["name"])
-    parsed = parsed.withColumn("_names", names)
+    lookup = F.create_map(*[F.lit(x) for kv in sorted(renames.items()) for x in kv])
+    names = F.transform(F.col("doc.columnHeaders.name"),
+                        lambda n: F.coalesce(F.try_element_at(lookup, n), n))
+    parsed = parsed.withColumn("_names", names).withColumn(
+        "_unique", F.size(F.array_distinct("_names")) == F.size("_names"))
 
     def fields_of(row: Column, df: DataFrame) -> Column:
-        entries = _pairs(F.col("_names"), row, lambda v: v)
-        return rename_keys(entries_to_map(entries), renames)
+        slow = entries_to_map(_pairs(F.col("_names"), row, lambda v: v))
+        return _fast_map(F.col("_names"), row, slow)
 
-    return _loose(parsed, F.col("doc.rows"), fields_of, keep=("_names",))
+    return _loose(parsed, F.col("doc.rows"), fields_of, keep=("_names", "_unique"))
 
 
 def google_ads_loose_rows(pages: DataFrame) -> DataFrame:
