@@ -29,3 +29,19 @@ def flag_duplicate_names_job(spark: SparkSession, folder: str) -> DataFrame:
 def recent_activity_job(spark: SparkSession, folder: str, today: date = REPORT_DAY) -> DataFrame:
     flagged = acc.flag_duplicate_names(account_directory(read_table(spark, folder, "discovery")))
     return acc.recent_activity(flagged, read_metrics(spark, folder), today)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what a job returns.
+
+LABEL_ACCOUNTS_SQL = """
+SELECT m.source, m.account_id,
+       CASE WHEN m.source = 'youtube' THEN 'YouTube ' || m.account_id
+            ELSE coalesce(a.label, CASE m.source WHEN 'ga4' THEN 'GA4 ' || m.account_id
+                                                 WHEN 'google_ads' THEN 'Google Ads ' || m.account_id
+                                                 WHEN 'meta_ads' THEN 'Meta ' || m.account_id
+                                                 ELSE m.account_id END) END AS display_name,
+       coalesce(a.identity, 'default') AS login,
+       coalesce(a.identity_label, a.identity, 'default') AS login_label
+FROM (SELECT DISTINCT source, account_id FROM metrics) m
+LEFT JOIN accounts a USING (source, account_id)
+"""

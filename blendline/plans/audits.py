@@ -273,3 +273,16 @@ SELECT s.source, CASE WHEN a.source IS NULL THEN 'inactive' ELSE 'active' END AS
             THEN 'current' ELSE 'stale' END AS freshness
 FROM s LEFT JOIN a USING (source) LEFT JOIN c USING (source) LEFT JOIN r USING (source)
 """
+
+REPORT_CATALOG_SQL = """
+WITH f AS (SELECT DISTINCT source, report, position, field, is_dimension FROM field_registry),
+d AS (SELECT source, report,
+             coalesce(list(field ORDER BY position) FILTER (WHERE is_dimension), []) AS dimensions,
+             coalesce(list(field ORDER BY position) FILTER (WHERE NOT is_dimension), []) AS metrics
+      FROM f GROUP BY ALL),
+c AS (SELECT source, coalesce(report, 'core') AS report, count(*) AS rows,
+             min(date) AS first_date, max(date) AS latest_date FROM metrics GROUP BY ALL)
+SELECT d.source, d.report, d.dimensions, d.metrics, coalesce(c.rows, 0) AS rows,
+       c.first_date, c.latest_date
+FROM d LEFT JOIN c USING (source, report)
+"""
