@@ -53,6 +53,8 @@ def assert_same_rows(spark_df, folder, sql, slack=0.0):
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
     want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(got) == len(want), (len(got), len(want))
+    if sorted(map(repr, got)) == sorted(map(repr, want)):
+        return
     unmatched = list(want)
     for row in got:
         for i, cand in enumerate(unmatched):
