@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _number_or_text(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
@@ -31,6 +31,14 @@ def _norm(v):
     return v
 
 
+def _number_or_text(v):
+    """Extras hold numbers as text; compare such text as numbers."""
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return v
+
+
 def _key(row):
     return tuple(("~" if isinstance(v, float) else repr(v)) for v in row)
 
