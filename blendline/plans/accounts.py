@@ -45,3 +45,54 @@ SELECT m.source, m.account_id,
 FROM (SELECT DISTINCT source, account_id FROM metrics) m
 LEFT JOIN accounts a USING (source, account_id)
 """
+
+# The newest discovery snapshot per login and source flattened to directory
+# entries, shared by the SQL below.
+DIRECTORY_SQL = """
+WITH snap AS (SELECT * FROM discovery
+              QUALIFY row_number() OVER (PARTITION BY login, source
+                                         ORDER BY fetched_at DESC, discovery_id DESC) = 1),
+ga AS (SELECT login, source, unnest(from_json(payload,
+         '{"accountSummaries":[{"displayName":"VARCHAR",
+            "propertySummaries":[{"property":"VARCHAR","displayName":"VARCHAR"}]}]}')
+         .accountSummaries) AS a
+       FROM snap WHERE source = 'ga4' AND json_valid(payload)),
+gp AS (SELECT login, source, a.displayName AS parent, unnest(a.propertySummaries) AS p FROM ga),
+gs AS (SELECT login, source, unnest(from_json(payload,
+         '{"siteEntry":[{"siteUrl":"VARCHAR","permissionLevel":"VARCHAR"}]}').siteEntry) AS s
+       FROM snap WHERE source = 'gsc' AND json_valid(payload))
+SELECT login, source, coalesce(split_part(p.property, '/', -1), '') AS id,
+       coalesce(p.displayName, '') AS name, coalesce(parent, '') AS parent FROM gp
+UNION ALL
+SELECT login, source, coalesce(s.siteUrl, '') AS id, coalesce(s.siteUrl, '') AS name,
+       coalesce(s.permissionLevel, '') AS parent FROM gs
+"""
+
+ANNOTATE_CONFIGURED_SQL = f"""
+WITH d AS ({DIRECTORY_SQL})
+SELECT login, source, id, name, parent,
+       EXISTS (SELECT 1 FROM accounts a WHERE a.source = d.source AND a.account_id = d.id)
+         AS configured
+FROM d
+"""
+
+FLAG_DUPLICATE_NAMES_SQL = f"""
+WITH d AS ({DIRECTORY_SQL})
+SELECT login, source, id, name, parent,
+       count(*) OVER (PARTITION BY login, source, parent, name) > 1 AS duplicate
+FROM d
+"""
+
+RECENT_ACTIVITY_SQL = f"""
+WITH d AS ({DIRECTORY_SQL}),
+f AS (SELECT *, count(*) OVER (PARTITION BY login, source, parent, name) > 1 AS duplicate FROM d),
+act AS (SELECT account_id,
+               sum(CASE WHEN date BETWEEN DATE '2025-06-04' AND DATE '2025-07-04'
+                        THEN coalesce(sessions, 0) ELSE 0 END) AS recent
+        FROM metrics WHERE source = 'ga4' AND (report = 'core' OR report IS NULL)
+        GROUP BY account_id)
+SELECT f.login, f.id, f.name, f.parent,
+       CASE WHEN f.duplicate AND act.account_id IS NOT NULL THEN act.recent > 0 END AS active
+FROM f LEFT JOIN act ON act.account_id = f.id
+WHERE f.source = 'ga4'
+"""

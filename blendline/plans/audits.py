@@ -286,3 +286,31 @@ SELECT d.source, d.report, d.dimensions, d.metrics, coalesce(c.rows, 0) AS rows,
        c.first_date, c.latest_date
 FROM d LEFT JOIN c USING (source, report)
 """
+
+ACCOUNT_HEALTH_SQL = """
+WITH core AS (SELECT * FROM metrics WHERE report = 'core' OR report IS NULL),
+acct AS (SELECT source, account_id, min(date) AS first_date, max(date) AS latest_date,
+                count(*) AS rows, count(DISTINCT date) AS days FROM core GROUP BY ALL),
+r AS (SELECT source, max(started_at) AS last_run_started,
+             arg_max(status, (started_at, id)) AS last_run_status FROM sync_runs GROUP BY source)
+SELECT a.source, a.account_id, coalesce(s.identity_label, s.identity, 'default') AS login,
+       a.first_date, a.latest_date, a.rows,
+       (a.latest_date - a.first_date + 1 - a.days)::INT AS gap_days,
+       CASE WHEN DATE '2025-07-04' - a.latest_date <= CASE a.source WHEN 'gsc' THEN 3 WHEN 'ga4' THEN 1
+                 WHEN 'youtube' THEN 1 WHEN 'google_ads' THEN 1 WHEN 'meta_ads' THEN 1 ELSE 2 END
+            THEN 'current' ELSE 'stale' END AS freshness,
+       r.last_run_started, r.last_run_status
+FROM acct a LEFT JOIN accounts s USING (source, account_id) LEFT JOIN r USING (source)
+UNION ALL
+SELECT r.source, NULL, NULL, NULL, NULL, NULL, NULL, NULL, r.last_run_started, r.last_run_status
+FROM r WHERE r.source NOT IN (SELECT source FROM acct)
+"""
+
+DUPLICATE_FACT_ROWS_SQL = """
+SELECT date, source, report, account_id, campaign_id, campaign, clicks, sessions,
+       map_from_entries(e) AS extras, count(*) AS copies
+FROM (SELECT *, list_sort(map_entries(extras)) AS e FROM metrics)
+GROUP BY date, source, report, account_id, account_name, campaign_id, campaign, impressions,
+         clicks, spend, conversions, conversion_value, sessions, users, e
+HAVING count(*) > 1
+"""
