@@ -121,8 +121,9 @@ def newest_extract_pages(pages: DataFrame, source: str, reports, date_from, date
     id) of each given report whose requested window is exactly
     ``[date_from, date_to]``. With ``require_valid`` extracts holding an
     unparsable page are left out before picking; otherwise the newest
-    extract is picked as is and its pages carry ``valid`` so a caller can
-    refuse to load that report."""
+    extract is picked as is and its pages carry ``valid`` (the page parses)
+    and ``extract_ok`` (all pages of the extract parse), so a caller can
+    refuse to load that report or load nothing of that extract."""
     reports = [reports] if isinstance(reports, str) else list(reports)
     slice_pages = pages.where((F.col("source") == source) & F.col("report").isin(reports)
                               & (F.col("date_from") == F.lit(date_from))
@@ -133,6 +134,7 @@ def newest_extract_pages(pages: DataFrame, source: str, reports, date_from, date
     if require_valid:
         per_extract = per_extract.where(F.col("ok"))
     newest = per_extract.groupBy("source", "report", "account_id").agg(
-        F.max(F.struct("landed", "extract_id")).alias("w")).select(
-        "source", "report", "account_id", F.col("w.extract_id").alias("extract_id"))
-    return checked.join(newest, EXTRACT_KEY, "left_semi")
+        F.max(F.struct("landed", "extract_id", "ok")).alias("w")).select(
+        "source", "report", "account_id", F.col("w.extract_id").alias("extract_id"),
+        F.col("w.ok").alias("extract_ok"))
+    return checked.join(newest, EXTRACT_KEY, "inner")
