@@ -144,3 +144,30 @@ SELECT step_no::INT AS step_no, label, n AS active_users,
             ELSE round_even((n - nxt) / n, 4)::DOUBLE END AS abandonment_rate
 FROM x
 """
+
+FUNNEL_BY_ACCOUNT_SQL = """
+WITH e AS (SELECT account_id, user_id, ts, event_name, params FROM web_events
+           WHERE user_id IS NOT NULL),
+s1 AS (SELECT account_id, user_id, min(ts) AS t FROM e
+       WHERE event_name = 'page_view' AND contains(params['page_location'], '/checkout/')
+       GROUP BY ALL),
+s2 AS (SELECT e.account_id, e.user_id, min(e.ts) AS t FROM e JOIN s1 USING (account_id, user_id)
+       WHERE e.event_name = 'page_view'
+         AND contains(e.params['page_location'], '/checkout/thank-you') AND e.ts > s1.t
+       GROUP BY ALL),
+s3 AS (SELECT e.account_id, e.user_id, min(e.ts) AS t FROM e JOIN s2 USING (account_id, user_id)
+       WHERE e.event_name = 'sign_up' AND e.params['method'] = 'email' AND e.ts > s2.t
+       GROUP BY ALL),
+c AS (SELECT account_id, 1 AS step_no, count(*) AS n FROM s1 GROUP BY 1
+      UNION ALL SELECT account_id, 2, count(*) FROM s2 GROUP BY 1
+      UNION ALL SELECT account_id, 3, count(*) FROM s3 GROUP BY 1),
+g AS (SELECT a.account_id, k.step_no, coalesce(c.n, 0) AS active_users
+      FROM (SELECT DISTINCT account_id FROM web_events) a
+      CROSS JOIN (VALUES (1), (2), (3)) k(step_no)
+      LEFT JOIN c USING (account_id, step_no)),
+x AS (SELECT *, lead(active_users) OVER (PARTITION BY account_id ORDER BY step_no) AS nxt FROM g)
+SELECT account_id, step_no::INT AS step_no, active_users,
+       CASE WHEN step_no = 3 THEN 1.0 WHEN active_users = 0 THEN 0.0
+            ELSE round_even(nxt / active_users, 4)::DOUBLE END AS completion_rate
+FROM x
+"""
