@@ -45,8 +45,11 @@ class FactStore:
         return self
 
     def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Write rows into their day partitions. The rebalance hint groups rows
+        by partition (few files per day) while adaptive execution splits a
+        day that is much larger than the others across several tasks."""
         ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields])
-        (ordered.repartition(*PARTITION_COLUMNS)
+        (ordered.hint("rebalance", *PARTITION_COLUMNS)
          .write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION_COLUMNS).parquet(self.path))
 
