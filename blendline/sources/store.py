@@ -20,9 +20,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blendline.schema import METRICS_SCHEMA
+from blendline.session import temporary_settings
 
 PARTITION_COLUMNS = ("source", "report", "date")
 
+# Day partitions are listed on the driver up to this many folders per level;
+# beyond it Spark lists them with a distributed job. A few years of daily
+# partitions per slice list faster on the driver than through a job.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
 
 class FactStore:
     """A fact table at ``path`` (a folder every executor can reach)."""
@@ -33,7 +39,8 @@ class FactStore:
 
     def read(self) -> DataFrame:
         """Live fact rows in declared column order (tombstones dropped)."""
-        raw = self.spark.read.schema(METRICS_SCHEMA).parquet(self.path)
+        with temporary_settings(self.spark, LISTING_SETTINGS):
+            raw = self.spark.read.schema(METRICS_SCHEMA).parquet(self.path)
         return (raw.where(F.col("account_id").isNotNull())
                 .select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields]))
 
