@@ -227,6 +227,8 @@ def test_funnel_matches_brute_force_with_ties_and_duplicates(spark):
     out = [r["active_users"] for r in ev.funnel(df, steps).orderBy("step_no").collect()]
     assert out == brute_force_funnel(rows, ["view", "cart", "buy"])
     assert out == sorted(out, reverse=True)
+    kept = ev.funnel(df, steps, materialize=True).orderBy("step_no").collect()
+    assert [r["active_users"] for r in kept] == out
 
 
 def test_approx_unique_users_within_tolerance(spark):
