@@ -36,8 +36,12 @@ def page_checks(pages: DataFrame) -> DataFrame:
 def quarantine(pages: DataFrame) -> DataFrame:
     """Pages that cannot load as they are, with the first matching reason:
     ``malformed`` (not JSON), ``no_rows`` (no data rows) or
-    ``outside_window`` (rows dated outside the requested window)."""
-    checked = page_checks(pages)
+    ``outside_window`` (rows dated outside the requested window).
+
+    ``pages`` may hold a page landed twice: each copy is checked where it
+    lies and only the small per-page results are deduplicated, so payload
+    text never crosses the network."""
+    checked = page_checks(pages).dropDuplicates(pl.PAGE_KEY)
     reason = (F.when(~F.col("valid"), F.lit("malformed"))
               .when(F.col("data_rows").isNull(), F.lit("no_rows"))
               .when(F.col("bad_rows") > 0, F.lit("outside_window")))
@@ -49,7 +53,8 @@ def quarantine(pages: DataFrame) -> DataFrame:
 
 def counting_extracts(pages: DataFrame) -> DataFrame:
     """Extracts whose distinct pages all hold valid JSON, with window and
-    landing time (the latest landing of any of their pages)."""
+    landing time (the latest landing of any of their pages). A page landed
+    twice changes neither, so no deduplication is needed."""
     checked = pages.select(*pl.PAGE_COLUMNS, pl.json_is_valid(F.col("payload")).alias("valid"))
     per_extract = checked.groupBy(*EXTRACT_KEY, "date_from", "date_to").agg(
         F.bool_and("valid").alias("ok"), F.max("landed_at").alias("landed_at"))
@@ -77,21 +82,29 @@ def latest_extracts(pages: DataFrame) -> DataFrame:
 def other_bucket_counts(ga4_pages: DataFrame) -> DataFrame:
     """Per (account_id, report): ga4 rows kept, rows dropped for an
     '(other)' dimension value and the sessions they carried (NULL when the
-    report has no sessions metric)."""
+    report has no sessions metric).
+
+    Each landed page is counted where it lies; the per-page counts are then
+    deduplicated by page (a page landed twice counts once) and summed."""
     parsed = pl.parse_pages(ga4_pages, "ga4").where(F.col("doc").isNotNull())
     names = F.transform(F.col("doc.metricHeaders"), lambda h: h["name"])
-    parsed = parsed.withColumn("_mets", names)
-    rows = parsed.select("account_id", "report", "_mets",
-                         F.explode(F.col("doc.rows")).alias("row"))
-    idx = F.array_position(F.col("_mets"), "sessions")
-    sessions = F.when(idx > 0, whole_number(F.get(F.col("row.metricValues"),
-                                                   (idx - 1).cast("int"))["value"]))
-    is_other = pl.is_other_row(F.col("row"))
-    agg = rows.groupBy("account_id", "report").agg(
-        F.count(F.when(~is_other, F.lit(1))).alias("rows_kept"),
-        F.count(F.when(is_other, F.lit(1))).alias("rows_dropped"),
-        F.sum(F.when(is_other, sessions)).alias("_dropped"),
-        F.max(idx > 0).alias("_has_sessions"))
+    idx = F.array_position(names, "sessions")
+    rows = F.col("doc.rows")
+    other = F.filter(rows, lambda r: pl.is_other_row(r))
+    sessions = F.aggregate(
+        other, F.lit(None).cast("long"),
+        lambda acc, r: F.when(
+            whole_number(F.get(r["metricValues"], (idx - 1).cast("int"))["value"]).isNull(), acc
+        ).otherwise(F.coalesce(acc, F.lit(0)) + whole_number(
+            F.get(r["metricValues"], (idx - 1).cast("int"))["value"])))
+    per_page = parsed.select(
+        *pl.PAGE_KEY, (F.size(rows) - F.size(other)).alias("kept"),
+        F.size(other).alias("dropped"), F.when(idx > 0, sessions).alias("dropped_sessions"),
+        (F.coalesce(idx, F.lit(0)) > 0).alias("has_sessions")
+    ).where(F.size(rows) > 0).dropDuplicates(pl.PAGE_KEY)
+    agg = per_page.groupBy("account_id", "report").agg(
+        F.sum("kept").alias("rows_kept"), F.sum("dropped").alias("rows_dropped"),
+        F.sum("dropped_sessions").alias("_dropped"), F.max("has_sessions").alias("_has_sessions"))
     return agg.select(
         "account_id", "report", F.col("rows_kept").cast("long"),
         F.col("rows_dropped").cast("long"),
