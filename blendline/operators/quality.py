@@ -269,3 +269,22 @@ def account_renames(metrics: DataFrame) -> DataFrame:
         F.transform("ordered", lambda s: s["account_name"]).alias("names"),
         F.col("latest.account_name").alias("latest_name"),
         F.col("n").cast("int").alias("name_count"))
+
+
+def reconcile_daily(measured: DataFrame, stored: DataFrame, metric: str) -> DataFrame:
+    """Per (account_id, date) present on either side: a metric measured from
+    raw data against the stored core total, their difference and the
+    difference as a percentage of the stored value.
+
+    Both inputs are already aggregated to one row per (account_id, date), so
+    the full outer join is between two small, equally keyed aggregates.
+    """
+    m = measured.select("account_id", "date", F.col(metric).alias("measured"))
+    s = stored.select("account_id", "date", F.col(metric).alias("stored"))
+    joined = m.join(s, ["account_id", "date"], "full_outer")
+    diff = F.col("measured") - F.col("stored")
+    return joined.select(
+        "account_id", "date", F.col("measured").cast("long").alias(f"measured_{metric}"),
+        F.col("stored").cast("long").alias(f"stored_{metric}"),
+        diff.cast("long").alias("difference"),
+        change_pct(F.col("measured"), F.col("stored")).alias("difference_pct"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from blendline.operators import events as ev
 from blendline.operators import search
+from blendline.operators.quality import reconcile_daily
 from blendline.plans.defaults import LAST_MONTH
-from blendline.sources.tables import read_table
+from blendline.sources.tables import read_metrics, read_table, report_is
 
 
 def funnel_job(spark: SparkSession, folder: str, funnel_id: int = 1,
@@ -171,3 +172,49 @@ SELECT account_id, step_no::INT AS step_no, active_users,
             ELSE round_even(nxt / active_users, 4)::DOUBLE END AS completion_rate
 FROM x
 """
+
+
+def events_vs_stored_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions counted from raw collected events against the ga4 core
+    sessions stored for the same property and day, to spot collection gaps
+    or reporting drift."""
+    from blendline.operators.quality import reconcile_daily
+    from blendline.sources.tables import read_metrics, report_is
+    measured = ev.web_daily(read_table(spark, folder, "web_events"))
+    stored = (read_metrics(spark, folder).where((F.col("source") == "ga4") & report_is("core"))
+              .groupBy("account_id", "date").agg(F.sum("sessions").alias("sessions")))
+    return reconcile_daily(measured, stored, "sessions")
+
+
+def search_log_vs_stored_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks summed from the raw search log against the search-console core
+    clicks stored for the same site and day."""
+    measured = (read_table(spark, folder, "search_log").groupBy("account_id", "date")
+                .agg(F.sum("clicks").alias("clicks")))
+    stored = (read_metrics(spark, folder).where((F.col("source") == "gsc") & report_is("core"))
+              .groupBy("account_id", "date").agg(F.sum("clicks").alias("clicks")))
+    return reconcile_daily(measured, stored, "clicks")
+
+
+EVENTS_VS_STORED_SESSIONS_SQL = """
+WITH m AS (SELECT account_id, ts::DATE AS date, count(DISTINCT session_id) AS v
+           FROM web_events GROUP BY ALL),
+s AS (SELECT account_id, date, sum(sessions) AS v FROM metrics
+      WHERE source = 'ga4' AND (report = 'core' OR report IS NULL) GROUP BY ALL)
+SELECT coalesce(m.account_id, s.account_id) AS account_id, coalesce(m.date, s.date) AS date,
+       m.v::BIGINT AS measured_sessions, s.v::BIGINT AS stored_sessions,
+       (m.v - s.v)::BIGINT AS difference,
+       round_even((m.v - s.v) / nullif(s.v, 0) * 100, 1)::DOUBLE AS difference_pct
+FROM m FULL OUTER JOIN s ON m.account_id = s.account_id AND m.date = s.date
+"""
+
+SEARCH_LOG_VS_STORED_CLICKS_SQL = """
+WITH m AS (SELECT account_id, date, sum(clicks) AS v FROM search_log GROUP BY ALL),
+s AS (SELECT account_id, date, sum(clicks) AS v FROM metrics
+      WHERE source = 'gsc' AND (report = 'core' OR report IS NULL) GROUP BY ALL)
+SELECT coalesce(m.account_id, s.account_id) AS account_id, coalesce(m.date, s.date) AS date,
+       m.v::BIGINT AS measured_clicks, s.v::BIGINT AS stored_clicks,
+       (m.v - s.v)::BIGINT AS difference,
+       round_even((m.v - s.v) / nullif(s.v, 0) * 100, 1)::DOUBLE AS difference_pct
+FROM m FULL OUTER JOIN s ON m.account_id = s.account_id AND m.date = s.date
+"""
