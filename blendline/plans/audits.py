@@ -314,3 +314,13 @@ GROUP BY date, source, report, account_id, account_name, campaign_id, campaign,
          clicks, spend, conversions, conversion_value, sessions, users, e
 HAVING count(*) > 1
 """
+
+
+def account_brands_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The account names per source that a brand filter can match."""
+    return coverage.list_brands(read_metrics(spark, folder))
+
+
+ACCOUNT_BRANDS_SQL = """
+SELECT DISTINCT source, account_name FROM metrics WHERE report = 'core' OR report IS NULL
+"""

@@ -259,3 +259,21 @@ def test_run_log_marks_crashed_runs_only_after_a_later_start(spark):
               .collect()}
     assert latest["gsc"]["id"] == 3 and latest["gsc"]["in_progress"] is True
     assert latest["ga4"]["in_progress"] is False
+
+
+def test_strict_modes_fail_and_lenient_modes_filter(spark):
+    from blendline.operators.normalize import RejectedRows, accept_rows
+    loose = spark.createDataFrame(
+        [("gsc", "core", {"date": "2026-07-01", "account_id": "s", "clicks": "3"}),
+         ("gsc", "core", {"date": "2026-07-01", "account_id": "s", "clicks": "three"})],
+        "source string, report string, fields map<string,string>")
+    assert accept_rows(loose).count() == 1
+    with pytest.raises(RejectedRows):
+        accept_rows(loose, strict=True)
+    rows = [fact(D(2026, 6, 1), "ga4", "core", "p1", sessions=100),
+            fact(D(2026, 6, 1), "ga4", "channels", "p1", sessions=150)]
+    findings = quality.validate_history(facts(spark, rows))
+    assert findings.count() == 1
+    with pytest.raises(quality.OverCountError):
+        quality.require_no_over_counts(findings)
+    assert quality.validate_history(facts(spark, rows).limit(0)).count() == 0
