@@ -148,7 +148,8 @@ def validate_history(metrics: DataFrame, tolerance: float = 0.01,
     """
     lo, hi = core_span(metrics).first()
     if lo is None:
-        return find_over_counts(metrics.limit(0), date.min, date.min, tolerance, None, rules)
+        epoch = date(1970, 1, 1)
+        return find_over_counts(metrics.limit(0), epoch, epoch, tolerance, None, rules)
     return find_over_counts(metrics, lo, hi, tolerance, None, rules)
 
 
