@@ -30,10 +30,6 @@ OVERCOUNT_RULES = {
     ("gsc", "countries"): "clicks",
 }
 
-FINDING_COLUMNS = ("source", "account_id", "account_name", "report", "metric",
-                   "report_total", "core_total", "overcount_pct")
-
-
 def expected_lag(source: Column) -> Column:
     """Normal reporting lag in days for a source column."""
     c = F.lit(DEFAULT_LAG_DAYS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blendline.functions.dates import PRESETS, resolve_dates
 from blendline.functions.numbers import lenient_double, ratio
-from blendline.operators.query import aggregate_metrics, derived_rates, filter_scope
+from blendline.operators.query import derived_rates, filter_scope
 from blendline.operators.ranges import aggregate_per_range
 from blendline.operators.search import branded_split, branded_trend
 from blendline.plans.defaults import FIRST_HALF, LAST_MONTH, REPORT_DAY
@@ -107,13 +107,6 @@ def branded_trend_job(spark: SparkSession, folder: str, date_from: date = FIRST_
     return branded_trend(read_metrics(spark, folder), date_from, date_to)
 
 
-def aggregate_everything(spark: SparkSession, folder: str, today: date = REPORT_DAY) -> DataFrame:
-    """One total row over all core rows of the last 30 days."""
-    lo, hi = resolve_dates("last_30d", today)
-    return aggregate_metrics(filter_scope(read_metrics(spark, folder), lo, hi, "core"), [],
-                             ["impressions", "clicks", "spend", "sessions", "conversions"])
-
-
 # Reference SQL (DuckDB, tables as views by name) stating what each report
 # returns for the default parameters.
 
