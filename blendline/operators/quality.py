@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blendline.functions.joins import broadcast_if_small
 from blendline.functions.numbers import change_pct
 from blendline.schema import DEFAULT_LAG_DAYS, EXPECTED_LAG_DAYS, METRICS_COLUMNS, SOURCES
 from blendline.sources.tables import report_is
@@ -243,10 +244,24 @@ def _extras_key(extras: Column) -> Column:
 
 def duplicate_fact_rows(metrics: DataFrame) -> DataFrame:
     """Groups of fact rows stored more than once (every column equal, NULLs
-    equal, extras compared as maps), with the number of copies."""
+    equal, extras compared as maps), with the number of copies.
+
+    Rows are first counted by two independent 64-bit hashes of their whole
+    content, so only hashes cross the network for the full table. Rows whose
+    hash pair repeats are then grouped exactly on their content; a hash
+    collision can add a candidate but never merges different rows. The
+    repeated hash pairs are broadcast when their number is proven small,
+    otherwise joined by a shuffle.
+    """
     others = [c for c in METRICS_COLUMNS if c != "extras"]
     keyed = metrics.select(*others, _extras_key(F.col("extras")).alias("extras_entries"))
-    groups = keyed.groupBy(*others, "extras_entries").agg(F.count(F.lit(1)).alias("copies"))
+    content = [F.col(c) for c in others] + [F.col("extras_entries")]
+    hashed = keyed.withColumn("_h1", F.xxhash64(*content)).withColumn("_h2", F.hash(*content))
+    repeated = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_h1", "_h2"))
+    candidates = hashed.join(broadcast_if_small(repeated), ["_h1", "_h2"], "left_semi")
+    groups = (candidates.drop("_h1", "_h2").groupBy(*others, "extras_entries")
+              .agg(F.count(F.lit(1)).alias("copies")))
     return groups.where(F.col("copies") > 1).select(
         "date", "source", "report", "account_id", "campaign_id", "campaign", "clicks", "sessions",
         F.map_from_entries("extras_entries").alias("extras"), "copies")

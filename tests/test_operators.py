@@ -277,3 +277,16 @@ def test_strict_modes_fail_and_lenient_modes_filter(spark):
     with pytest.raises(quality.OverCountError):
         quality.require_no_over_counts(findings)
     assert quality.validate_history(facts(spark, rows).limit(0)).count() == 0
+
+
+def test_duplicate_rows_match_nulls_and_maps_in_any_key_order(spark):
+    base = dict(clicks=None, extras={"a": "1", "b": "2"})
+    rows = [fact(D(2026, 6, 1), report=None, **base),
+            fact(D(2026, 6, 1), report=None, clicks=None, extras={"b": "2", "a": "1"}),
+            fact(D(2026, 6, 1), report=None, clicks=None, extras={"a": "1", "b": "3"}),
+            fact(D(2026, 6, 1), report="core", **base),
+            fact(D(2026, 6, 2), clicks=4), fact(D(2026, 6, 2), clicks=4),
+            fact(D(2026, 6, 2), clicks=4), fact(D(2026, 6, 2), clicks=5)]
+    out = sorted((r["date"].day, r["report"], r["copies"])
+                 for r in quality.duplicate_fact_rows(facts(spark, rows)).collect())
+    assert out == [(1, None, 2), (2, "core", 3)]
