@@ -290,3 +290,22 @@ def test_duplicate_rows_match_nulls_and_maps_in_any_key_order(spark):
     out = sorted((r["date"].day, r["report"], r["copies"])
                  for r in quality.duplicate_fact_rows(facts(spark, rows)).collect())
     assert out == [(1, None, 2), (2, "core", 3)]
+
+
+def test_run_state_ignores_the_session_time_zone(spark):
+    t = dt.datetime(2025, 3, 9, 1, 50)
+    stored = spark.createDataFrame(
+        [(1, "gsc", t, None, D(2025, 3, 1), D(2025, 3, 9), 0, "running", None),
+         (2, "gsc", dt.datetime(2025, 3, 9, 3, 10), None, D(2025, 3, 1), D(2025, 3, 9), 0,
+          "running", None)],
+        "id long, source string, started_at timestamp_ntz, finished_at timestamp_ntz, "
+        "date_from date, date_to date, rows_written long, status string, error_message string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = {r["id"]: r["status"] for r in runs.run_log(runs.events_from_runs(stored)).collect()}
+        latest = runs.latest_run(stored, dt.datetime(2025, 3, 9, 3, 20)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert out == {1: "error", 2: "running"}
+    assert latest["id"] == 2 and latest["in_progress"] is True
