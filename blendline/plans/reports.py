@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendline.functions.dates import PRESETS, resolve_dates
+from blendline.functions.dates import PRESETS, resolve_dates, week_start
 from blendline.functions.numbers import lenient_double, ratio
 from blendline.operators.query import derived_rates, filter_scope
 from blendline.operators.ranges import aggregate_per_range
@@ -73,8 +73,7 @@ def youtube_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly (Monday-based) channel totals with like rate, all history."""
     rows = read_metrics(spark, folder).where(report_is("core") & (F.col("source") == "youtube"))
     x = F.col("extras")
-    agg = rows.groupBy("account_id", F.date_trunc("week", F.col("date")).cast("date")
-                       .alias("week")).agg(
+    agg = rows.groupBy("account_id", week_start("date").alias("week")).agg(
         *[F.sum(lenient_double(x[k])).alias(k)
           for k in ("views", "likes", "watch_minutes", "subscribers_gained")])
     return agg.withColumn("like_rate", ratio("likes", "views"))
