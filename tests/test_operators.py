@@ -309,3 +309,34 @@ def test_run_state_ignores_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert out == {1: "error", 2: "running"}
     assert latest["id"] == 2 and latest["in_progress"] is True
+
+
+def test_query_metrics_checks_its_arguments_and_reports_completeness(spark):
+    from blendline.plans.query import query_metrics
+    from blendline.registry import Field, Registry
+    registry = Registry([Field("gsc", "core", 1, "date", "date", True, False),
+                         Field("gsc", "core", 2, "clicks", "clicks", False, True),
+                         Field("gsc", "core", 3, "impressions", "impressions", False, True)])
+    rows = [fact(D(2026, 6, d), name="Acme Shop", clicks=10, impressions=100) for d in range(1, 31)]
+    rows += [fact(D(2026, 5, 3), account="site-b", name="Other", clicks=4, impressions=40)]
+    metrics = facts(spark, rows)
+    today = D(2026, 7, 4)
+    with pytest.raises(ValueError, match="unknown fields"):
+        query_metrics(metrics, registry, ["account_name", "bogus"], today=today, source="gsc")
+    with pytest.raises(ValueError, match="metric"):
+        query_metrics(metrics, registry, ["account_name", "clicks"], today=today, source="gsc",
+                      filters={"clicks": 3})
+    with pytest.raises(ValueError, match="Acme Shop"):
+        query_metrics(metrics, registry, ["clicks"], today=today, source="gsc", brand="zzz")
+    result = query_metrics(metrics, registry, ["date", "clicks", "ctr"], today=today,
+                           date_preset="last_month", source="gsc", brand="acme",
+                           compare="prev_month")
+    assert result.rows.columns == ["account_name", "clicks", "clicks_prev", "clicks_change_pct",
+                                   "ctr", "ctr_prev", "ctr_change_pct"]
+    row = result.rows.first()
+    assert (row["clicks"], row["clicks_prev"], row["ctr"]) == (300, None, 0.1)
+    verdict = result.completeness.first()
+    assert verdict["complete"] is True
+    plain = query_metrics(metrics, registry, ["account_id", "date"], today=today,
+                          date_preset="last_month", source="gsc")
+    assert plain.rows.count() == 30
