@@ -340,3 +340,36 @@ def test_query_metrics_checks_its_arguments_and_reports_completeness(spark):
     plain = query_metrics(metrics, registry, ["account_id", "date"], today=today,
                           date_preset="last_month", source="gsc")
     assert plain.rows.count() == 30
+
+
+def test_loader_leaves_rejects_out_or_fails_strictly(spark):
+    from blendline.operators.runs import RunLogWriter
+    from blendline.plans.load import Loader
+    from blendline.registry import Registry
+    # Made-up landed search-console page for the test: one row has a
+    # non-numeric click count and one lies outside the window.
+    body = ('{"rows":[{"keys":["2026-06-02"],"clicks":5,"impressions":50,"ctr":0.1,"position":3},'
+            '{"keys":["2026-06-03"],"clicks":"many","impressions":60,"ctr":0.1,"position":3},'
+            '{"keys":["2026-07-09"],"clicks":1,"impressions":10,"ctr":0.1,"position":3}]}')
+    payloads = spark.createDataFrame(
+        [(7, "gsc", "core", "site-a", D(2026, 6, 2), D(2026, 6, 3), 0,
+          dt.datetime(2026, 6, 4, 6), body)],
+        "extract_id long, source string, report string, account_id string, date_from date, "
+        "date_to date, page int, landed_at timestamp_ntz, payload string")
+    accounts = spark.createDataFrame([("site-a", "gsc", None, None, None, None, None)],
+                                     "account_id string, source string, label string, "
+                                     "identity string, identity_label string, "
+                                     "brand_terms array<string>, conversion_actions array<string>")
+    stored = facts(spark, [fact(D(2026, 6, 2), clicks=1), fact(D(2026, 6, 3), clicks=2)])
+    for strict, status, expected in [(False, "success", [(2, 5)]),
+                                     (True, "error", [(2, 1), (3, 2)])]:
+        work = run_folder(spark, "test-load")
+        store = FactStore(spark, f"{work}/metrics").seed(stored)
+        log = RunLogWriter(spark, f"{work}/runs")
+        loader = Loader(spark, store, payloads, accounts, Registry([]), log, strict=strict)
+        result = loader.load_window("gsc", D(2026, 6, 2), D(2026, 6, 3),
+                                    dt.datetime(2026, 6, 4, 7), skip_unparsable=False)
+        assert result.status == status
+        got = sorted((r["date"].day, r["clicks"]) for r in store.read().collect())
+        assert got == expected
+        assert runs.run_log(log.events()).first()["status"] == status
