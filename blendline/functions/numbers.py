@@ -27,10 +27,12 @@ def whole_number(c) -> Column:
 
 
 def is_number(c) -> Column:
+    """Text that reads as a finite number."""
     return lenient_double(c).isNotNull() & ~F.isnan(lenient_double(c))
 
 
 def is_whole_number(c) -> Column:
+    """Text that reads as a whole number ('31.0' counts, '31.5' does not)."""
     d = lenient_double(c)
     return d.isNotNull() & (d == F.floor(d))
 

@@ -14,19 +14,23 @@ from blendline.sources.tables import read_metrics, read_table
 
 
 def label_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Display name and owning login of every loaded account."""
     return acc.label_accounts(read_metrics(spark, folder), read_table(spark, folder, "accounts"))
 
 
 def annotate_configured_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory entries of the newest discovery snapshots, marked when configured."""
     directory = account_directory(read_table(spark, folder, "discovery"))
     return acc.annotate_configured(directory, read_table(spark, folder, "accounts"))
 
 
 def flag_duplicate_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory entries flagged when their name repeats under the same parent."""
     return acc.flag_duplicate_names(account_directory(read_table(spark, folder, "discovery")))
 
 
 def recent_activity_job(spark: SparkSession, folder: str, today: date = REPORT_DAY) -> DataFrame:
+    """For duplicate-named web properties, whether each had sessions in the last 30 days."""
     flagged = acc.flag_duplicate_names(account_directory(read_table(spark, folder, "discovery")))
     return acc.recent_activity(flagged, read_metrics(spark, folder), today)
 

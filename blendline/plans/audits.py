@@ -62,29 +62,35 @@ def account_renames_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Core row count and latest date per source."""
     return coverage.source_row_counts(read_metrics(spark, folder))
 
 
 def report_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and date span of every stored (source, report) slice."""
     return coverage.report_coverage(read_metrics(spark, folder))
 
 
 def account_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Core row count and date span per account and display name."""
     return coverage.account_coverage(read_metrics(spark, folder))
 
 
 def report_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared report with its fields, rows loaded and date span."""
     return coverage.report_catalog(read_table(spark, folder, "field_registry"),
                                    read_metrics(spark, folder))
 
 
 def source_status_job(spark: SparkSession, folder: str, today: date = REPORT_DAY) -> DataFrame:
+    """One status row per known source: active, rows, latest date, last run, freshness."""
     return coverage.source_status(read_metrics(spark, folder),
                                   read_table(spark, folder, "accounts"),
                                   read_table(spark, folder, "sync_runs"), today)
 
 
 def account_health_job(spark: SparkSession, folder: str, today: date = REPORT_DAY) -> DataFrame:
+    """Dashboard rows per account, plus sources that have runs but no rows."""
     return coverage.account_health(read_metrics(spark, folder),
                                    read_table(spark, folder, "accounts"),
                                    read_table(spark, folder, "sync_runs"), today)
@@ -99,6 +105,7 @@ def run_log_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_run_job(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """The newest run of each source and whether it is still in progress."""
     return runs.latest_run(read_table(spark, folder, "sync_runs"), now)
 
 

@@ -35,15 +35,18 @@ def funnel_by_account_job(spark: SparkSession, folder: str, funnel_id: int = 3)
 def adhoc_web_report_job(spark: SparkSession, folder: str, account_id: str = "309999999",
                          date_from: date = LAST_MONTH[0], date_to: date = LAST_MONTH[1],
                          dimensions=("channel", "device"), limit: int = 1000) -> DataFrame:
+    """Web metrics from raw events by channel and device for one property."""
     return ev.adhoc_web_report(read_table(spark, folder, "web_events"), account_id, date_from,
                                date_to, list(dimensions), limit=limit)
 
 
 def web_daily_from_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sessions, users, pageviews and conversions per property from raw events."""
     return ev.web_daily(read_table(spark, folder, "web_events"))
 
 
 def approx_unique_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct users per property and day from raw events."""
     return ev.approx_unique_users(read_table(spark, folder, "web_events"))
 
 
@@ -51,15 +54,18 @@ def adhoc_search_report_job(spark: SparkSession, folder: str,
                             site: str = "sc-domain:hollinmart.example",
                             date_from: date = LAST_MONTH[0], date_to: date = LAST_MONTH[1],
                             dimensions=("query", "device"), limit: int = 1000) -> DataFrame:
+    """Search metrics by query and device for one site, top groups by clicks."""
     return search.adhoc_search_report(read_table(spark, folder, "search_log"), site, date_from,
                                       date_to, list(dimensions), limit)
 
 
 def search_daily_from_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily search totals per site and device from the raw search log."""
     return search.search_daily(read_table(spark, folder, "search_log"))
 
 
 def tag_branded_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search-log row tagged as branded or not by its site's brand terms."""
     tagged = search.tag_branded(read_table(spark, folder, "search_log"),
                                 read_table(spark, folder, "accounts"))
     return tagged.select("account_id", "date", "query", "clicks", "branded")

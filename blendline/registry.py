@@ -45,6 +45,7 @@ class Registry:
 
     @classmethod
     def from_frame(cls, registry: DataFrame) -> "Registry":
+        """Read the registry table (a small configuration table, size-checked)."""
         rows = registry.limit(MAX_REGISTRY_ROWS + 1).collect()
         if len(rows) > MAX_REGISTRY_ROWS:
             raise ValueError(f"field registry exceeds {MAX_REGISTRY_ROWS} rows")
@@ -56,12 +57,15 @@ class Registry:
         return cls(list(seen.values()))
 
     def reports(self) -> list[tuple[str, str]]:
+        """Every declared (source, report)."""
         return sorted({(f.source, f.report) for f in self._fields})
 
     def fields(self, source: str, report: str) -> list[Field]:
+        """Declared fields of one report in field order."""
         return [f for f in self._fields if f.source == source and f.report == report]
 
     def sources_with(self, report: str) -> list[str]:
+        """Sources that declare ``report``."""
         return sorted({f.source for f in self._fields if f.report == report})
 
     def rename_map(self, source: str, report: str) -> dict[str, str]:
@@ -75,9 +79,11 @@ class Registry:
                 and f.additive and not f.is_dimension and f.name not in CORE_FIELDS}
 
     def known_fields(self, report: str, sources=None) -> set[str]:
+        """Field names a query over ``report`` may request."""
         names = {f.name for f in self._fields
                  if f.report == report and (not sources or f.source in sources)}
         return names | {"date", "source", "account_id", "account_name"}
 
     def is_metric(self, name: str, report: str, sources=None) -> bool:
+        """Whether a field is summed (a core metric or an additive extra)."""
         return name in CORE_METRICS or name in self.additive_extras(report, sources)
