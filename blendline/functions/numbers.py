@@ -28,7 +28,8 @@ def whole_number(c) -> Column:
 
 def is_number(c) -> Column:
     """Text that reads as a finite number."""
-    return lenient_double(c).isNotNull() & ~F.isnan(lenient_double(c))
+    d = lenient_double(c)
+    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
 
 
 def is_whole_number(c) -> Column:
