@@ -29,6 +29,9 @@ PARTITION_COLUMNS = ("source", "report", "date")
 # partitions per slice list faster on the driver than through a job.
 LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
+# Writes keep their shuffle partitions (see FactStore._write).
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 class FactStore:
     """A fact table at ``path`` (a folder every executor can reach)."""
@@ -54,11 +57,14 @@ class FactStore:
     def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Write rows into their day partitions. The rebalance hint groups rows
         by partition (few files per day) while adaptive execution splits a
-        day that is much larger than the others across several tasks."""
+        day that is much larger than the others across several tasks. Small
+        shuffle partitions are not merged here: each already feeds whole day
+        partitions, and merging them would only serialise the file writes."""
         ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields])
-        (ordered.hint("rebalance", *PARTITION_COLUMNS)
-         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLUMNS).parquet(self.path))
+        with temporary_settings(self.spark, WRITE_SETTINGS):
+            (ordered.hint("rebalance", *PARTITION_COLUMNS)
+             .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*PARTITION_COLUMNS).parquet(self.path))
 
     def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
         """Make ``rows`` the whole content of the ``(source, report, date)``
