@@ -373,3 +373,35 @@ def test_loader_leaves_rejects_out_or_fails_strictly(spark):
         got = sorted((r["date"].day, r["clicks"]) for r in store.read().collect())
         assert got == expected
         assert runs.run_log(log.events()).first()["status"] == status
+
+
+def test_stream_batches_replay_idempotently_and_keep_newer_landings(spark):
+    from blendline.registry import Registry
+    from blendline.streaming.restatements import StreamRestater
+
+    # Made-up landed search-console pages for the test.
+    def page(extract_id, landed_hour, clicks):
+        body = ('{"rows":[{"keys":["2026-06-02"],"clicks":%d,"impressions":100,'
+                '"ctr":0.1,"position":2}]}' % clicks)
+        return (extract_id, "gsc", "core", "site-a", D(2026, 6, 2), D(2026, 6, 2), 0,
+                dt.datetime(2026, 6, 3, landed_hour), body)
+
+    schema = ("extract_id long, source string, report string, account_id string, "
+              "date_from date, date_to date, page int, landed_at timestamp_ntz, payload string")
+    work = run_folder(spark, "test-stream")
+    store = FactStore(spark, f"{work}/metrics").seed(
+        facts(spark, [fact(D(2026, 6, 2), clicks=1), fact(D(2026, 6, 2), account="site-b",
+                                                           clicks=2)]))
+    restater = StreamRestater(spark, store, f"{work}/winners", Registry([]), None)
+
+    def state():
+        return sorted((r["account_id"], r["clicks"]) for r in store.read().collect())
+
+    newer = spark.createDataFrame([page(2, 9, 20)], schema)
+    restater.process_batch(newer, 0)
+    assert state() == [("site-a", 20), ("site-b", 2)]
+    restater.process_batch(newer, 0)
+    assert state() == [("site-a", 20), ("site-b", 2)]
+    older = spark.createDataFrame([page(1, 8, 10)], schema)
+    restater.process_batch(older, 1)
+    assert state() == [("site-a", 20), ("site-b", 2)]
