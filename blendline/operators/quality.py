@@ -54,20 +54,19 @@ def date_gaps(metrics: DataFrame, date_from: date, date_to: date, report: str =
         rows = rows.where(F.col("source").isin(list(sources)))
     in_range = F.col("date").between(F.lit(date_from), F.lit(date_to))
     keyed = rows.select("source", "account_id", F.when(in_range, F.col("date")).alias("day"))
-    per_account = keyed.groupBy("source", "account_id").agg(F.collect_set("day").alias("days"))
-    per_source = (keyed.where(F.col("day").isNotNull()).groupBy("source")
-                  .agg(F.collect_set("day").alias("days")))
-    whole = (per_account.select("source").distinct()
-             .join(per_source, "source", "left")
-             .select("source", F.lit(None).cast("string").alias("account_id"), "days"))
+    # One grouped scan gives both levels: (source, account_id) and (source).
+    levels = (keyed.rollup("source", "account_id")
+              .agg(F.collect_set("day").alias("days"), F.grouping("source").alias("_gs"),
+                   F.grouping("account_id").alias("_ga"))
+              .where(F.col("_gs") == 0))
     n_days = (date_to - date_from).days + 1
     calendar = _days_between(date_from, date_to)
     days = F.coalesce(F.col("days"), F.array().cast(T.ArrayType(T.DateType())))
-    return (per_account.unionByName(whole)
-            .select("source", "account_id",
-                    F.lit(n_days).cast("int").alias("days_requested"),
-                    F.size(days).cast("int").alias("days_with_data"),
-                    F.array_except(calendar, days).alias("missing_dates")))
+    return levels.select(
+        "source", F.when(F.col("_ga") == 0, F.col("account_id")).alias("account_id"),
+        F.lit(n_days).cast("int").alias("days_requested"),
+        F.size(days).cast("int").alias("days_with_data"),
+        F.array_except(calendar, days).alias("missing_dates"))
 
 
 def _over_count_totals(rows: DataFrame, rules: dict) -> DataFrame:
@@ -220,17 +219,22 @@ def freshness_columns(source: Column, latest: Column, today: date) -> dict[str,
 
 
 def freshness(metrics: DataFrame, accounts: DataFrame, today: date,
-              sources=SOURCES) -> DataFrame:
-    """Freshness of each configured or loaded account and of each source."""
-    latest = (metrics.where(report_is("core")).groupBy("source", "account_id")
-              .agg(F.max("date").alias("latest_date")))
+               sources=SOURCES) -> DataFrame:
+    """Freshness of each configured or loaded account and of each known
+    source. Per-account and per-source latest dates come from one grouped
+    scan (a rollup over source and account)."""
+    levels = (metrics.where(report_is("core")).rollup("source", "account_id")
+              .agg(F.max("date").alias("latest_date"), F.grouping("source").alias("_gs"),
+                   F.grouping("account_id").alias("_ga"))
+              .where(F.col("_gs") == 0))
+    latest = levels.where(F.col("_ga") == 0).select("source", "account_id", "latest_date")
+    per_source_latest = levels.where(F.col("_ga") == 1).select("source", "latest_date")
     configured = accounts.select("source", "account_id").distinct()
     per_account = configured.join(latest, ["source", "account_id"], "full_outer")
     spark = metrics.sparkSession
     source_list = spark.createDataFrame([(s,) for s in sources], "source string")
-    per_source = source_list.join(
-        latest.groupBy("source").agg(F.max("latest_date").alias("latest_date")), "source", "left"
-    ).select("source", F.lit(None).cast("string").alias("account_id"), "latest_date")
+    per_source = source_list.join(per_source_latest, "source", "left").select(
+        "source", F.lit(None).cast("string").alias("account_id"), "latest_date")
     both = per_account.select("source", "account_id", "latest_date").unionByName(per_source)
     cols = freshness_columns(F.col("source"), F.col("latest_date"), today)
     return both.select("source", "account_id", "latest_date", cols["days_behind"].alias("days_behind"),
