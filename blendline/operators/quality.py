@@ -31,6 +31,11 @@ OVERCOUNT_RULES = {
     ("gsc", "countries"): "clicks",
 }
 
+def known_sources(spark, sources=SOURCES) -> DataFrame:
+    """A one-column frame of source names, built as a literal on the JVM."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"))
+
+
 def expected_lag(source: Column) -> Column:
     """Normal reporting lag in days for a source column."""
     c = F.lit(DEFAULT_LAG_DAYS)
@@ -231,9 +236,8 @@ def freshness(metrics: DataFrame, accounts: DataFrame, today: date,
     per_source_latest = levels.where(F.col("_ga") == 1).select("source", "latest_date")
     configured = accounts.select("source", "account_id").distinct()
     per_account = configured.join(latest, ["source", "account_id"], "full_outer")
-    spark = metrics.sparkSession
-    source_list = spark.createDataFrame([(s,) for s in sources], "source string")
-    per_source = source_list.join(per_source_latest, "source", "left").select(
+    per_source = known_sources(metrics.sparkSession, sources).join(
+        per_source_latest, "source", "left").select(
         "source", F.lit(None).cast("string").alias("account_id"), "latest_date")
     both = per_account.select("source", "account_id", "latest_date").unionByName(per_source)
     cols = freshness_columns(F.col("source"), F.col("latest_date"), today)
