@@ -55,9 +55,12 @@ def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, in
         start = stop
 
 
-def word_spans(texts: pa.Array, lower: bool = False
+def word_spans(texts: pa.Array, letters: np.ndarray | None = None
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of a text column, start and end of each word in them, words per row."""
+    """Bytes of a text column, start and end of each word in them, words per row.
+
+    ``letters`` replaces every byte first, for example by its lower case.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[
         texts.offset:texts.offset + len(texts) + 1]
@@ -65,8 +68,8 @@ def word_spans(texts: pa.Array, lower: bool = False
     data = np.frombuffer(raw, dtype=np.uint8)[offsets[0]:offsets[-1]] if raw and len(texts) \
         else np.zeros(0, dtype=np.uint8)
     offsets = offsets - offsets[0]
-    if lower:
-        data = LOWER[data]
+    if letters is not None:
+        data = letters[data]
     solid = ~IS_SPACE[data]
     first = np.ones(len(data) + 1, dtype=bool)
     first[1:] = ~np.append(solid, False)[:-1]
@@ -79,16 +82,21 @@ def word_spans(texts: pa.Array, lower: bool = False
     return data, starts, ends, counts
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each span."""
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word of each text in order, and the number of words per row.
 
     Null and blank texts have no words. ``lower`` folds A-Z to a-z first.
     """
-    data, starts, ends, counts = word_spans(texts, lower)
-    up, down = powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), counts
+    data, starts, ends, counts = word_spans(texts, LOWER if lower else None)
+    return hash_spans(data, starts, ends), counts
 
 
 def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
