@@ -40,12 +40,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Model | None:
-    """Train on the sampled texts; None if they do not hold both labels."""
+    """Train on the sampled texts; None if they do not hold both labels.
+
+    The sample shows both labels equally often. The scores are moved halfway to the
+    rarer label's real share, which spares clean texts at little loss of toxic ones.
+    """
     sample = labelled_sample(documents, labels, "toxic", most)
     targets = np.asarray(sample["target"], dtype=np.float32)
     if len(np.unique(targets)) < 2:
         return None
-    return train(pa.array(sample["text"].to_pylist(), pa.string()), targets)
+    model = train(pa.array(sample["text"].to_pylist(), pa.string()), targets)
+    share = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
+    model["shift"] += np.float32(0.5 * np.log(share / (1 - share)))
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: Model | None, output: str = "toxicity"
