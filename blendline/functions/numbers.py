@@ -14,15 +14,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Decimal notation with an optional exponent. A cast alone also accepts type
+# suffixes and hexadecimal text, which no platform means as a number.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def lenient_double(c) -> Column:
     """Text read as a number; empty, ``n/a`` or other unparsable text is NULL."""
-    return F.trim(_col(c)).try_cast(T.DoubleType())
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER), text.try_cast(T.DoubleType()))
 
 
 def whole_number(c) -> Column:
     """Text or number read as a whole number: ``'31.0'`` gives 31, ``'31.5'`` NULL."""
-    d = _col(c).cast(T.StringType())
-    d = F.trim(d).try_cast(T.DoubleType())
+    d = lenient_double(_col(c).cast(T.StringType()))
     return F.when(d == F.floor(d), d.cast(T.LongType()))
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendline.functions.dates import resolve_dates
+from blendline.functions.dates import report_period
 from blendline.sources.payloads import default_account_name
 from blendline.sources.tables import report_is
 
@@ -52,7 +52,7 @@ def recent_activity(flagged: DataFrame, metrics: DataFrame, today: date,
     """For ga4 entries with a duplicate name: any sessions in the last
     ``days`` days? NULL when not a duplicate or when the property has no
     core rows at all."""
-    lo, hi = resolve_dates(f"last_{days}d", today)
+    lo, hi = report_period(f"last_{days}d", today)
     in_window = F.col("date").between(F.lit(lo), F.lit(hi))
     activity = (metrics.where((F.col("source") == "ga4") & report_is("core"))
                 .groupBy(F.col("account_id").alias("id"))

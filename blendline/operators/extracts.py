@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendline.functions.joins import broadcast_if_small
 from blendline.functions.numbers import whole_number
 from blendline.registry import Registry
 from blendline.sources import payloads as pl
@@ -118,7 +117,7 @@ def union_sources(pages: DataFrame, accounts: DataFrame, registry: Registry) ->
     rows dropped. ``date`` is the row's own date. ``pages`` carry the
     account columns of :func:`blendline.sources.payloads.with_accounts`."""
     configured = accounts.select("source", "account_id").distinct()
-    pages = pages.join(broadcast_if_small(configured), ["source", "account_id"], "left_semi")
+    pages = pages.join(configured, ["source", "account_id"], "left_semi")
     out = None
     for source in ("ga4", "gsc", "youtube", "google_ads", "meta_ads"):
         loose = pl.loose_rows(pages, source, registry)

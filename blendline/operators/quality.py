@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blendline.functions.joins import broadcast_if_small
 from blendline.functions.numbers import change_pct
 from blendline.schema import DEFAULT_LAG_DAYS, EXPECTED_LAG_DAYS, METRICS_COLUMNS, SOURCES
 from blendline.sources.tables import report_is
@@ -168,20 +167,26 @@ def check_completeness(metrics: DataFrame, date_from: date, date_to: date, sourc
                        report: str = "core", brand: str | None = None) -> DataFrame:
     """One row: are all in-scope accounts present on every requested day?
 
-    Accounts come from all-time rows of the report, so one with nothing in
-    the range is incomplete; no accounts means complete.
+    Accounts are those of all-time core rows, one per source and id, so one with
+    nothing in the range or nothing in the report is incomplete. With ``brand`` they
+    are those that ever had a matching name; all their days count, whatever the name
+    on that day. No accounts means complete.
     """
-    rows = metrics.where(report_is(report))
+    rows = metrics
     if source:
         sources = [source] if isinstance(source, str) else list(source)
         rows = rows.where(F.col("source").isin(sources))
+    in_scope = report_is("core")
     if brand:
-        rows = rows.where(F.lower(F.col("account_name")).contains(brand.lower()))
+        in_scope = in_scope & F.lower(F.coalesce("account_name", F.lit(""))).contains(brand.lower())
     n_days = (date_to - date_from).days + 1
-    in_range = F.col("date").between(F.lit(date_from), F.lit(date_to))
-    per_account = (rows.select("account_id", F.when(in_range, F.col("date")).alias("day"))
-                   .groupBy("account_id")
-                   .agg(F.count_distinct("day").cast("int").alias("days")))
+    counts = report_is(report) & F.col("date").between(F.lit(date_from), F.lit(date_to))
+    per_account = (rows.where(report_is("core") | report_is(report))
+                   .select("source", "account_id", in_scope.alias("in_scope"),
+                           F.when(counts, F.col("date")).alias("day"))
+                   .groupBy("source", "account_id")
+                   .agg(F.count_distinct("day").cast("int").alias("days"),
+                        F.max("in_scope").alias("in_scope")).where("in_scope"))
     incomplete = F.col("days") < F.lit(n_days)
     worst = F.min(F.when(incomplete, F.struct(F.col("days"), F.col("account_id"))))
     out = per_account.agg(
@@ -257,9 +262,7 @@ def duplicate_fact_rows(metrics: DataFrame) -> DataFrame:
     Rows are first counted by two independent 64-bit hashes of their whole
     content, so only hashes cross the network for the full table. Rows whose
     hash pair repeats are then grouped exactly on their content; a hash
-    collision can add a candidate but never merges different rows. The
-    repeated hash pairs are broadcast when their number is proven small,
-    otherwise joined by a shuffle.
+    collision can add a candidate but never merges different rows.
     """
     others = [c for c in METRICS_COLUMNS if c != "extras"]
     keyed = metrics.select(*others, _extras_key(F.col("extras")).alias("extras_entries"))
@@ -267,7 +270,7 @@ def duplicate_fact_rows(metrics: DataFrame) -> DataFrame:
     hashed = keyed.withColumn("_h1", F.xxhash64(*content)).withColumn("_h2", F.hash(*content))
     repeated = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("_h1", "_h2"))
-    candidates = hashed.join(broadcast_if_small(repeated), ["_h1", "_h2"], "left_semi")
+    candidates = hashed.join(repeated, ["_h1", "_h2"], "left_semi")
     groups = (candidates.drop("_h1", "_h2").groupBy(*others, "extras_entries")
               .agg(F.count(F.lit(1)).alias("copies")))
     return groups.where(F.col("copies") > 1).select(

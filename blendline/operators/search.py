@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendline.functions.joins import broadcast_if_small
 from blendline.functions.numbers import ratio
 from blendline.sources.tables import report_is
 
@@ -32,7 +31,7 @@ def tag_branded(search_rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     terms = (accounts.where(F.col("source") == "gsc")
              .select("account_id", F.col("brand_terms").alias("_terms")))
-    joined = search_rows.join(broadcast_if_small(terms), "account_id", "left")
+    joined = search_rows.join(terms, "account_id", "left")
     has_terms = F.col("_terms").isNotNull() & (F.size("_terms") > 0)
     return joined.withColumn(
         "branded", F.when(has_terms, branded_match(F.col("query"), F.col("_terms")))).drop("_terms")

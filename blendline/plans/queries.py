@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendline.functions.dates import PRESETS, resolve_dates, shift_range
+from blendline.functions.dates import PRESETS, compared_period, report_period
 from blendline.operators.query import (aggregate_metrics, compare_periods, derived_rates,
                                        filter_brand, filter_dimensions, filter_scope,
                                        number_rows, project_fields, require_brand)
@@ -64,7 +64,7 @@ def filter_date_preset_job(spark: SparkSession, folder: str, today: date = REPOR
     """Every named preset resolved against ``today`` with the core rows it
     selects per source, all presets in one grouped scan."""
     metrics = read_metrics(spark, folder)
-    ranges = {p: resolve_dates(p, today) for p in presets}
+    ranges = {p: report_period(p, today) for p in presets}
     core = metrics.select("source", F.when(report_is("core"), F.col("date")).alias("date"))
     out = aggregate_per_range(core, ranges, ["source"], {})
     return out.select("preset", "source", "date_from", "date_to",
@@ -74,7 +74,7 @@ def filter_date_preset_job(spark: SparkSession, folder: str, today: date = REPOR
 def project_fields_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                        preset: str = "last_7d") -> DataFrame:
     """Page rows of the last week, field by field, without aggregation."""
-    lo, hi = resolve_dates(preset, today)
+    lo, hi = report_period(preset, today)
     scoped = filter_scope(read_metrics(spark, folder), lo, hi, "pages", ["ga4"])
     return project_fields(scoped, ["date", "account_id", "page", "pageviews"])
 
@@ -85,7 +85,7 @@ def filter_brand_job(spark: SparkSession, folder: str, brand: str = "shop",
     metrics = read_metrics(spark, folder)
     core = metrics.where(report_is("core") & (F.col("source") == "ga4"))
     require_brand(core, brand)
-    lo, hi = resolve_dates(preset, today)
+    lo, hi = report_period(preset, today)
     rows = filter_brand(filter_scope(metrics, lo, hi, "core", ["ga4"]), brand)
     return aggregate_metrics(rows, ["account_name"], ["sessions", "conversions"])
 
@@ -93,7 +93,7 @@ def filter_brand_job(spark: SparkSession, folder: str, brand: str = "shop",
 def aggregate_metrics_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                           preset: str = "last_30d") -> DataFrame:
     """All core metrics per day and source over the last 30 days."""
-    lo, hi = resolve_dates(preset, today)
+    lo, hi = report_period(preset, today)
     scoped = filter_scope(read_metrics(spark, folder), lo, hi, "core")
     return aggregate_metrics(scoped, ["date", "source"],
                              ["impressions", "clicks", "spend", "sessions", "users",
@@ -122,7 +122,7 @@ def derived_rates_job(spark: SparkSession, folder: str, date_from: date = LAST_M
 def order_by_dimensions_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                             preset: str = "last_7d") -> DataFrame:
     """Audience sessions per account, device and country in dimension order."""
-    lo, hi = resolve_dates(preset, today)
+    lo, hi = report_period(preset, today)
     scoped = filter_scope(read_metrics(spark, folder), lo, hi, "audience", ["ga4"])
     dims = ["account_name", "device", "country"]
     agg = aggregate_metrics(scoped, dims, ["sessions"])
@@ -132,8 +132,8 @@ def order_by_dimensions_job(spark: SparkSession, folder: str, today: date = REPO
 def compare_periods_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                         preset: str = "last_30d", compare: str = "prev_period") -> DataFrame:
     """Web sessions and conversions per campaign against the period before."""
-    lo, hi = resolve_dates(preset, today)
-    prev = shift_range(lo, hi, compare)
+    lo, hi = report_period(preset, today)
+    prev = compared_period(lo, hi, compare)
     scoped = filter_scope(read_metrics(spark, folder), min(lo, prev[0]), max(hi, prev[1]),
                           "core", ["ga4"])
     return compare_periods(scoped, ["campaign", "sessions", "conversions"], (lo, hi), prev)
@@ -142,8 +142,8 @@ def compare_periods_job(spark: SparkSession, folder: str, today: date = REPORT_D
 def compare_rates_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                       preset: str = "last_7d", compare: str = "prev_week") -> DataFrame:
     """Search click-through rate per site against the week before."""
-    lo, hi = resolve_dates(preset, today)
-    prev = shift_range(lo, hi, compare)
+    lo, hi = report_period(preset, today)
+    prev = compared_period(lo, hi, compare)
     scoped = filter_scope(read_metrics(spark, folder), min(lo, prev[0]), max(hi, prev[1]),
                           "core", ["gsc"])
     return compare_periods(scoped, ["account_id", "ctr"], (lo, hi), prev)
@@ -169,8 +169,8 @@ def query_metrics_completeness_job(spark: SparkSession, folder: str,
 def search_query_comparison_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                                 preset: str = "last_30d") -> DataFrame:
     """Clicks per site and search query against the equally long period before."""
-    lo, hi = resolve_dates(preset, today)
-    prev = shift_range(lo, hi, "prev_period")
+    lo, hi = report_period(preset, today)
+    prev = compared_period(lo, hi, "prev_period")
     scoped = filter_scope(read_metrics(spark, folder), prev[0], hi, "queries", ["gsc"])
     return compare_periods(scoped, ["account_id", "query", "clicks"], (lo, hi), prev)
 

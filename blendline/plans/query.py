@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendline.functions.dates import resolve_dates, shift_range
+from blendline.functions.dates import compared_period, report_period
 from blendline.operators.quality import check_completeness
 from blendline.operators.query import (add_rates, aggregate_metrics, compare_periods,
                                        filter_brand, filter_dimensions, filter_scope,
@@ -43,7 +43,7 @@ def query_metrics(metrics: DataFrame, registry: Registry, fields: list[str], *,
     ``_change_pct``. ``brand`` keeps accounts whose name contains it (case
     ignored) and adds ``account_name`` to the grouping.
     """
-    lo, hi = resolve_dates(date_preset, today, date_from, date_to)
+    lo, hi = report_period(date_preset, today, date_from, date_to)
     sources = [source] if source else None
     known = registry.known_fields(report, sources) | set(CORE_METRICS) | {"campaign", "campaign_id"}
     additive = registry.additive_extras(report, sources)
@@ -65,7 +65,7 @@ def query_metrics(metrics: DataFrame, registry: Registry, fields: list[str], *,
     previous = None
     if compare:
         fields = [f for f in fields if f != "date"]
-        previous = shift_range(lo, hi, compare)
+        previous = compared_period(lo, hi, compare)
         span = (min(lo, previous[0]), max(hi, previous[1]))
         scoped = filter_scope(metrics, span[0], span[1], report, sources)
     else:

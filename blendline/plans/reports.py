@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendline.functions.dates import PRESETS, resolve_dates, week_start
+from blendline.functions.dates import PRESETS, report_period, week_start
 from blendline.functions.numbers import lenient_double, ratio
 from blendline.operators.query import derived_rates, filter_scope
 from blendline.operators.ranges import aggregate_per_range
@@ -21,7 +21,7 @@ from blendline.sources.tables import read_metrics, report_is
 def daily_overview_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                        preset: str = "last_90d") -> DataFrame:
     """All channels blended into one row per day with click-through rate."""
-    lo, hi = resolve_dates(preset, today)
+    lo, hi = report_period(preset, today)
     scoped = filter_scope(read_metrics(spark, folder), lo, hi, "core")
     return derived_rates(scoped, ["date", "impressions", "clicks", "spend", "sessions",
                                   "conversions", "ctr"])
@@ -51,7 +51,7 @@ def channel_engagement_job(spark: SparkSession, folder: str, date_from: date = F
 def page_engagement_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                         preset: str = "last_30d") -> DataFrame:
     """Per page: views, engagement seconds and average engagement per view."""
-    lo, hi = resolve_dates(preset, today)
+    lo, hi = report_period(preset, today)
     additive = load_registry(spark, folder).additive_extras("pages", ["ga4"])
     scoped = filter_scope(read_metrics(spark, folder), lo, hi, "pages", ["ga4"])
     return derived_rates(scoped, ["account_id", "page", "pageviews", "engagement_seconds",
@@ -61,7 +61,7 @@ def page_engagement_job(spark: SparkSession, folder: str, today: date = REPORT_D
 def landing_page_performance_job(spark: SparkSession, folder: str, today: date = REPORT_DAY,
                                  preset: str = "last_30d") -> DataFrame:
     """Per landing page: sessions, new and engaged users, conversions, rates."""
-    lo, hi = resolve_dates(preset, today)
+    lo, hi = report_period(preset, today)
     additive = load_registry(spark, folder).additive_extras("landing_pages", ["ga4"])
     scoped = filter_scope(read_metrics(spark, folder), lo, hi, "landing_pages", ["ga4"])
     return derived_rates(scoped, ["account_id", "landing_page", "sessions", "new_users",
@@ -83,7 +83,7 @@ def multi_preset_summary_job(spark: SparkSession, folder: str, today: date = REP
                              presets=PRESETS) -> DataFrame:
     """Main totals for every preset and source at once, in one grouped scan."""
     metrics = read_metrics(spark, folder)
-    ranges = {p: resolve_dates(p, today) for p in presets}
+    ranges = {p: report_period(p, today) for p in presets}
     lo = min(r[0] for r in ranges.values())
     hi = max(r[1] for r in ranges.values())
     core = filter_scope(metrics, lo, hi, "core")

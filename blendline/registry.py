@@ -1,8 +1,7 @@
 """The field registry: which fields each report declares and how they map.
 
 The registry is a small, fixed configuration table (one row per declared
-field). It is read once on the driver, with its size checked, and turned into
-Column expressions, so no join against it runs per fact row.
+field). It is read on the driver and turned into Column expressions, so no join against it runs per fact row.
 """
 
 from __future__ import annotations
@@ -13,10 +12,6 @@ from pyspark.sql import DataFrame
 
 from blendline.schema import CORE_FIELDS, CORE_METRICS
 
-# Upper bound on registry rows accepted on the driver; the registry declares
-# fields per report, so a larger table is a configuration error.
-MAX_REGISTRY_ROWS = 10_000
-
 # Rate fields computed from summed components: name -> (numerator, denominator).
 RATES = {
     "ctr": ("clicks", "impressions"),
@@ -45,12 +40,9 @@ class Registry:
 
     @classmethod
     def from_frame(cls, registry: DataFrame) -> "Registry":
-        """Read the registry table (a small configuration table, size-checked)."""
-        rows = registry.limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError(f"field registry exceeds {MAX_REGISTRY_ROWS} rows")
+        """Read the registry table: configuration, a row per declared field."""
         seen = {}
-        for r in rows:
+        for r in registry.toLocalIterator():
             seen[(r["source"], r["report"], r["field"])] = Field(
                 r["source"], r["report"], int(r["position"]), r["field"], r["native"],
                 bool(r["is_dimension"]), bool(r["additive"]))

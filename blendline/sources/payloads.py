@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blendline.functions.joins import broadcast_if_small
+from blendline.functions.numbers import lenient_double
 from blendline.registry import Registry
 
 S = T.StringType()
@@ -31,7 +31,7 @@ DEFAULT_CONVERSION_ACTIONS = ("purchase", "lead", "offsite_conversion.fb_pixel_p
 # ga4 rows whose dimension values include this overflow bucket are dropped.
 OTHER_BUCKET = "(other)"
 
-_CORRUPT = "_corrupt_record"
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _named(*names) -> T.ArrayType:
@@ -44,7 +44,6 @@ GA4_SCHEMA = T.StructType([
     T.StructField("rows", T.ArrayType(T.StructType([
         T.StructField("dimensionValues", _named("value")),
         T.StructField("metricValues", _named("value"))]))),
-    T.StructField(_CORRUPT, S),
 ])
 
 GSC_SCHEMA = T.StructType([
@@ -52,13 +51,11 @@ GSC_SCHEMA = T.StructType([
         T.StructField("keys", T.ArrayType(S)),
         T.StructField("clicks", S), T.StructField("impressions", S),
         T.StructField("ctr", S), T.StructField("position", S)]))),
-    T.StructField(_CORRUPT, S),
 ])
 
 YOUTUBE_SCHEMA = T.StructType([
     T.StructField("columnHeaders", _named("name")),
     T.StructField("rows", T.ArrayType(T.ArrayType(S))),
-    T.StructField(_CORRUPT, S),
 ])
 
 GOOGLE_ADS_FIELDS = ("segments.date", "campaign.id", "campaign.name", "metrics.impressions",
@@ -103,51 +100,39 @@ def with_accounts(pages: DataFrame, accounts: DataFrame | None) -> DataFrame:
     """Attach ``account_name`` (label, else the platform default; youtube
     always the default) and the account's conversion action types to pages.
 
-    Joined per page, before rows are exploded, against a size-checked
-    broadcast of the settings table.
+    Joined per page, before rows are exploded.
     """
     if accounts is None:
         pages = (pages.withColumn("label", F.lit(None).cast(S))
                  .withColumn("conversion_actions", F.lit(None).cast(T.ArrayType(S))))
     else:
         settings = accounts.select("source", "account_id", "label", "conversion_actions")
-        pages = pages.join(broadcast_if_small(settings), ["source", "account_id"], "left")
+        pages = pages.join(settings, ["source", "account_id"], "left")
     default = default_account_name(F.col("source"), F.col("account_id"))
     name = F.when(F.col("source") == "youtube", default).otherwise(F.coalesce("label", default))
     return pages.withColumn("account_name", name).drop("label")
 
 
 def json_is_valid(text: Column) -> Column:
-    """Whether text is one JSON document (object or array).
+    """Whether text is exactly one JSON document.
 
-    Uses the JSON reader itself: an array is read as an array of raw texts,
-    anything else as an object whose only field catches malformed input.
+    The reader stops at the end of a document and takes an empty text for one. Inside
+    an array, empty, truncated and trailing text all show: the array then cannot be
+    read or does not have one element.
     """
-    as_array = F.from_json(text, "array<string>")
-    as_object = F.from_json(text, "struct<_corrupt_record:string>",
-                            {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return F.when(F.ltrim(text).startswith("["), as_array.isNotNull()).otherwise(
-        as_object["_corrupt_record"].isNull() & text.isNotNull())
+    boxed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(S), JSON_OPTIONS)
+    return F.coalesce(F.size(boxed) == 1, F.lit(False))
 
 
 def parse_pages(pages: DataFrame, source: str) -> DataFrame:
     """Add ``doc`` (the parsed body), ``valid`` (the body is JSON) and
     ``is_array`` to pages of one source."""
     text = F.col("payload")
+    schema = OBJECT_SCHEMAS.get(source) or ARRAY_SCHEMAS[source]
     is_array = F.ltrim(text).startswith("[")
-    if source in OBJECT_SCHEMAS:
-        doc = F.from_json(text, OBJECT_SCHEMAS[source], {"columnNameOfCorruptRecord": _CORRUPT,
-                                                         "mode": "PERMISSIVE"})
-        parsed = pages.withColumn("doc", doc)
-        valid = F.when(F.col(f"doc.{_CORRUPT}").isNull(), F.lit(True)).otherwise(
-            json_is_valid(text))
-        ok = F.col(f"doc.{_CORRUPT}").isNull()
-    else:
-        parsed = pages.withColumn("doc", F.from_json(text, ARRAY_SCHEMAS[source]))
-        ok = F.col("doc").isNotNull() & is_array
-        valid = F.when(ok, F.lit(True)).otherwise(json_is_valid(text))
-    return (parsed.withColumn("valid", valid).withColumn("is_array", is_array)
-            .withColumn("doc", F.when(ok, F.col("doc"))))
+    checked = pages.withColumn("valid", json_is_valid(text)).withColumn("is_array", is_array)
+    fits = F.col("valid") & (F.col("is_array") == F.lit(source in ARRAY_SCHEMAS))
+    return checked.withColumn("doc", F.when(fits, F.from_json(text, schema)))
 
 
 def _pairs(names: Column, values: Column, value_of) -> Column:
@@ -291,8 +276,9 @@ def google_ads_loose_rows(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages, "google_ads").where(F.col("doc").isNotNull())
 
     def fields_of(row: Column, df: DataFrame) -> Column:
-        micros = F.trim(row["metrics.cost_micros"]).try_cast("double")
-        spend = (micros / F.lit(1_000_000.0)).cast(S)
+        micros = lenient_double(row["metrics.cost_micros"])
+        # A cost that is not a number stays as it is, for validation to reject.
+        spend = F.coalesce((micros / F.lit(1_000_000.0)).cast(S), row["metrics.cost_micros"])
         return F.map_from_arrays(
             F.array(*[F.lit(n) for n in ("date", "campaign_id", "campaign", "impressions",
                                          "clicks", "spend", "conversions", "conversion_value")]),
@@ -304,14 +290,15 @@ def google_ads_loose_rows(pages: DataFrame) -> DataFrame:
 
 
 def meta_conversions(actions: Column, wanted: Column) -> Column:
-    """Sum of action values over the wanted action types; 0.0 when none match."""
+    """Sum of action values over the wanted action types, as text; 0.0 when none
+    match. A value that is not a number is returned itself, for validation to reject."""
     types = F.when(F.coalesce(F.size(wanted), F.lit(0)) > 0, wanted).otherwise(
         F.array(*[F.lit(a) for a in DEFAULT_CONVERSION_ACTIONS]))
     picked = F.filter(F.coalesce(actions, F.array().cast(actions_type())),
-                      lambda a: F.array_contains(types, a["action_type"]))
-    return F.aggregate(picked, F.lit(0.0),
-                       lambda acc, a: acc + F.coalesce(F.trim(a["value"]).try_cast("double"),
-                                                       F.lit(0.0)))
+                      lambda a: F.array_contains(types, a["action_type"]) & a["value"].isNotNull())
+    broken = F.filter(picked, lambda a: lenient_double(a["value"]).isNull())
+    total = F.aggregate(picked, F.lit(0.0), lambda acc, a: acc + lenient_double(a["value"]))
+    return F.coalesce(F.get(broken, 0)["value"], total.cast(S))
 
 
 def actions_type() -> T.ArrayType:
@@ -325,7 +312,7 @@ def meta_ads_loose_rows(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages, "meta_ads").where(F.col("doc").isNotNull())
 
     def fields_of(row: Column, df: DataFrame) -> Column:
-        conversions = meta_conversions(row["actions"], F.col("conversion_actions")).cast(S)
+        conversions = meta_conversions(row["actions"], F.col("conversion_actions"))
         return F.map_from_arrays(
             F.array(*[F.lit(n) for n in ("date", "campaign_id", "campaign", "impressions",
                                          "clicks", "spend", "conversions")]),

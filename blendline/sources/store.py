@@ -6,9 +6,9 @@ window's day partitions are replaced and every other slice stays
 byte-for-byte the same.
 
 Dynamic overwrite replaces only partitions present in the written rows, so a
-day that became empty would keep its old rows. Each such day is therefore
-written as one *tombstone* row (partition values only, ``account_id`` NULL),
-which replaces the old partition; readers drop tombstones. No files are
+day that became empty would keep its old rows. Each restated day therefore also
+gets one *tombstone* row (partition values only, ``account_id`` NULL), which makes
+sure that the old partition is replaced; readers drop tombstones. No files are
 deleted by this code: Spark's commit protocol swaps the partitions.
 """
 
@@ -20,15 +20,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blendline.schema import METRICS_SCHEMA
-from blendline.session import temporary_settings
+from blendline.session import path_exists, temporary_settings
 
 PARTITION_COLUMNS = ("source", "report", "date")
 
-# Day partitions are listed on the driver up to this many folders per level;
-# beyond it Spark lists them with a distributed job. A few years of daily
-# partitions per slice list faster on the driver than through a job.
-LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
-
 # Writes keep their shuffle partitions (see FactStore._write).
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -41,9 +36,11 @@ class FactStore:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame:
-        """Live fact rows in declared column order (tombstones dropped)."""
-        with temporary_settings(self.spark, LISTING_SETTINGS):
-            raw = self.spark.read.schema(METRICS_SCHEMA).parquet(self.path)
+        """Live fact rows in declared column order (tombstones dropped); none
+        before the first write."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], METRICS_SCHEMA)
+        raw = self.spark.read.schema(METRICS_SCHEMA).parquet(self.path)
         return (raw.where(F.col("account_id").isNotNull())
                 .select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields]))
 
@@ -69,11 +66,9 @@ class FactStore:
     def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
         """Make ``rows`` the whole content of the ``(source, report, date)``
         partitions listed in ``days``; listed days without rows become empty."""
-        present = rows.select(*PARTITION_COLUMNS).distinct()
-        empty = days.select(*PARTITION_COLUMNS).join(present, list(PARTITION_COLUMNS), "left_anti")
-        tombstones = empty.select(*[
-            F.col(f.name) if f.name in PARTITION_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in METRICS_SCHEMA.fields])
+        tombstones = days.select(*[
+            F.col(f.name) if f.name in PARTITION_COLUMNS
+            else F.lit(None).cast(f.dataType).alias(f.name) for f in METRICS_SCHEMA.fields])
         self._write(rows.unionByName(tombstones.select(*rows.columns)))
 
 

@@ -1,46 +1,43 @@
 """Keep the fact table restated as landed extracts stream in.
 
-Landed pages arrive as files in a landing folder. A checkpointed file stream
-hands each micro-batch to :meth:`StreamRestater.process_batch`, which
-
-1. keeps the batch's extracts whose pages all parse,
-2. expands each to the days of its window and, per (source, report,
-   account, day), keeps the newest landing (then highest extract id),
-3. compares those candidates with the winners recorded so far (an
-   append-only state table) so a late, older extract never overwrites a
-   newer one,
-4. rewrites the affected day partitions of the fact store: the account's
-   rows for a won day are replaced by the winning extract's rows of that
-   day; other accounts' rows stay,
-5. appends the new winners to the state table, tagged with the batch id.
-
-The result depends only on which extracts exist, not on arrival order,
-micro-batch size or restarts: a replayed batch ignores state rows written
-by itself (same or later batch id), so it makes the same decisions again.
-Each extract must land whole (all of its pages in one landing).
+Landed pages arrive as files in a landing folder. A checkpointed file stream hands
+each micro-batch to :meth:`StreamRestater.process_batch`, which
+
+1. adds the batch's pages to the pages landed so far,
+2. finds the account days that the batch's extracts cover, and keeps the stored rows of
+   those that the stream has not touched before,
+3. picks the newest extract of each of these days anew, from all pages landed so far;
+   an extract counts if all its pages parse,
+4. rewrites the affected day partitions of the fact store: a day holds the rows of its
+   newest extract, or the rows kept in step 2 if no extract counts (any more); other
+   accounts' rows stay.
+
+The result depends only on which pages exist. The pages of an extract may come in
+different batches, in any order, and a batch may be repeated after a restart.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blendline.operators.extracts import EXTRACT_KEY, latest_extracts
 from blendline.operators.normalize import normalize
 from blendline.registry import Registry
+from blendline.schema import METRICS_SCHEMA
 from blendline.session import path_exists
 from blendline.sources import payloads as pl
 from blendline.sources.store import PARTITION_COLUMNS, FactStore
 from blendline.sources.tables import TABLE_SCHEMAS
 
-DAY_KEY = ["source", "report", "account_id", "date"]
-
-WINNER_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()), T.StructField("report", T.StringType()),
-    T.StructField("account_id", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("landed_at", T.TimestampNTZType()), T.StructField("extract_id", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-])
+ACCOUNT_KEY = ["source", "report", "account_id"]
+DAY_KEY = [*ACCOUNT_KEY, "date"]
+ATTEMPT = T.StructField("attempt", T.StringType())
+DAY_SCHEMA = T.StructType([*(METRICS_SCHEMA[c] for c in DAY_KEY), ATTEMPT])
+KEPT_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, ATTEMPT])
 
 
 class StreamRestater:
@@ -50,57 +47,66 @@ class StreamRestater:
                  registry: Registry, accounts: DataFrame | None, on_sources=None):
         self.spark = spark
         self.store = store
-        self.state_path = state_path
+        self.state_path = state_path.rstrip("/")
         self.registry = registry
         self.accounts = accounts
         self.on_sources = on_sources
 
-    def winners_before(self, batch_id: int) -> DataFrame:
-        """Recorded winner per day from batches before ``batch_id``."""
-        if not path_exists(self.spark, self.state_path):
-            return self.spark.createDataFrame([], WINNER_SCHEMA).drop("batch_id")
-        state = self.spark.read.schema(WINNER_SCHEMA).parquet(self.state_path)
-        return (state.where(F.col("batch_id") < batch_id).groupBy(*DAY_KEY)
-                .agg(F.max(F.struct("landed_at", "extract_id")).alias("w"))
-                .select(*DAY_KEY, "w.landed_at", "w.extract_id"))
+    def _state(self, name: str, schema: T.StructType) -> DataFrame:
+        path = f"{self.state_path}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _append(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("append").parquet(f"{self.state_path}/{name}")
+
+    def keep_stored_rows(self, days: DataFrame) -> None:
+        """Keep the stored rows of days that the stream is about to restate first.
+
+        The rows are written before their days are marked, and count only with the mark
+        of the same attempt, so a repeated batch never keeps rows it wrote itself.
+        """
+        attempt = F.lit(uuid.uuid4().hex).alias("attempt")
+        new = days.join(self._state("days", DAY_SCHEMA), DAY_KEY, "left_anti").checkpoint()
+        self._append(self.store.read().join(new, DAY_KEY, "left_semi")
+                     .select(*METRICS_SCHEMA.names, attempt), "kept")
+        self._append(new.select(*DAY_KEY, attempt), "days")
+
+    def winning_rows(self, landed: DataFrame, winners: DataFrame) -> DataFrame:
+        """Fact rows of the winning extract of each day."""
+        pages = pl.with_accounts(pl.distinct_pages(landed.join(
+            winners.select(*EXTRACT_KEY).distinct(), EXTRACT_KEY, "left_semi")), self.accounts)
+        rows = self.spark.createDataFrame([], METRICS_SCHEMA)
+        for (source,) in winners.select("source").distinct().collect():
+            facts = normalize(pl.loose_rows(pages, source, self.registry), keep=("extract_id",))
+            rows = rows.unionByName(facts.join(
+                winners.select(*DAY_KEY, "extract_id"), [*DAY_KEY, "extract_id"], "left_semi")
+                .drop("extract_id"))
+        return rows
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pages = pl.distinct_pages(batch)
-        valid = pages.withColumn("valid", pl.json_is_valid(F.col("payload")))
-        extracts = valid.groupBy("source", "report", "account_id", "extract_id", "date_from",
-                                 "date_to").agg(F.bool_and("valid").alias("ok"),
-                                                F.max("landed_at").alias("landed_at"))
-        days = extracts.where(F.col("ok")).select(
-            "source", "report", "account_id", "extract_id", "landed_at",
-            F.explode(F.sequence("date_from", "date_to", F.expr("interval 1 day"))).alias("date"))
-        best = days.groupBy(*DAY_KEY).agg(F.max(F.struct("landed_at", "extract_id")).alias("c"))
-        old = self.winners_before(batch_id).withColumnRenamed("landed_at", "_ol") \
-            .withColumnRenamed("extract_id", "_oe")
-        won = (best.join(old, DAY_KEY, "left")
-               .where(F.col("_ol").isNull()
-                      | (F.col("c") > F.struct(F.col("_ol").alias("landed_at"),
-                                               F.col("_oe").alias("extract_id"))))
-               .select(*DAY_KEY, "c.landed_at", "c.extract_id")).checkpoint()
-        if won.isEmpty():
+        columns = TABLE_SCHEMAS["payloads"].names
+        batch = batch.select(*columns)
+        self._append(batch, "pages")
+        days = batch.where("account_id is not null").select(*ACCOUNT_KEY, F.explode(F.sequence(
+            "date_from", "date_to", F.expr("interval 1 day"))).alias("date")).distinct().checkpoint()
+        if days.isEmpty():
             return
-        with_accounts = pl.with_accounts(pages, self.accounts)
-        sources = [r[0] for r in won.select("source").distinct().collect()]
-        new_rows = None
-        for source in sources:
-            loose = pl.loose_rows(with_accounts, source, self.registry)
-            facts = normalize(loose, keep=("extract_id",))
-            facts = facts.join(won.select(*DAY_KEY, "extract_id"), DAY_KEY + ["extract_id"],
-                               "left_semi").drop("extract_id")
-            new_rows = facts if new_rows is None else new_rows.unionByName(facts)
-        affected = won.select(*PARTITION_COLUMNS).distinct()
-        kept = (self.store.read().join(affected, list(PARTITION_COLUMNS), "left_semi")
-                .join(won.select(*DAY_KEY), DAY_KEY, "left_anti"))
-        content = kept.unionByName(new_rows).checkpoint()
-        self.store.replace_days(content, affected)
-        (won.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*WINNER_SCHEMA.names)
-         .write.mode("append").parquet(self.state_path))
+        self.keep_stored_rows(days)
+        landed = self._state("pages", TABLE_SCHEMAS["payloads"]).join(
+            days.select(*ACCOUNT_KEY).distinct(), ACCOUNT_KEY, "left_semi")
+        winners = latest_extracts(landed).join(days, DAY_KEY, "left_semi").checkpoint()
+        kept = self._state("kept", KEPT_SCHEMA).join(
+            self._state("days", DAY_SCHEMA), [*DAY_KEY, "attempt"], "left_semi").drop("attempt").join(
+            days, DAY_KEY, "left_semi").join(winners, DAY_KEY, "left_anti")
+        partitions = days.select(*PARTITION_COLUMNS).distinct()
+        others = self.store.read().join(partitions, list(PARTITION_COLUMNS), "left_semi").join(
+            days, DAY_KEY, "left_anti")
+        content = others.unionByName(kept).unionByName(self.winning_rows(landed, winners))
+        self.store.replace_days(content.checkpoint(), partitions)
         if self.on_sources is not None:
-            self.on_sources(sources)
+            self.on_sources([row[0] for row in days.select("source").distinct().collect()])
 
 
 def run_restatement_stream(spark: SparkSession, landing_path: str, checkpoint_path: str,

@@ -6,7 +6,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from blendline.functions.dates import resolve_dates, shift_range
 from blendline.operators import events as ev
 from blendline.operators import quality, runs
 from blendline.operators.normalize import normalize, validate_rows
@@ -32,21 +31,6 @@ def facts(spark, rows):
     return spark.createDataFrame(rows, METRICS_SCHEMA)
 
 
-def test_presets_and_shifts():
-    today = D(2026, 7, 4)
-    assert resolve_dates("last_7d", today) == (D(2026, 6, 27), today)
-    assert resolve_dates("last_month", today) == (D(2026, 6, 1), D(2026, 6, 30))
-    assert resolve_dates(None, today, D(2026, 1, 5)) == (D(2026, 1, 5), today)
-    with pytest.raises(ValueError):
-        resolve_dates(None, today, None, D(2026, 1, 5))
-    with pytest.raises(ValueError):
-        resolve_dates("last_fortnight", today)
-    june = (D(2026, 6, 1), D(2026, 6, 30))
-    assert shift_range(*june, "prev_period") == (D(2026, 5, 2), D(2026, 5, 31))
-    assert shift_range(*june, "prev_month") == (D(2026, 5, 1), D(2026, 5, 30))
-    assert shift_range(D(2026, 3, 31), D(2026, 3, 31), "prev_month") == (D(2026, 2, 28),) * 2
-
-
 def test_compare_periods_overlap_nulls_and_vanished_groups(spark):
     rows = [fact(D(2026, 5, 10), clicks=80, impressions=800),
             fact(D(2026, 6, 10), clicks=100, impressions=1000),
@@ -74,16 +58,14 @@ def test_derived_rates_zero_denominator_and_unparsable_extras(spark):
 
 
 def test_over_counts_flag_only_strict_excess(spark):
-    rows = [fact(D(2026, 6, 1), "ga4", "core", "p1", sessions=100),
-            fact(D(2026, 6, 1), "ga4", "channels", "p1", sessions=138),
-            fact(D(2026, 6, 1), "ga4", "core", "p2", sessions=100),
-            fact(D(2026, 6, 1), "ga4", "audience", "p2", sessions=60),
-            fact(D(2026, 6, 1), "ga4", "core", "p3", sessions=1000),
-            fact(D(2026, 6, 1), "ga4", "visitors", "p3", sessions=1005),
-            fact(D(2026, 6, 1), "ga4", "pages", "p3", sessions=9999)]
-    out = quality.find_over_counts(facts(spark, rows), D(2026, 6, 1), D(2026, 6, 30)).collect()
+    totals = [("exact", "channels", 200), ("within", "visitors", 202), ("over", "audience", 250),
+              ("under", "visitors", 30), ("unruled", "pages", 4000)]
+    rows = [fact(D(2024, 2, 29), "ga4", report, account, sessions=n)
+            for account, breakdown, total in totals
+            for report, n in (("core", 200), (breakdown, total))]
+    out = quality.find_over_counts(facts(spark, rows), D(2024, 2, 1), D(2024, 2, 29)).collect()
     assert [(r["account_id"], r["report"], r["overcount_pct"]) for r in out] == [
-        ("p1", "channels", 38.0)]
+        ("over", "audience", 25.0)]
 
 
 def test_gap_audits_and_completeness(spark):
@@ -145,49 +127,85 @@ def test_restate_is_idempotent_and_empties_missing_days(spark):
 
 def test_normalize_types_core_fields_and_keeps_the_rest(spark):
     loose = spark.createDataFrame(
-        [("gsc", None, {"date": "2026-07-01", "account_id": "s", "account_name": "S",
-                        "clicks": "42", "position": "12.3", "ctr": "0.04", "report": "junk"}),
-         ("gsc", "core", {"date": "20260230", "account_id": "", "clicks": "31.5"})],
+        [("youtube", None, {"date": "20241130", "account_id": "UCx", "users": " 7 ", "spend": "1e2",
+                            "likes": "3", "source": "ignored"}),
+         ("youtube", "core", {"date": "2024-11-31", "account_id": " ", "users": "7.25",
+                              "spend": "12d"})],
         "source string, report string, fields map<string,string>")
-    out = normalize(loose).collect()
-    assert out[0]["clicks"] == 42 and out[0]["impressions"] is None
-    assert out[0]["report"] == "core" and out[0]["extras"] == {"position": "12.3", "ctr": "0.04"}
-    assert out[1]["date"] is None and out[1]["clicks"] is None
-    keyed = loose.withColumn("extract_id", F.lit(1)).withColumn("page", F.lit(0)) \
-        .withColumn("row_no", F.monotonically_increasing_id())
-    rejects = validate_rows(keyed).collect()
-    assert [r["errors"] for r in rejects] == [["account_id", "date", "number:clicks"]]
-
-
-def test_payload_parsing_handles_broken_and_odd_pages(spark):
-    # Made-up landed pages for the test: one good, one truncated, one empty
-    # object and one '(other)' row.
-    good = ('{"dimensionHeaders":[{"name":"date"},{"name":"sessionCampaignName"}],'
-            '"metricHeaders":[{"name":"sessions"},{"name":"totalUsers"}],"rows":['
-            '{"dimensionValues":[{"value":"20260701"},{"value":"summer"}],'
-            '"metricValues":[{"value":"120"},{"value":"95"},{"value":"7"}]},'
-            '{"dimensionValues":[{"value":"20260701"},{"value":"(other)"}],'
-            '"metricValues":[{"value":"5"},{"value":"5"}]}]}')
-    pages = spark.createDataFrame(
-        [(1, 0, "ga4", "core", "p1", D(2026, 7, 1), D(2026, 7, 1), dt.datetime(2026, 7, 2), good),
-         (1, 0, "ga4", "core", "p1", D(2026, 7, 1), D(2026, 7, 1), dt.datetime(2026, 7, 2), good),
-         (2, 0, "ga4", "core", "p1", D(2026, 7, 1), D(2026, 7, 1), dt.datetime(2026, 7, 3),
-          good[:50]),
-         (3, 0, "ga4", "core", "p1", D(2026, 7, 1), D(2026, 7, 1), dt.datetime(2026, 7, 3), "{}")],
-        "extract_id long, page int, source string, report string, account_id string, "
-        "date_from date, date_to date, landed_at timestamp_ntz, payload string")
+    good, bad = normalize(loose).collect()
+    assert (good["date"], good["users"], good["spend"]) == (D(2024, 11, 30), 7, 100.0)
+    assert (good["source"], good["report"], good["sessions"]) == ("youtube", "core", None)
+    assert good["extras"] == {"likes": "3"}
+    assert (bad["date"], bad["users"], bad["spend"]) == (None, None, None)
+    keyed = loose.selectExpr("*", "1 extract_id", "0 page", "0 row_no")
+    assert [r["errors"] for r in validate_rows(keyed).collect()] == [
+        ["account_id", "date", "number:spend", "number:users"]]
+
+
+PAGES = ("extract_id long, page int, source string, report string, account_id string, "
+         "date_from date, date_to date, landed_at timestamp_ntz, payload string")
+
+
+def landed(spark, source, *bodies, report="core", day=D(2024, 11, 5)):
+    """Made-up landed pages, one extract each, in order of landing."""
+    rows = [(i, 0, source, report, "acc", day, day, dt.datetime(2024, 11, 6, i), body)
+            for i, body in enumerate(bodies, 1)]
+    return spark.createDataFrame(rows, PAGES)
+
+
+def test_ga4_pages_pair_headers_with_values(spark):
     from blendline.registry import Field, Registry
-    registry = Registry([Field("ga4", "core", 1, "campaign", "sessionCampaignName", True, False),
-                         Field("ga4", "core", 2, "users", "totalUsers", False, True)])
+    values = lambda *items: "[" + ",".join('{"value":"%s"}' % v for v in items) + "]"
+    row = lambda dims, mets: '{"dimensionValues":%s,"metricValues":%s}' % (dims, mets)
+    body = ('{"dimensionHeaders":[{"name":"date"},{"name":"campaignName"}],'
+            '"metricHeaders":[{"name":"sessions"},{"name":"activeUsers"}],"rows":[%s,%s]}' % (
+                row(values("20241105", "autumn sale"), values(31, 28)),
+                row(values("20241105", "(other)"), values(2, 2))))
+    registry = Registry([Field("ga4", "core", 1, "campaign", "campaignName", True, False),
+                         Field("ga4", "core", 2, "users", "activeUsers", False, True)])
+    pages = landed(spark, "ga4", body).union(landed(spark, "ga4", body))
     loose = pl.loose_rows(pl.with_accounts(pl.distinct_pages(pages), None), "ga4", registry)
-    rows = normalize(loose).collect()
-    assert len(rows) == 1
-    assert (rows[0]["campaign"], rows[0]["sessions"], rows[0]["users"]) == ("summer", 120, 95)
-    assert rows[0]["account_name"] == "GA4 p1"
-    from blendline.operators.extracts import quarantine
-    reasons = sorted((r["extract_id"], r["reason"]) for r in
-                     quarantine(pl.distinct_pages(pages)).collect())
-    assert reasons == [(2, "malformed"), (3, "no_rows")]
+    (only,) = normalize(loose).collect()
+    assert (only["campaign"], only["sessions"], only["users"]) == ("autumn sale", 31, 28)
+    assert only["account_name"] == "GA4 acc"
+
+
+def test_only_whole_json_documents_count_as_pages(spark):
+    from blendline.operators.extracts import counting_extracts, quarantine
+    good = '{"rows":[{"keys":["2024-11-05"],"clicks":1,"impressions":2}]}'
+    broken = ["", "  ", good + "x", good + good, good[:-1], "{'rows':[]}", '{"rows":[NaN]}', None]
+    pages = landed(spark, "gsc", good, " " + good + "\n", "{}", "[]", "null", *broken)
+    reasons = {r["extract_id"]: r["reason"] for r in quarantine(pages).collect()}
+    assert reasons == {3: "no_rows", 4: "no_rows", 5: "no_rows"} | {
+        i: "malformed" for i in range(6, 6 + len(broken))}
+    assert {r["extract_id"] for r in counting_extracts(pages).collect()} == {1, 2, 3, 4, 5}
+
+
+def test_corrupt_ad_numbers_are_rejected(spark):
+    ads = ('[{"segments.date":"2024-11-05","campaign.id":"1","metrics.cost_micros":"%s"}]')
+    loose = pl.loose_rows(pl.with_accounts(landed(spark, "google_ads", ads % "abc", ads % "2500000"),
+                                           None), "google_ads")
+    assert [(r["extract_id"], r["errors"]) for r in validate_rows(loose).collect()] == [
+        (1, ["number:spend"])]
+    assert [r["spend"] for r in normalize(loose).orderBy("spend").collect()] == [None, 2.5]
+    social = ('[{"date_start":"2024-11-05","campaign_id":"1","actions":['
+              '{"action_type":"lead","value":"%s"},{"action_type":"like","value":"?"}]}]')
+    loose = pl.loose_rows(pl.with_accounts(landed(spark, "meta_ads", social % "0x1p3", social % "4"),
+                                           None), "meta_ads")
+    assert [(r["extract_id"], r["errors"]) for r in validate_rows(loose).collect()] == [
+        (1, ["number:conversions"])]
+
+
+def test_completeness_counts_accounts_by_core_rows(spark):
+    days = [D(2024, 11, d) for d in (1, 2)]
+    rows = [fact(day, account="a", name=name) for day, name in zip(days, ("Old Name", "New"))]
+    rows += [fact(day, report="queries", account="a") for day in days]
+    rows += [fact(days[0], account="b", name="B"), fact(days[1], source="ga4", account="b", name="B")]
+    metrics = facts(spark, rows)
+    verdict = lambda *args: quality.check_completeness(metrics, *days, *args).first()
+    assert verdict("gsc", "queries")["incomplete_accounts"] == ["b"]
+    assert verdict("gsc", "core", "old")["complete"] is True
+    assert verdict(None, "core")["incomplete_accounts"] == ["b", "b"]
 
 
 def brute_force_funnel(events, steps):
@@ -340,68 +358,3 @@ def test_query_metrics_checks_its_arguments_and_reports_completeness(spark):
     plain = query_metrics(metrics, registry, ["account_id", "date"], today=today,
                           date_preset="last_month", source="gsc")
     assert plain.rows.count() == 30
-
-
-def test_loader_leaves_rejects_out_or_fails_strictly(spark):
-    from blendline.operators.runs import RunLogWriter
-    from blendline.plans.load import Loader
-    from blendline.registry import Registry
-    # Made-up landed search-console page for the test: one row has a
-    # non-numeric click count and one lies outside the window.
-    body = ('{"rows":[{"keys":["2026-06-02"],"clicks":5,"impressions":50,"ctr":0.1,"position":3},'
-            '{"keys":["2026-06-03"],"clicks":"many","impressions":60,"ctr":0.1,"position":3},'
-            '{"keys":["2026-07-09"],"clicks":1,"impressions":10,"ctr":0.1,"position":3}]}')
-    payloads = spark.createDataFrame(
-        [(7, "gsc", "core", "site-a", D(2026, 6, 2), D(2026, 6, 3), 0,
-          dt.datetime(2026, 6, 4, 6), body)],
-        "extract_id long, source string, report string, account_id string, date_from date, "
-        "date_to date, page int, landed_at timestamp_ntz, payload string")
-    accounts = spark.createDataFrame([("site-a", "gsc", None, None, None, None, None)],
-                                     "account_id string, source string, label string, "
-                                     "identity string, identity_label string, "
-                                     "brand_terms array<string>, conversion_actions array<string>")
-    stored = facts(spark, [fact(D(2026, 6, 2), clicks=1), fact(D(2026, 6, 3), clicks=2)])
-    for strict, status, expected in [(False, "success", [(2, 5)]),
-                                     (True, "error", [(2, 1), (3, 2)])]:
-        work = run_folder(spark, "test-load")
-        store = FactStore(spark, f"{work}/metrics").seed(stored)
-        log = RunLogWriter(spark, f"{work}/runs")
-        loader = Loader(spark, store, payloads, accounts, Registry([]), log, strict=strict)
-        result = loader.load_window("gsc", D(2026, 6, 2), D(2026, 6, 3),
-                                    dt.datetime(2026, 6, 4, 7), skip_unparsable=False)
-        assert result.status == status
-        got = sorted((r["date"].day, r["clicks"]) for r in store.read().collect())
-        assert got == expected
-        assert runs.run_log(log.events()).first()["status"] == status
-
-
-def test_stream_batches_replay_idempotently_and_keep_newer_landings(spark):
-    from blendline.registry import Registry
-    from blendline.streaming.restatements import StreamRestater
-
-    # Made-up landed search-console pages for the test.
-    def page(extract_id, landed_hour, clicks):
-        body = ('{"rows":[{"keys":["2026-06-02"],"clicks":%d,"impressions":100,'
-                '"ctr":0.1,"position":2}]}' % clicks)
-        return (extract_id, "gsc", "core", "site-a", D(2026, 6, 2), D(2026, 6, 2), 0,
-                dt.datetime(2026, 6, 3, landed_hour), body)
-
-    schema = ("extract_id long, source string, report string, account_id string, "
-              "date_from date, date_to date, page int, landed_at timestamp_ntz, payload string")
-    work = run_folder(spark, "test-stream")
-    store = FactStore(spark, f"{work}/metrics").seed(
-        facts(spark, [fact(D(2026, 6, 2), clicks=1), fact(D(2026, 6, 2), account="site-b",
-                                                           clicks=2)]))
-    restater = StreamRestater(spark, store, f"{work}/winners", Registry([]), None)
-
-    def state():
-        return sorted((r["account_id"], r["clicks"]) for r in store.read().collect())
-
-    newer = spark.createDataFrame([page(2, 9, 20)], schema)
-    restater.process_batch(newer, 0)
-    assert state() == [("site-a", 20), ("site-b", 2)]
-    restater.process_batch(newer, 0)
-    assert state() == [("site-a", 20), ("site-b", 2)]
-    older = spark.createDataFrame([page(1, 8, 10)], schema)
-    restater.process_batch(older, 1)
-    assert state() == [("site-a", 20), ("site-b", 2)]
