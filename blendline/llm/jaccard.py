@@ -15,8 +15,11 @@ How frequent a shingle is comes from counters over all documents, one per hash
 bucket. They only set the order: errors cost time, never links.
 
 Equal sets form one class before all this, and equal posting lists are joined
-once. Members of a list are compared in blocks, so no task or row holds a whole
-list; each block returns links that connect its similar members, not all pairs.
+once. Small parity bitmaps of the sets, which bound how much two sets can share,
+then leave only pairs that are similar or nearly so, and documents connected by such
+pairs form clusters. Inside each cluster the sets themselves are compared. Members
+of lists and clusters meet in blocks, so no task or row holds a whole list, and a
+block returns links that connect its members, not all pairs.
 
 Null and blank texts have no shingles and link with nothing. Rows without an id
 take the component of their text and give it none. Rows that repeat an id count
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from blendline.llm.components import connected_components
-from blendline.llm.tables import add_text_columns, read_table, saved
+from blendline.llm.tables import add_text_columns, possible_rows, read_table, saved
 from blendline.llm.words import mix, shingles, slices, word_hashes
 
 SHINGLE_WORDS = 4
@@ -44,7 +47,7 @@ PERCENT = 85
 SKETCH_BITS = 24
 SKETCH_BLOCK = 1 << 16
 #: Shingles counted more often are indexed in combinations of this length.
-FREQUENT = 32
+FREQUENT = 16
 COMBINED = 2
 BLOCK_MEMBERS = 256
 
@@ -112,9 +115,50 @@ def prefix_keys(tokens: np.ndarray, counters: np.ndarray, percent: int) -> np.nd
     return np.append(single, combined)
 
 
+def parity_bitmap(tokens: np.ndarray) -> bytes:
+    """Bits that tell whether an odd number of a set's shingles falls on each place.
+
+    There are at least two places per shingle. Where the bitmaps of two sets differ,
+    one of them has a shingle that the other lacks.
+    """
+    width = max(64, 1 << int(2 * len(tokens) - 1).bit_length())
+    places = (tokens & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=width) & 1, bitorder="little").tobytes()
+
+
+def near_by_bitmap(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may reach the similarity with which, as far as bitmaps tell."""
+    widths = np.array([len(b) for b in bitmaps])
+    near = np.zeros((len(sizes), len(sizes)), dtype=bool)
+    for width in np.unique(widths):
+        # Similar sets have equal widths or one twice the other; that one is folded.
+        here = np.flatnonzero((widths == width) | (widths == 2 * width))
+        bits = np.stack([np.bitwise_xor.reduce(
+            np.frombuffer(bitmaps[i], dtype=np.uint64).reshape(-1, width // 8)) for i in here])
+        for row, i in enumerate(here):
+            both = sizes[here] + sizes[i]
+            common = np.minimum(np.minimum(sizes[here], sizes[i]), (
+                both - np.bitwise_count(bits ^ bits[row]).sum(axis=1, dtype=np.int64)) // 2)
+            near[i, here] |= 100 * common >= percent * (both - common)
+    return near | near.T
+
+
+def connecting_links(ids: np.ndarray, near: np.ndarray) -> pa.Table:
+    """Links from each row to one row that it reaches through near ones."""
+    root = np.arange(len(ids))
+    while True:
+        lowest = np.minimum(np.where(near, root[None, :], len(ids)).min(axis=1), root)
+        if (lowest == root).all():
+            break
+        root = lowest
+    other = root != np.arange(len(ids))
+    return pa.table({"a": pa.array(ids[root][other], pa.int64()),
+                     "b": pa.array(ids[other], pa.int64())})
+
+
 def index_documents(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Add to each document its ``n_shingles``, a 128-bit ``digest`` of its set and
-    the ``keys`` it is indexed under."""
+    """Add to each document its ``n_shingles``, a 128-bit ``digest`` and a ``bitmap``
+    of its set, and the ``keys`` it is indexed under."""
     counters = documents.sparkSession.sparkContext.broadcast(shingle_counters(documents, size))
 
     def index(texts: pa.Array) -> list[pa.Array]:
@@ -123,27 +167,46 @@ def index_documents(documents: DataFrame, size: int, percent: int) -> DataFrame:
         digests = [np.array([s.sum(), mix(s).sum()], dtype=np.uint64).tobytes() for s in sets]
         keys = [prefix_keys(s, table, percent).view(np.int64) if len(s) else [] for s in sets]
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+                pa.array([parity_bitmap(s) if len(s) else b"" for s in sets], pa.binary()),
                 pa.array(keys, pa.list_(pa.int64()))]
 
     fields = [StructField("n_shingles", LongType()), StructField("digest", BinaryType()),
+              StructField("bitmap", BinaryType()),
               StructField("keys", ArrayType(LongType()))]
     return add_text_columns(documents, "text", fields, index, keep=["doc_id"])
 
 
-def posting_members(indexed: DataFrame) -> DataFrame:
-    """Per document, the posting lists (``key``, ``members``) it shares with others.
+def in_blocks(members: DataFrame, size: str) -> DataFrame:
+    """Pair up the member blocks of each group: rows repeat by ``first``, ``second``,
+    one of which is their ``own``.
 
-    Of lists with the same members only one is kept.
+    A group of up to ``BLOCK_MEMBERS`` is one block, paired with itself.
     """
+    parts = F.ceil(F.col(size) / BLOCK_MEMBERS)
+    paired = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), parts)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return paired.withColumn("first", F.least("own", "other")).withColumn(
+        "second", F.greatest("own", "other")).drop("other", size)
+
+
+def candidate_clusters(indexed: DataFrame, percent: int) -> DataFrame:
+    """Clusters (``root``) of the documents (``id``) that posting lists and bitmaps
+    connect. Similar documents are always in one cluster."""
     postings = saved(indexed.select("doc_id", F.explode("keys").alias("key")), "postings")
-    number = F.xxhash64("doc_id")
     lists = postings.groupBy("key").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-        F.bit_xor(number).alias("mark"), F.sum(F.shiftright(number, 24)).alias("mark2"))
-    distinct = saved(lists.where("low < high").groupBy("members", "low", "high", "mark", "mark2")
+        F.bit_xor(F.xxhash64("doc_id")).alias("mark"))
+    distinct = saved(lists.where("low < high").groupBy("members", "low", "high", "mark")
                      .agg(F.min("key").alias("key")).select("key", "members"), "posting-lists")
-    return saved(postings.join(distinct, "key").groupBy("doc_id").agg(
-        F.collect_set(F.struct("key", "members")).alias("lists")), "posting-members")
+    blocks = in_blocks(possible_rows(postings, distinct, "key").join(distinct, "key"), "members")
+
+    def compare(table: pa.Table) -> pa.Table:
+        near = near_by_bitmap(np.asarray(table["n_shingles"]), table["bitmap"].to_pylist(), percent)
+        return connecting_links(np.asarray(table["doc_id"]), near)
+
+    small = blocks.join(indexed.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+    return connected_components(small.groupBy("key", "first", "second").applyInArrow(
+        compare, "a long, b long"))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -168,38 +231,24 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def join_lists(documents: DataFrame, lists: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the similar members of each posting list."""
-    texts = documents.join(lists, "doc_id").select("doc_id", "text", "lists")
+def exact_links(documents: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the similar documents of each cluster."""
+    sizes = saved(clusters.groupBy("root").agg(F.count("*").alias("members")), "cluster-sizes")
+    members = saved(clusters.join(sizes, "root").withColumnRenamed("id", "doc_id"), "clusters")
+    texts = possible_rows(documents, members.select("doc_id"), "doc_id").join(
+        members, "doc_id").select("doc_id", "text", "root", "members")
 
     def pack(column: pa.Array) -> list[pa.Array]:
         return [pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary())]
 
-    packed = add_text_columns(texts, "text", [StructField("tokens", BinaryType())], pack,
-                              keep=["doc_id", "lists"])
-    parts = F.ceil(F.col("list.members") / BLOCK_MEMBERS)
-    own = F.pmod(F.xxhash64("doc_id"), parts)
-    blocks = packed.select("doc_id", "tokens", F.explode("lists").alias("list")).select(
-        "doc_id", "tokens", F.col("list.key").alias("key"), own.alias("own"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")).select(
-        "doc_id", "tokens", "key", F.least("own", "other").alias("first"),
-        F.greatest("own", "other").alias("second"))
-
     def compare(table: pa.Table) -> pa.Table:
-        ids = np.asarray(table["doc_id"])
         sets = [np.frombuffer(t.as_py(), dtype=np.uint64) for t in table["tokens"]]
-        near = linked(sets, percent)
-        root = np.arange(len(ids))
-        while True:
-            lowest = np.where(near, root[None, :], len(ids)).min(axis=1)
-            lowest = np.minimum(lowest, root)
-            if (lowest == root).all():
-                break
-            root = lowest
-        return pa.table({"a": pa.array(ids[root], pa.int64()), "b": pa.array(ids, pa.int64())})
+        return connecting_links(np.asarray(table["doc_id"]), linked(sets, percent))
 
-    return blocks.groupBy("key", "first", "second").applyInArrow(
-        compare, "a long, b long").where("a <> b")
+    packed = add_text_columns(texts, "text", [StructField("tokens", BinaryType())], pack,
+                              keep=["doc_id", "root", "members"])
+    return in_blocks(packed, "members").groupBy("root", "first", "second").applyInArrow(
+        compare, "a long, b long")
 
 
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS,
@@ -213,8 +262,10 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS,
     classes = saved(indexed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("class_id")), "shingle-classes")
     members = indexed.join(classes, ["digest", "n_shingles"], "left")
-    lists = posting_members(members.where("doc_id = class_id"))
-    roots = connected_components(join_lists(documents, lists, size, percent))
+    one_each = saved(members.where("doc_id = class_id").select(
+        "doc_id", "n_shingles", "bitmap", "keys"), "shingle-sets")
+    clusters = candidate_clusters(one_each, percent)
+    roots = connected_components(exact_links(documents, clusters, size, percent))
     return members.join(roots, members.class_id == roots.id, "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "class_id", "doc_id").alias("component_id"))
 

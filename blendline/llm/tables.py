@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from blendline.llm.words import slices
@@ -27,6 +28,23 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def possible_rows(df: DataFrame, wanted: DataFrame, column: str, bits: int = 24) -> DataFrame:
+    """Rows whose column may be among the wanted values, found without a shuffle.
+
+    The values' hashes set bits in a bitmap of fixed size (2 MB), which every task gets.
+    No wanted row is lost; a join afterwards removes the others that share a bit.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(1 << bits))
+    position = F.bitmap_bit_position(place)
+    bitmap = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(position).alias("bitmap"))
+    byte = F.substring("bitmap", F.shiftright(position, 3).cast("int") + 1, F.lit(1))
+    bit = F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(
+        F.pow(F.lit(2), position % 8).cast("int"))
+    return df.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("bucket")).where(
+        bit > 0).select(*(f"`{c}`" for c in df.columns))
+
+
 def add_text_columns(df: DataFrame, text: str, fields: list[StructField],
                      compute: Callable[[pa.Array], list[pa.Array]],
                      keep: list[str] | None = None) -> DataFrame:
