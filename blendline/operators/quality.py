@@ -48,14 +48,17 @@ def _days_between(lo: date, hi: date) -> Column:
 
 
 def date_gaps(metrics: DataFrame, date_from: date, date_to: date, report: str = "core",
-              sources=None) -> DataFrame:
+              sources=None, account_id: str | None = None) -> DataFrame:
     """For each account with any row of ``report`` (at any time) and for each
-    whole source: days of the range with data and the sorted missing days."""
+    whole source: days of the range with data and the sorted missing days.
+    ``account_id`` narrows both to one account."""
     if date_from > date_to:
         raise ValueError(f"date_from {date_from} is after date_to {date_to}")
     rows = metrics.where(report_is(report))
     if sources:
         rows = rows.where(F.col("source").isin(list(sources)))
+    if account_id is not None:
+        rows = rows.where(F.col("account_id") == account_id)
     in_range = F.col("date").between(F.lit(date_from), F.lit(date_to))
     keyed = rows.select("source", "account_id", F.when(in_range, F.col("date")).alias("day"))
     # One grouped scan gives both levels: (source, account_id) and (source).

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendline.functions.numbers import change_pct, lenient_double, ratio
@@ -197,15 +197,20 @@ def order_by_dimensions(df: DataFrame, dimensions: list[str]) -> DataFrame:
 def number_rows(df: DataFrame, dimensions: list[str], name: str = "row_no") -> DataFrame:
     """Number rows in dimension order (core first, NULLs last) from 1.
 
-    A global numbering runs in one task, so apply it only to an aggregated
-    result whose size is set by the dimensions, never to fact rows.
+    Rows are dealt to ranges of that order and numbered within their range, from
+    the number of rows in the ranges before. The dealt rows are checkpointed, as
+    computing them again could cut the ranges elsewhere.
     """
-    from pyspark.sql import Window
     core = [d for d in dimensions if d in CORE_FIELDS]
     extra = [d for d in dimensions if d not in CORE_FIELDS]
     order = [F.col(d).asc_nulls_last() for d in core + extra]
-    w = Window.orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count("*").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(offsets, "_range").withColumn(
+        name, (inside + F.col("_before")).cast("int")).drop("_range", "_before")
 
 
 def brand_names(core_rows: DataFrame, brand: str) -> DataFrame:
@@ -226,3 +231,16 @@ def filter_brand(rows: DataFrame, brand: str) -> DataFrame:
     """Rows whose account name contains ``brand``, case ignored; applied
     before aggregation so it prunes the scan rather than the result."""
     return rows.where(F.lower(F.col("account_name")).contains(brand.lower()))
+
+
+def brand_account(core_rows: DataFrame, brand: str) -> str:
+    """The one account whose name contains ``brand``; an error if none or several do."""
+    found = {row["account_id"]: row["account_name"] for row in core_rows.where(
+        F.lower("account_name").contains(brand.lower())).select(
+        "account_id", "account_name").distinct().collect()}
+    if not found:
+        require_brand(core_rows, brand)
+    if len(found) > 1:
+        raise ValueError(f"brand {brand!r} matches several accounts: "
+                         f"{', '.join(sorted(found.values()))}")
+    return next(iter(found))

@@ -22,16 +22,9 @@ from blendline.registry import Registry
 from blendline.sources.tables import read_metrics, read_table, report_is, scan_metrics
 
 
-_REGISTRIES: dict[tuple[str, str], Registry] = {}
-
-
 def load_registry(spark: SparkSession, folder: str) -> Registry:
-    """The folder's field registry, read once per session: it is fixed
-    configuration, so later jobs reuse the parsed copy."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _REGISTRIES:
-        _REGISTRIES[key] = Registry.from_frame(read_table(spark, folder, "field_registry"))
-    return _REGISTRIES[key]
+    """The folder's field registry as it is now."""
+    return Registry.from_frame(read_table(spark, folder, "field_registry"))
 
 
 def scan_metrics_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 from blendline.operators import events as ev
 from blendline.operators import search
 from blendline.operators.quality import reconcile_daily
+from blendline.operators.query import brand_account
 from blendline.plans.defaults import LAST_MONTH
 from blendline.sources.tables import read_metrics, read_table, report_is
 
 
+def named_account(spark: SparkSession, folder: str, source: str, account_id: str,
+                  brand: str | None) -> str:
+    """The given account, or the only one of the source whose name contains ``brand``."""
+    if brand is None:
+        return account_id
+    core = read_metrics(spark, folder).where((F.col("source") == source) & report_is("core"))
+    return brand_account(core, brand)
+
+
 def funnel_job(spark: SparkSession, folder: str, funnel_id: int = 1,
                account_id: str = "309999999", date_from: date = LAST_MONTH[0],
-               date_to: date = LAST_MONTH[1]) -> DataFrame:
-    """A saved funnel for one property over a date range."""
+               date_to: date = LAST_MONTH[1], brand: str | None = None) -> DataFrame:
+    """A saved funnel for one property, by id or brand, over a date range."""
+    account_id = named_account(spark, folder, "ga4", account_id, brand)
     steps = ev.funnel_steps(read_table(spark, folder, "funnel_steps"), funnel_id)
     events = read_table(spark, folder, "web_events").where(
         (F.col("account_id") == account_id)
@@ -34,8 +45,10 @@ def funnel_by_account_job(spark: SparkSession, folder: str, funnel_id: int = 3)
 
 def adhoc_web_report_job(spark: SparkSession, folder: str, account_id: str = "309999999",
                          date_from: date = LAST_MONTH[0], date_to: date = LAST_MONTH[1],
-                         dimensions=("channel", "device"), limit: int = 1000) -> DataFrame:
-    """Web metrics from raw events by channel and device for one property."""
+                         dimensions=("channel", "device"), limit: int = 1000,
+                         brand: str | None = None) -> DataFrame:
+    """Web metrics from raw events by channel and device for one property, by id or brand."""
+    account_id = named_account(spark, folder, "ga4", account_id, brand)
     return ev.adhoc_web_report(read_table(spark, folder, "web_events"), account_id, date_from,
                                date_to, list(dimensions), limit=limit)
 
@@ -53,8 +66,11 @@ def approx_unique_users_job(spark: SparkSession, folder: str) -> DataFrame:
 def adhoc_search_report_job(spark: SparkSession, folder: str,
                             site: str = "sc-domain:hollinmart.example",
                             date_from: date = LAST_MONTH[0], date_to: date = LAST_MONTH[1],
-                            dimensions=("query", "device"), limit: int = 1000) -> DataFrame:
-    """Search metrics by query and device for one site, top groups by clicks."""
+                            dimensions=("query", "device"), limit: int = 1000,
+                            brand: str | None = None) -> DataFrame:
+    """Search metrics by query and device for one site, by address or brand, top groups
+    by clicks."""
+    site = named_account(spark, folder, "gsc", site, brand)
     return search.adhoc_search_report(read_table(spark, folder, "search_log"), site, date_from,
                                       date_to, list(dimensions), limit)
 
@@ -184,8 +200,6 @@ def events_vs_stored_sessions_job(spark: SparkSession, folder: str) -> DataFrame
     """Sessions counted from raw collected events against the ga4 core
     sessions stored for the same property and day, to spot collection gaps
     or reporting drift."""
-    from blendline.operators.quality import reconcile_daily
-    from blendline.sources.tables import read_metrics, report_is
     measured = ev.web_daily(read_table(spark, folder, "web_events"))
     stored = (read_metrics(spark, folder).where((F.col("source") == "ga4") & report_is("core"))
               .groupBy("account_id", "date").agg(F.sum("sessions").alias("sessions")))

@@ -55,9 +55,20 @@ def _close(a, b, slack):
     return a == b
 
 
-def assert_same_rows(spark_df, folder, sql, slack=0.0):
+def slack_of(column: str) -> float:
+    """What rounding may differ by at a near-tie: the last place a column keeps."""
+    name = column.removesuffix("_prev")
+    if name.endswith("_pct"):
+        return 0.1001
+    if name == "ctr" or name.endswith(("_rate", "_share")) or name.startswith("avg_"):
+        return 1.01e-4
+    return 1e-6
+
+
+def assert_same_rows(spark_df, folder, sql):
     cols, expected = duck_rows(folder, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    slack = [slack_of(c) for c in cols]
     got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
     want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(got) == len(want), (len(got), len(want))
@@ -66,7 +77,7 @@ def assert_same_rows(spark_df, folder, sql, slack=0.0):
     unmatched = list(want)
     for row in got:
         for i, cand in enumerate(unmatched):
-            if all(_close(a, b, slack) for a, b in zip(row, cand)):
+            if all(map(_close, row, cand, slack)):
                 del unmatched[i]
                 break
         else:

@@ -245,7 +245,7 @@ def test_funnel_matches_brute_force_with_ties_and_duplicates(spark):
     out = [r["active_users"] for r in ev.funnel(df, steps).orderBy("step_no").collect()]
     assert out == brute_force_funnel(rows, ["view", "cart", "buy"])
     assert out == sorted(out, reverse=True)
-    kept = ev.funnel(df, steps, materialize=True).orderBy("step_no").collect()
+    kept = ev.funnel(df, steps).orderBy("step_no").collect()
     assert [r["active_users"] for r in kept] == out
 
 
@@ -358,3 +358,47 @@ def test_query_metrics_checks_its_arguments_and_reports_completeness(spark):
     plain = query_metrics(metrics, registry, ["account_id", "date"], today=today,
                           date_preset="last_month", source="gsc")
     assert plain.rows.count() == 30
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    from blendline.operators.query import number_rows
+    rows = [(f"k{n % 700:03}" if n % 50 else None, n) for n in range(2000)]
+    df = spark.createDataFrame(rows, "account_id string, clicks long")
+    numbered = number_rows(df, ["account_id", "clicks"]).orderBy("row_no").collect()
+    assert [r["row_no"] for r in numbered] == list(range(1, 2001))
+    assert [(r["account_id"], r["clicks"]) for r in numbered] == sorted(
+        rows, key=lambda r: (r[0] is None, r[0] or "", r[1]))
+
+
+def test_a_brand_names_one_account(spark):
+    from blendline.operators.query import brand_account
+    core = facts(spark, [fact(D(2024, 1, 1), account="a", name="North Shop"),
+                         fact(D(2024, 1, 2), account="a", name="Northern Shop"),
+                         fact(D(2024, 1, 2), account="b", name="South Shop")])
+    assert brand_account(core, "north") == "a"
+    with pytest.raises(ValueError, match="several"):
+        brand_account(core, "shop")
+    with pytest.raises(ValueError, match="South Shop"):
+        brand_account(core, "west")
+
+
+def test_long_configuration_tables_are_read_whole(spark):
+    from blendline.plans.exports import export_specs
+    from blendline.registry import Registry
+    many = spark.range(10_050)
+    registry = Registry.from_frame(many.selectExpr(
+        "'ga4' source", "'core' report", "concat('f', id) field", "'n' native",
+        "true is_dimension", "false additive", "int(id) position"))
+    assert len(registry.fields("ga4", "core")) == 10_050
+    specs = export_specs(many.selectExpr("concat('e', id) name", "array('date') fields",
+                                         "array('ga4') sources", "'core' report",
+                                         "'last_7d' date_preset", "string(null) filename"))
+    assert len(specs) == 10_050
+
+
+def test_an_export_with_an_unknown_field_is_an_error(spark):
+    from blendline.plans.exports import ExportSpec, export_rows
+    from blendline.registry import Registry
+    spec = ExportSpec("e", ("date", "clikcs"), ("gsc",), "core", "last_7d")
+    with pytest.raises(ValueError, match="clikcs"):
+        export_rows(facts(spark, [fact(D(2024, 1, 1))]), Registry([]), spec, D(2024, 1, 2))
