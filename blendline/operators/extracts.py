@@ -8,41 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendline.functions.numbers import whole_number
-from blendline.registry import Registry
 from blendline.sources import payloads as pl
 
 EXTRACT_KEY = ["source", "report", "account_id", "extract_id"]
 
 
-def page_checks(pages: DataFrame) -> DataFrame:
-    """Per distinct page: ``valid`` JSON, ``data_rows`` (NULL when there are
-    none) and ``bad_rows`` dated outside the page's window, all sources."""
-    out = None
-    for source in ("ga4", "gsc", "youtube", "google_ads", "meta_ads"):
-        parsed = pl.parse_pages(pages.where(F.col("source") == source), source)
-        rows = F.col("doc.rows") if source in pl.OBJECT_SCHEMAS else F.col("doc")
-        dates = F.transform(pl.row_date_text(source, F.col("doc")), pl.parse_any_date)
-        outside = F.size(F.filter(dates, lambda d: (d < F.col("date_from"))
-                                  | (d > F.col("date_to"))))
-        checked = parsed.select(
-            *pl.PAGE_COLUMNS, "valid",
-            F.when(F.size(rows) > 0, F.size(rows)).alias("data_rows"),
-            F.when(F.size(rows) > 0, outside).cast("long").alias("bad_rows"))
-        out = checked if out is None else out.unionByName(checked)
-    return out
+def checked_pages(pages: DataFrame, drop_other: bool = False) -> DataFrame:
+    """Per distinct page: whether it is ``valid`` JSON and the ``dates`` of its data rows
+    (NULL without any), of all sources in one pass.
+
+    A page may be landed twice: each copy is parsed where it lies, and only these small
+    results are deduplicated, so payload text never crosses the network.
+    """
+    text, is_array = F.col("payload"), F.ltrim("payload").startswith("[")
+    dates = F.lit(None).cast("array<date>")
+    for source, schema in (pl.OBJECT_SCHEMAS | pl.ARRAY_SCHEMAS).items():
+        fits = (F.col("source") == source) & (is_array == F.lit(source in pl.ARRAY_SCHEMAS))
+        found = F.transform(pl.row_date_text(source, F.from_json(text, schema), drop_other),
+                            pl.parse_any_date)
+        dates = F.when(fits, found).otherwise(dates)
+    checked = pages.withColumn("valid", pl.json_is_valid(text)).select(
+        *pl.PAGE_COLUMNS, "valid", F.when(F.col("valid"), dates).alias("dates"))
+    return checked.dropDuplicates(pl.PAGE_KEY)
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Pages that cannot load as they are, with the first matching reason:
     ``malformed`` (not JSON), ``no_rows`` (no data rows) or
     ``outside_window`` (rows dated outside the requested window).
-
-    ``pages`` may hold a page landed twice: each copy is checked where it
-    lies and only the small per-page results are deduplicated, so payload
-    text never crosses the network."""
-    checked = page_checks(pages).dropDuplicates(pl.PAGE_KEY)
+    """
+    outside = F.size(F.filter("dates", lambda d: (d < F.col("date_from")) | (d > F.col("date_to"))))
+    checked = checked_pages(pages).withColumn("bad_rows", outside)
     reason = (F.when(~F.col("valid"), F.lit("malformed"))
-              .when(F.col("data_rows").isNull(), F.lit("no_rows"))
+              .when(F.coalesce(F.size("dates"), F.lit(0)) <= 0, F.lit("no_rows"))
               .when(F.col("bad_rows") > 0, F.lit("outside_window")))
     return (checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("extract_id", "page", "source", "report", "account_id", "reason",
@@ -111,20 +109,14 @@ def other_bucket_counts(ga4_pages: DataFrame) -> DataFrame:
         .cast("long").alias("dropped_sessions"))
 
 
-def union_sources(pages: DataFrame, accounts: DataFrame, registry: Registry) -> DataFrame:
-    """One row per data row of every valid page of a configured account,
-    across all sources and reports, without deduplicating; ga4 '(other)'
-    rows dropped. ``date`` is the row's own date. ``pages`` carry the
-    account columns of :func:`blendline.sources.payloads.with_accounts`."""
+def union_sources(pages: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per data row of every valid page of a configured account, across all
+    sources and reports, without deduplicating rows; ga4 '(other)' rows dropped.
+    ``date`` is the row's own date."""
     configured = accounts.select("source", "account_id").distinct()
-    pages = pages.join(configured, ["source", "account_id"], "left_semi")
-    out = None
-    for source in ("ga4", "gsc", "youtube", "google_ads", "meta_ads"):
-        loose = pl.loose_rows(pages, source, registry)
-        rows = loose.select("extract_id", "page", "source", "report", "account_id",
-                            pl.parse_any_date(F.col("fields")["date"]).alias("date"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    return checked_pages(pages, drop_other=True).join(
+        configured, ["source", "account_id"], "left_semi").select(
+        "extract_id", "page", "source", "report", "account_id", F.explode("dates").alias("date"))
 
 
 def newest_extract_pages(pages: DataFrame, source: str, reports, date_from, date_to,

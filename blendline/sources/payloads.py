@@ -342,10 +342,12 @@ def loose_rows(pages: DataFrame, source: str, registry: Registry | None = None,
     raise ValueError(f"unknown source {source!r}")
 
 
-def row_date_text(source: str, doc: Column) -> Column:
-    """The array of each data row's own date text in a parsed page."""
+def row_date_text(source: str, doc: Column, drop_other: bool = False) -> Column:
+    """The array of each data row's own date text in a parsed page; with ``drop_other``
+    without ga4's '(other)' rows."""
     if source == "ga4":
-        return F.transform(doc["rows"], lambda r: F.get(r["dimensionValues"], 0)["value"])
+        rows = F.filter(doc["rows"], lambda r: ~is_other_row(r)) if drop_other else doc["rows"]
+        return F.transform(rows, lambda r: F.get(r["dimensionValues"], 0)["value"])
     if source == "gsc":
         return F.transform(doc["rows"], lambda r: F.get(r["keys"], 0))
     if source == "youtube":
