@@ -12,6 +12,9 @@ built-in expressions, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,8 +95,21 @@ def distinct_pages(payloads: DataFrame) -> DataFrame:
 
     A page is identified by its extract and page number within its source,
     report and account, so extracts of different slices never merge.
+
+    In tables read from files, the repeated pages are found from these columns and the
+    rows' places in the files alone, so the payload text of all others stays where it is.
     """
-    return payloads.dropDuplicates(PAGE_KEY)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        placed = payloads.withColumn("_place", place)
+    except AnalysisException:  # not straight from files: the text itself is dealt by page
+        return payloads.dropDuplicates(PAGE_KEY)
+    repeated = placed.groupBy(*PAGE_KEY).agg(
+        F.count("*").alias("_copies"), F.min("_place").alias("_kept")).where("_copies > 1").select(
+        *(F.col(c).alias(f"_{c}") for c in PAGE_KEY), "_kept")
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAGE_KEY))
+    return placed.join(repeated, same, "left").where(
+        F.col("_kept").isNull() | (F.col("_kept") == F.col("_place"))).select(*payloads.columns)
 
 
 def with_accounts(pages: DataFrame, accounts: DataFrame | None) -> DataFrame:
