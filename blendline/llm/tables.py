@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from blendline.llm.words import slices
-from blendline.session import run_folder
+from blendline.session import run_folder, temporary_settings
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,10 +24,12 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 
     Later steps then read files instead of computing the plan again, also
-    after an executor is lost.
+    after an executor is lost. Rows may hold whole texts, so Python workers get
+    fewer at a time than usual.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with temporary_settings(df.sparkSession, {BATCH_SETTING: str(BATCH_ROWS)}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
