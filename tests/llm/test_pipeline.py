@@ -1,8 +1,5 @@
 """Every stage's decisions take effect. Secrets and insults are made up."""
 
-import numpy as np
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from blendline.llm.bpe import BytePairCodec, read_vocabulary
 from test_toxicity import made_up_texts
