@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,16 +93,20 @@ def distinct_pages(payloads: DataFrame) -> DataFrame:
     """One row per landed page; a page landed twice counts once.
 
     A page is identified by its extract and page number within its source,
-    report and account, so extracts of different slices never merge.
+    report and account, so extracts of different slices never merge. The pages
+    themselves are dealt by that key, which suits a load window or a batch; see
+    :func:`distinct_pages_of_files` for whole tables.
+    """
+    return payloads.dropDuplicates(PAGE_KEY)
+
+
+def distinct_pages_of_files(payloads: DataFrame) -> DataFrame:
+    """The same for a table just read from files.
 
-    In tables read from files, the repeated pages are found from these columns and the
-    rows' places in the files alone, so the payload text of all others stays where it is.
+    Repeated pages are found from the key columns and the rows' places in the files
+    alone, so the payload text of all others stays where it is.
     """
-    place = F.struct("_metadata.file_path", "_metadata.row_index")
-    try:
-        placed = payloads.withColumn("_place", place)
-    except AnalysisException:  # not straight from files: the text itself is dealt by page
-        return payloads.dropDuplicates(PAGE_KEY)
+    placed = payloads.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
     repeated = placed.groupBy(*PAGE_KEY).agg(
         F.count("*").alias("_copies"), F.min("_place").alias("_kept")).where("_copies > 1").select(
         *(F.col(c).alias(f"_{c}") for c in PAGE_KEY), "_kept")
