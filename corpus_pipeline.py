@@ -19,6 +19,10 @@ from blendline.llm.secrets import redact_secrets
 from blendline.llm.tables import read_table, saved
 from blendline.llm.toxicity import reject_toxic
 
+#: Documents are near-equal if so many percent of their runs of so many words are shared.
+NEAR_WORDS = 5
+NEAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels, does not reject."""
@@ -27,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group; rows without an id stay."""
-    others = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    others = similar_documents(docs, NEAR_WORDS, NEAR_PERCENT).where(
+        "doc_id <> component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -33,3 +33,12 @@ def test_stages_run_in_order_and_keep_clean_documents(spark, tmp_path):
     codec = BytePairCodec(read_vocabulary())
     assert {(r.doc_id, codec.decode(r.token_ids)) for r in tokens.collect()} == \
         {(i, t or "") for i, t in kept["source mix"].items()}
+
+
+def test_a_copy_with_a_long_footer_is_a_near_duplicate(spark, documents):
+    words = [f"w{i}" for i in range(104)]
+    footer = [f"footer{i}" for i in range(22)]
+    docs = documents([(1, " ".join(words)), (2, " ".join(words + footer)),
+                      (3, " ".join(words[:60] + footer))])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
