@@ -25,12 +25,16 @@ from blendline.llm.trigrams import trigram_query
 
 
 class Rule(NamedTuple):
-    """A kind of secret: matches count if ``group`` has ``least`` characters."""
+    """A kind of secret: matches count if ``group`` has ``least`` characters.
+
+    Rules with ``whole`` match blocks in which other rules may match parts.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
+    whole: bool = False
 
 
 #: Key assignments, cloud access keys and hexadecimal digests.
@@ -40,9 +44,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: What may stand between the lines of a key, also where it is quoted in code or mail.
+BETWEEN = r"""(?:[\x20\t\r\n>#*"',+]|\\[nr])"""
+#: From the BEGIN line to the END line. If that is missing, the key ends with its base64
+#: lines, of which the last may be short; header fields may precede them.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----|"
+    rf"(?:{BETWEEN}*+(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash):[^\r\n]*+)*+"
+    rf"(?:(?:{BETWEEN}*+[A-Za-z0-9+/=]{{24,}}+)++"
+    rf"(?:{BETWEEN}++(?:[A-Za-z0-9+/]+={{1,2}}|[A-Za-z0-9+/]+(?=[\x20\t]*(?:[\r\n]|$))))?+"
+    rf"(?:{BETWEEN}++=[A-Za-z0-9+/]{{4}})?+)?+)")
 #: Publicly documented formats of service tokens and private keys.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, whole=True),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36}"),
     Rule("chat_token", r"xox[baprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_api_key", r"AIza[0-9A-Za-z_-]{35}"),
@@ -153,7 +168,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
 
 
 def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Replace every secret in ``text`` by a marker, rule after rule."""
+    """Replace every secret in ``text`` by a marker, rule after rule, whole blocks first."""
     def cleaner(rule: Rule) -> Callable[[Column], Column]:
         def clean(text: Column) -> Column:
             def join(found: Column) -> Column:
@@ -167,7 +182,7 @@ def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Dat
         return clean
 
     text = F.col("document.text")
-    for rule in rules:
+    for rule in sorted(rules, key=lambda rule: not rule.whole):
         text = bind(text, cleaner(rule))
     kept = [text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in documents.columns]
     return with_kinds(documents, rules).select(*kept)
