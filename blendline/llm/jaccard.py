@@ -193,9 +193,12 @@ def candidate_clusters(indexed: DataFrame, percent: int) -> DataFrame:
     """Clusters (``root``) of the documents (``id``) that posting lists and bitmaps
     connect. Similar documents are always in one cluster."""
     postings = saved(indexed.select("doc_id", F.explode("keys").alias("key")), "postings")
+    # Sums of half hashes: repeated ids cannot cancel each other, and no sum overflows.
+    hashed = F.xxhash64("doc_id")
+    mark = F.struct(F.sum(hashed.bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftright(hashed, 32)))
     lists = postings.groupBy("key").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("mark"))
+        mark.alias("mark"))
     distinct = saved(lists.where("low < high").groupBy("members", "low", "high", "mark")
                      .agg(F.min("key").alias("key")).select("key", "members"), "posting-lists")
     blocks = in_blocks(possible_rows(postings, distinct, "key").join(distinct, "key"), "members")

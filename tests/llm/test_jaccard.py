@@ -81,6 +81,15 @@ def test_rows_without_or_with_repeated_ids(spark, documents):
     assert similar_documents(documents([(1, text)]).limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_all_links(spark, documents):
+    words = [f"w{i}" for i in range(16)]
+    rows = [(1, words), (2, ["other", *words[1:]]), (3, [*words[:-1], "other"]), (9, [*words, "more"])]
+    rows = [(i, " ".join(text)) for i, text in rows]
+    found = similar_documents(documents(rows + rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [
+        (i, 1) for i in (1, 1, 2, 2, 3, 3, 9, 9)]
+
+
 def test_components_of_paths_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + \
         [(200, 205), (205, 203), (203, 200), (300, 300), (None, 5)]
