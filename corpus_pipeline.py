@@ -22,6 +22,7 @@ from blendline.llm.toxicity import reject_toxic
 #: Documents are near-equal if so many percent of their runs of so many words are shared.
 NEAR_WORDS = 5
 NEAR_PERCENT = 80
+ROW = "row_number_in_corpus"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +31,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows without an id stay."""
-    others = similar_documents(docs, NEAR_WORDS, NEAR_PERCENT).where(
-        "doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group, that with the smallest id; rows without a text stay.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated.
+    """
+    rows = saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(rows.select(F.col(ROW).alias("doc_id"), "text"),
+                               NEAR_WORDS, NEAR_PERCENT).select(
+        F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    members = saved(groups.join(rows.select(ROW, "doc_id"), ROW), "near-duplicate-groups")
+    first = members.groupBy("group").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")).select(
+        f"first.{ROW}")
+    others = members.join(first, ROW, "left_anti").select(ROW)
+    return rows.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,3 +42,12 @@ def test_a_copy_with_a_long_footer_is_a_near_duplicate(spark, documents):
                       (3, " ".join(words[:60] + footer))])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
+def test_one_row_stays_of_copies_with_equal_missing_or_reused_ids(spark, documents):
+    old, new, lone = ("a b c d e f g h", "p q r s t u v w", "k l m n o p q r")
+    docs = documents([(7, old), (7, old), (None, old), (3, old), (None, lone), (None, lone),
+                      (9, old), (9, new), (None, None), (None, None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(3, old), (None, lone), (9, new), (None, None), (None, None)], key=str)
