@@ -2,12 +2,14 @@
 
 Each vector keeps a short list of its nearest known neighbours. A round proposes new
 ones in two ways: vectors that fall into the same cell of random hyperplanes are
-compared, and so are the neighbours of each vector with one another (NN-descent). A
-sample of vectors is then compared with all others; rounds go on until the lists know
-nearly all links of the sample.
+compared, and so are the neighbours of each vector with one another (NN-descent). Short
+lists can be full of links, so all vectors that links connect where they meet are also
+noted as joined, whatever their lists hold.
 
-Short lists can be full of links. Wherever links connect vectors, the lists are therefore
-enlarged to the whole connected component, whose members are compared exactly, in blocks.
+There are at least so many rounds that two linked vectors share a cell with a probability
+of ``RECALL``. Rounds then go on until one joins nothing new and, by comparison of a sample
+with all vectors, nearly all links lie within components. The members of each component
+are compared exactly, in blocks.
 
 Equal vectors form one class before all this. Vectors that are null, zero or hold null or
 non-finite components link with nothing, nor do vectors without a label or of different
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendline.llm.components import connected_components
-from blendline.llm.jaccard import in_blocks
+from blendline.llm.jaccard import connecting_links, in_blocks
 from blendline.llm.tables import read_table, saved
 
 THRESHOLD = 0.98
@@ -33,6 +35,8 @@ NEIGHBOURS = 6
 GROUP_MEMBERS = 128
 CELL_MEMBERS = 48
 TABLES = 3
+#: Cells with too many vectors are split by up to so many more hyperplanes.
+FINER_BITS = 16
 AUDITED = 256
 RECALL = 0.99
 
@@ -61,35 +65,51 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(len(column), -1)
 
 
+def tables_needed(bits: int, threshold: float) -> int:
+    """How many hyperplane tables let linked vectors share a cell nearly always."""
+    together = (1 - math.acos(threshold) / math.pi) ** bits
+    return math.ceil(math.log(1 - RECALL) / math.log1p(-together)) if together < 1 else 1
+
+
 def cells(classes: DataFrame, bits: int, seed: int) -> DataFrame:
     """The cell of every vector in each of several random hyperplane tables."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, kinds, found = [], [], []
+            ids, kinds, found, finer = [], [], [], []
             units = batch.column(2).to_pylist()
             sizes = np.array([len(u) for u in units])
             for size in np.unique(sizes):
                 here = np.flatnonzero(sizes == size)
                 rows = np.frombuffer(b"".join(units[i] for i in here)).reshape(len(here), -1)
                 planes = np.random.default_rng([seed, size]).normal(
-                    size=(rows.shape[1], TABLES * bits))
-                sides = (rows @ planes > 0).reshape(len(here), TABLES, bits)
-                codes = sides @ (1 << np.arange(bits)) * TABLES + np.arange(TABLES)
+                    size=(rows.shape[1], TABLES * (bits + FINER_BITS)))
+                sides = (rows @ planes > 0).reshape(len(here), TABLES, -1)
+                codes = sides[:, :, :bits] @ (1 << np.arange(bits)) * TABLES + np.arange(TABLES)
                 found.append(codes.ravel())
+                finer.append((sides[:, :, bits:] @ (1 << np.arange(FINER_BITS))).ravel())
                 ids.append(np.repeat(np.asarray(batch.column(0))[here], TABLES))
                 kinds.append(np.repeat(np.array(batch.column(1).to_pylist())[here], TABLES))
             if ids:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(ids)), pa.array(np.concatenate(kinds), pa.string()),
-                     pa.array(np.concatenate(found))], ["vec_id", "kind", "cell"])
+                     pa.array(np.concatenate(found)), pa.array(np.concatenate(finer))],
+                    ["vec_id", "kind", "cell", "finer"])
 
-    return classes.select("vec_id", "kind", "unit").mapInArrow(
-        place, "vec_id long, kind string, cell long").select(
-        "vec_id", F.concat_ws("/", "kind", "cell").alias("meeting"))
+    placed = saved(classes.select("vec_id", "kind", "unit").mapInArrow(
+        place, "vec_id long, kind string, cell long, finer long").select(
+        "vec_id", F.concat_ws("/", "kind", "cell").alias("meeting"), "finer"), "cells")
+    large = placed.groupBy("meeting").agg(F.count("*").alias("members")).where(
+        F.col("members") > GROUP_MEMBERS).select("meeting", F.least(F.lit(FINER_BITS), F.ceil(
+            F.log2(F.col("members") / CELL_MEMBERS))).cast("int").alias("more"))
+    part = F.pmod("finer", F.pow(F.lit(2), "more").cast("long"))
+    return placed.join(large, "meeting", "left").select(
+        "vec_id", F.concat_ws("/", "meeting", part).alias("meeting"))
 
 
-def compare_meetings(members: DataFrame, classes: DataFrame, seed: int) -> DataFrame:
-    """The best neighbours (``a``, ``b``, ``cosine``) of vectors among those they meet.
+def compare_meetings(members: DataFrame, classes: DataFrame, seed: int,
+                     threshold: float) -> DataFrame:
+    """The best neighbours (``a``, ``b``, ``cosine``) of vectors among those they meet, and
+    without a cosine, pairs that links between those connect.
 
     Larger meetings are dealt to parts at random, anew in every round.
     """
@@ -105,16 +125,22 @@ def compare_meetings(members: DataFrame, classes: DataFrame, seed: int) -> DataF
         most = min(NEIGHBOURS, len(ids) - 1)
         best = np.argpartition(-cosines, most - 1, axis=1)[:, :most] if most else \
             np.zeros((len(ids), 0), dtype=np.int64)
-        return pa.table({"a": np.repeat(ids, most), "b": ids[best].ravel(),
-                         "cosine": np.take_along_axis(cosines, best, axis=1).ravel()})
+        joined = connecting_links(ids, cosines >= threshold)
+        return pa.concat_tables([
+            pa.table({"a": np.repeat(ids, most), "b": ids[best].ravel(),
+                      "cosine": np.take_along_axis(cosines, best, axis=1).ravel()}),
+            joined.append_column("cosine", pa.nulls(len(joined), pa.float64()))])
 
-    return members.join(sizes, "meeting").withColumn("part", part).join(
+    return saved(members.join(sizes, "meeting").withColumn("part", part).join(
         classes.select("vec_id", "unit"), "vec_id").groupBy("meeting", "part").applyInArrow(
-        compare, "a long, b long, cosine double").where("cosine > 0")
+        compare, "a long, b long, cosine double").where("cosine is null or cosine > 0"), "compared")
 
 
-def refine(classes: DataFrame, lists: DataFrame | None, bits: int, seed: int) -> DataFrame:
-    """One round: better neighbour lists from shared cells, then from shared neighbours."""
+def refine(classes: DataFrame, lists: DataFrame | None, bits: int, seed: int,
+           threshold: float) -> tuple[DataFrame, DataFrame]:
+    """One round: better neighbour lists from shared cells, then from shared neighbours;
+    and the pairs that links were found to connect."""
+    joined = []
     for step in ("cells", "neighbours"):
         if step == "cells":
             members = cells(classes, bits, seed)
@@ -123,46 +149,41 @@ def refine(classes: DataFrame, lists: DataFrame | None, bits: int, seed: int) ->
                 lists.select("a", F.col("a").alias("b"))).distinct()
             members = both.select(F.col("b").alias("vec_id"), F.col("a").cast("string")
                                   .alias("meeting"))
-        found = compare_meetings(members, classes, seed)
-        pairs = found if lists is None else found.union(lists)
+        found = compare_meetings(members, classes, seed, threshold)
+        joined.append(found.where("cosine is null").select("a", "b"))
+        pairs = found.where("cosine is not null")
+        pairs = pairs if lists is None else pairs.union(lists)
         ranked = pairs.distinct().groupBy("a").agg(F.slice(F.sort_array(F.collect_set(
             F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS).alias("best"))
         lists = saved(ranked.select("a", F.inline("best")).select("a", "b", "cosine"),
                       "neighbour-lists")
-    return lists
+    return lists, joined[0].union(joined[1])
 
 
-def link_recall(classes: DataFrame, lists: DataFrame, threshold: float) -> float:
-    """The share of a sample's links, by comparison with all vectors, that lists know.
-
-    A vector whose list is full of links counts as known: its list gets enlarged.
-    """
-    sample = classes.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(AUDITED).select(
-        "vec_id", "kind", "unit").collect()
+def link_recall(classes: DataFrame, roots: DataFrame, threshold: float) -> float:
+    """The share of a sample's links, by comparison with all vectors, within components."""
+    placed = saved(classes.join(roots, classes.vec_id == roots.id, "left").select(
+        "vec_id", "kind", "unit", F.coalesce("root", "vec_id").alias("root")), "placed-vectors")
     asked = {}
-    for row in sample:
-        asked.setdefault(row.kind, []).append((row.vec_id, row.unit))
+    for row in placed.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(AUDITED).collect():
+        asked.setdefault(row.kind, []).append((row.vec_id, row.unit, row.root))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds = np.array(batch.column(1).to_pylist())
             for kind in set(kinds) & set(asked):
                 part = batch.filter(pa.array(kinds == kind))
-                ids, units = zip(*asked[kind])
+                ids, units, own = zip(*asked[kind])
                 near = matrix(part.column(2)) @ np.frombuffer(b"".join(units)).reshape(
                     len(ids), -1).T >= threshold
                 near &= np.asarray(part.column(0))[:, None] != np.array(ids)
-                yield pa.RecordBatch.from_pydict({"vec_id": pa.array(ids, pa.int64()),
-                                                  "links": pa.array(near.sum(axis=0))})
+                known = near & (np.asarray(part.column(3))[:, None] == np.array(own))
+                yield pa.RecordBatch.from_pydict({"links": pa.array([int(near.sum())]),
+                                                  "known": pa.array([int(known.sum())])})
 
-    true = classes.select("vec_id", "kind", "unit").mapInArrow(
-        count, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
-    known = lists.where(F.col("cosine") >= threshold).groupBy(F.col("a").alias("vec_id")).agg(
-        F.count("*").alias("known"))
-    row = true.join(known, "vec_id", "left").agg(
-        F.sum(F.least("links", F.lit(NEIGHBOURS))).alias("links"),
-        F.sum(F.least("known", "links")).alias("known")).first()
-    return (row.known or 0) / row.links if row.links else 1.0
+    row = placed.mapInArrow(count, "links long, known long").agg(
+        F.sum("links").alias("links"), F.sum("known").alias("known")).first()
+    return row.known / row.links if row.links else 1.0
 
 
 def component_links(classes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
@@ -193,13 +214,15 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vector-classes")
     most = classes.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
     bits = max(1, round(math.log2(max(most, 1) / CELL_MEMBERS)))
-    lists, seed, recall = None, 0, 0.0
-    while most > 1 and recall < RECALL:
-        lists = refine(classes, lists, bits, seed)
-        recall, seed = link_recall(classes, lists, threshold), seed + 1
-    if lists is None:
-        lists = units.sparkSession.createDataFrame([], "a long, b long, cosine double")
-    roots = connected_components(lists.where(F.col("cosine") >= threshold))
+    tables = tables_needed(bits, threshold)
+    roots = connected_components(classes.sparkSession.createDataFrame([], "a long, b long"))
+    lists, seed, joins, complete = None, 0, -1, most < 2
+    while not complete:
+        lists, joined = refine(classes, lists, bits, seed, threshold)
+        roots = connected_components(joined.union(roots.select("id", "root")))
+        seed, before, joins = seed + 1, joins, roots.where("id <> root").count()
+        complete = seed * TABLES >= tables and joins == before and \
+            link_recall(classes, roots, threshold) >= RECALL
     counts = saved(component_links(classes, roots, threshold), "component-links")
     described = saved(classes.join(counts, "vec_id", "left").join(
         roots, F.col("vec_id") == F.col("id"), "left").select(

@@ -1,5 +1,7 @@
 """Links and components of vectors against a comparison of all pairs."""
 
+import math
+
 import numpy as np
 
 from blendline.llm.vectors import near_vectors
@@ -42,6 +44,36 @@ def test_links_equal_those_of_all_pairs(spark):
     assert all(got[i] == (0, i) for i in (4000, 4001, 4002, 4003, 4004, 4007, 4008))
 
 
+def at_cosine(rng, vector, cosine):
+    """A random vector at the given cosine to a unit vector."""
+    other = rng.normal(size=len(vector))
+    other -= (other @ vector) * vector
+    return cosine * vector + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other)
+
+
+def test_clumps_of_almost_equal_vectors_are_linked(spark):
+    rng = np.random.default_rng(3)
+    rows = [(1000 + i, rng.normal(size=24)) for i in range(200)]
+    one = rows[0][1] / np.linalg.norm(rows[0][1])
+    for start, centre in ((0, one), (100, at_cosine(rng, one, 0.985))):
+        rows += [(start + i, at_cosine(rng, centre, 1 - 1e-8)) for i in range(12)]
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in rows[1:]],
+                               "vec_id long, embedding array<double>, label int")
+    got = {(r.n_links, r.component_id) for r in near_vectors(df).where("vec_id < 1000").collect()}
+    assert got == {(23, 0)}
+
+
+def test_rare_pairs_in_a_large_table_are_found(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(20_000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    rows += [(100_000 + i, at_cosine(rng, vectors[i], 0.981).tolist(), 1) for i in range(60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.component_id for r in near_vectors(df).where("n_links > 0").collect()}
+    assert sum(found.get(100_000 + i) == i for i in range(60)) >= 59
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors(df).count() == 0
