@@ -17,8 +17,8 @@ def checked_pages(pages: DataFrame, drop_other: bool = False) -> DataFrame:
     """Per distinct page: whether it is ``valid`` JSON and the ``dates`` of its data rows
     (NULL without any), of all sources in one pass.
 
-    A page may be landed twice: each copy is parsed where it lies, and only these small
-    results are deduplicated, so payload text never crosses the network.
+    A page may be landed twice: each copy is parsed where it lies, and of these small
+    results that of the latest landing is kept, so payload text never crosses the network.
     """
     text, is_array = F.col("payload"), F.ltrim("payload").startswith("[")
     dates = F.lit(None).cast("array<date>")
@@ -29,7 +29,7 @@ def checked_pages(pages: DataFrame, drop_other: bool = False) -> DataFrame:
         dates = F.when(fits, found).otherwise(dates)
     checked = pages.withColumn("valid", pl.json_is_valid(text)).select(
         *pl.PAGE_COLUMNS, "valid", F.when(F.col("valid"), dates).alias("dates"))
-    return checked.dropDuplicates(pl.PAGE_KEY)
+    return pl.distinct_pages(checked)
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
@@ -97,8 +97,9 @@ def other_bucket_counts(ga4_pages: DataFrame) -> DataFrame:
     per_page = parsed.select(
         *pl.PAGE_KEY, (F.size(rows) - F.size(other)).alias("kept"),
         F.size(other).alias("dropped"), F.when(idx > 0, sessions).alias("dropped_sessions"),
-        (F.coalesce(idx, F.lit(0)) > 0).alias("has_sessions")
-    ).where(F.size(rows) > 0).dropDuplicates(pl.PAGE_KEY)
+        (F.coalesce(idx, F.lit(0)) > 0).alias("has_sessions"), "landed_at"
+    ).where(F.size(rows) > 0)
+    per_page = pl.distinct_pages(per_page)
     agg = per_page.groupBy("account_id", "report").agg(
         F.sum("kept").alias("rows_kept"), F.sum("dropped").alias("rows_dropped"),
         F.sum("dropped_sessions").alias("_dropped"), F.max("has_sessions").alias("_has_sessions"))
@@ -119,19 +120,56 @@ def union_sources(pages: DataFrame, accounts: DataFrame) -> DataFrame:
         "extract_id", "page", "source", "report", "account_id", F.explode("dates").alias("date"))
 
 
+def held_rows(pages: DataFrame) -> DataFrame:
+    """Per source and requested window (``date_from``, ``date_to``): the ``rows_held`` that
+    a full load of it writes, and its ``unreadable_pages``.
+
+    Only the newest extract of each report and account counts: the latest landed page
+    decides, then the highest id. ga4's overflow rows and rows dated outside the window
+    are not written by loads and do not count.
+    """
+    window = ["source", "date_from", "date_to"]
+    inside = F.filter("dates", lambda d: d.between(F.col("date_from"), F.col("date_to")))
+    per_extract = checked_pages(pages, drop_other=True).groupBy(
+        *window, "report", "account_id", "extract_id").agg(
+        F.max("landed_at").alias("landed"),
+        F.sum(F.greatest(F.coalesce(F.size(inside), F.lit(0)), F.lit(0))).alias("rows"),
+        F.count_if(~F.col("valid")).alias("unreadable"))
+    newest = per_extract.groupBy(*window, "report", "account_id").agg(
+        F.max(F.struct("landed", "extract_id", "rows", "unreadable")).alias("newest"))
+    return newest.groupBy(*window).agg(F.sum("newest.rows").alias("rows_held"),
+                                       F.sum("newest.unreadable").alias("unreadable_pages"))
+
+
+def load_run_summary(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """What each load wrote against what its extracts held, to spot silent partial loads.
+
+    A successful run is ``partial`` when it wrote fewer rows than its extracts held or some
+    of their pages cannot be read. Runs without extracts have nothing to compare.
+    """
+    compared = runs.join(held_rows(pages), ["source", "date_from", "date_to"], "left")
+    short = (F.col("rows_written") < F.col("rows_held")) | (F.col("unreadable_pages") > 0)
+    return compared.select(
+        "id", "source", F.to_date("started_at").alias("day"), "status", "rows_written",
+        "rows_held", "unreadable_pages",
+        F.coalesce((F.col("status") == "success") & short, F.lit(False)).alias("partial"))
+
+
 def newest_extract_pages(pages: DataFrame, source: str, reports, date_from, date_to,
-                         require_valid: bool = True) -> DataFrame:
+                         require_valid: bool = True, longer: bool = False) -> DataFrame:
     """Pages of each account's newest extract (latest landing, then highest
     id) of each given report whose requested window is exactly
-    ``[date_from, date_to]``. With ``require_valid`` extracts holding an
+    ``[date_from, date_to]``, or with ``longer`` one that begins earlier. With ``require_valid`` extracts holding an
     unparsable page are left out before picking; otherwise the newest
     extract is picked as is and its pages carry ``valid`` (the page parses)
     and ``extract_ok`` (all pages of the extract parse), so a caller can
     refuse to load that report or load nothing of that extract."""
     reports = [reports] if isinstance(reports, str) else list(reports)
     slice_pages = pages.where((F.col("source") == source) & F.col("report").isin(reports)
-                              & (F.col("date_from") == F.lit(date_from))
                               & (F.col("date_to") == F.lit(date_to)))
+    start = F.col("date_from")
+    slice_pages = slice_pages.where(start <= F.lit(date_from) if longer
+                                    else start == F.lit(date_from))
     checked = slice_pages.withColumn("valid", pl.json_is_valid(F.col("payload")))
     per_extract = checked.groupBy(*EXTRACT_KEY).agg(
         F.bool_and("valid").alias("ok"), F.max("landed_at").alias("landed"))

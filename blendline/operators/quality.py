@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blendline.functions.numbers import change_pct
-from blendline.schema import DEFAULT_LAG_DAYS, EXPECTED_LAG_DAYS, METRICS_COLUMNS, SOURCES
+from blendline.schema import (BACKFILL_CHUNK_DAYS, DEFAULT_LAG_DAYS, EXPECTED_LAG_DAYS,
+                              METRICS_COLUMNS, SOURCES)
 from blendline.sources.tables import report_is
 
 # Breakdown reports that restate core traffic, and the metric that must not
@@ -219,6 +220,35 @@ def audit_history_gaps(metrics: DataFrame, report: str = "core") -> DataFrame:
         F.slice(missing, 1, 5).alias("first_gaps"))
 
 
+def backfill_windows(metrics: DataFrame, report: str = "core",
+                     most_days: int = BACKFILL_CHUNK_DAYS) -> DataFrame:
+    """Date windows that each source must load again to fill the holes in its history.
+
+    A hole is a day inside an account's own span without any of its rows. The days that
+    at least one account of a source lacks form unbroken runs; each run is cut from its
+    first day into windows of up to ``most_days``. ``accounts`` counts the accounts with a
+    hole in a window, ``account_days`` their missing days. A source without holes has no
+    windows.
+
+    Runs are found on one row per source and day, so their windows are sorted over the
+    calendar, never over accounts.
+    """
+    spans = metrics.where(report_is(report)).groupBy("source", "account_id").agg(
+        F.min("date").alias("lo"), F.max("date").alias("hi"), F.collect_set("date").alias("days"))
+    calendar = F.sequence("lo", "hi", F.expr("interval 1 day"))
+    missing = spans.select("source", "account_id",
+                           F.explode(F.array_except(calendar, "days")).alias("day"))
+    in_turn = Window.partitionBy("source").orderBy("day")
+    days = missing.select("source", "day").distinct().withColumn(
+        "run", F.date_sub("day", F.row_number().over(in_turn)))
+    start = F.min("day").over(Window.partitionBy("source", "run"))
+    windows = days.withColumn("start", start).select("source", "day", F.date_add("start", (
+        F.floor(F.datediff("day", "start") / most_days) * most_days).cast("int")).alias("date_from"))
+    return missing.join(windows, ["source", "day"]).groupBy("source", "date_from").agg(
+        F.max("day").alias("date_to"), F.count_distinct("account_id").alias("accounts"),
+        F.count("*").alias("account_days"))
+
+
 def freshness_columns(source: Column, latest: Column, today: date) -> dict[str, Column]:
     """days_behind, status and label for a latest date against the source lag."""
     behind = F.greatest(F.lit(0), F.datediff(F.lit(today), latest) - expected_lag(source))

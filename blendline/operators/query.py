@@ -231,16 +231,3 @@ def filter_brand(rows: DataFrame, brand: str) -> DataFrame:
     """Rows whose account name contains ``brand``, case ignored; applied
     before aggregation so it prunes the scan rather than the result."""
     return rows.where(F.lower(F.col("account_name")).contains(brand.lower()))
-
-
-def brand_account(core_rows: DataFrame, brand: str) -> str:
-    """The one account whose name contains ``brand``; an error if none or several do."""
-    found = {row["account_id"]: row["account_name"] for row in core_rows.where(
-        F.lower("account_name").contains(brand.lower())).select(
-        "account_id", "account_name").distinct().collect()}
-    if not found:
-        require_brand(core_rows, brand)
-    if len(found) > 1:
-        raise ValueError(f"brand {brand!r} matches several accounts: "
-                         f"{', '.join(sorted(found.values()))}")
-    return next(iter(found))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from blendline.operators import accounts as acc
-from blendline.plans.defaults import REPORT_DAY
+from blendline.plans.defaults import LAST_MONTH, REPORT_DAY
 from blendline.sources.directory import account_directory
 from blendline.sources.tables import read_metrics, read_table
 
@@ -35,8 +35,36 @@ def recent_activity_job(spark: SparkSession, folder: str, today: date = REPORT_D
     return acc.recent_activity(flagged, read_metrics(spark, folder), today)
 
 
+def brand_scorecard_job(spark: SparkSession, folder: str,
+                        brands=("hollinmart", "Lumora", "quillo", "shop"),
+                        date_from: date = LAST_MONTH[0],
+                        date_to: date = LAST_MONTH[1]) -> DataFrame:
+    """Last month's search clicks and site sessions of brands asked for by name."""
+    return acc.brand_scorecard(read_table(spark, folder, "accounts"), read_metrics(spark, folder),
+                               list(brands), date_from, date_to)
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what a job returns.
 
+BRAND_SCORECARD_SQL = """
+WITH b(brand) AS (VALUES ('hollinmart'), ('Lumora'), ('quillo'), ('shop')),
+m AS (SELECT brand, source, account_id FROM b JOIN accounts
+        ON contains(lower(coalesce(label, account_id)), lower(brand))),
+r AS (SELECT brand, count(*) FILTER (WHERE source = 'gsc') AS site_matches,
+             count(*) FILTER (WHERE source = 'ga4') AS property_matches,
+             CASE WHEN site_matches = 1 THEN max(account_id) FILTER (WHERE source = 'gsc') END AS site,
+             CASE WHEN property_matches = 1 THEN max(account_id) FILTER (WHERE source = 'ga4') END
+                 AS property
+      FROM b LEFT JOIN m USING (brand) GROUP BY brand),
+t AS (SELECT source, account_id, sum(clicks)::BIGINT AS clicks, sum(sessions)::BIGINT AS sessions,
+             sum(conversions) AS conversions
+      FROM metrics WHERE coalesce(report, 'core') = 'core'
+        AND date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30' GROUP BY ALL)
+SELECT brand, site_matches, site, property_matches, property, s.clicks, p.sessions, p.conversions
+FROM r LEFT JOIN t s ON s.source = 'gsc' AND s.account_id = site
+       LEFT JOIN t p ON p.source = 'ga4' AND p.account_id = property
+"""
+
 LABEL_ACCOUNTS_SQL = """
 SELECT m.source, m.account_id,
        CASE WHEN m.source = 'youtube' THEN 'YouTube ' || m.account_id

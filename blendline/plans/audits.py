@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blendline.operators import coverage, quality, runs
+from blendline.operators import coverage, extracts, quality, runs
 from blendline.plans.defaults import LAST_MONTH, REPORT_DAY, REPORT_TIME
 from blendline.sources.tables import read_metrics, read_table
 
@@ -35,6 +35,17 @@ def audit_history_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.audit_history_gaps(read_metrics(spark, folder))
 
 
+def backfill_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The date windows that each source must load again to fill its history."""
+    return quality.backfill_windows(read_metrics(spark, folder))
+
+
+def load_run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows written by every load against the rows its extracts held."""
+    return extracts.load_run_summary(read_table(spark, folder, "sync_runs"),
+                                     read_table(spark, folder, "payloads"))
+
+
 def freshness_job(spark: SparkSession, folder: str, today: date = REPORT_DAY) -> DataFrame:
     """Freshness of every source and account against its reporting lag."""
     return quality.freshness(read_metrics(spark, folder), read_table(spark, folder, "accounts"),
@@ -331,3 +342,45 @@ def account_brands_job(spark: SparkSession, folder: str) -> DataFrame:
 ACCOUNT_BRANDS_SQL = """
 SELECT DISTINCT source, account_name FROM metrics WHERE report = 'core' OR report IS NULL
 """
+
+BACKFILL_PLAN_SQL = """
+WITH a AS (SELECT source, account_id, min(date) AS lo, max(date) AS hi FROM metrics
+           WHERE coalesce(report, 'core') = 'core' GROUP BY ALL),
+m AS (SELECT source, account_id, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM a
+      EXCEPT SELECT source, account_id, date FROM metrics WHERE coalesce(report, 'core') = 'core'),
+r AS (SELECT *, day - dense_rank() OVER (PARTITION BY source ORDER BY day)::INT AS run FROM m),
+s AS (SELECT *, min(day) OVER (PARTITION BY source, run) AS first FROM r)
+SELECT source, first + ((day - first) // 90 * 90)::INT AS date_from, max(day) AS date_to,
+       count(DISTINCT account_id) AS accounts, count(*) AS account_days
+FROM s GROUP BY ALL
+"""
+
+LOAD_RUN_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT ON (source, report, account_id, extract_id, page) * FROM payloads
+           ORDER BY landed_at DESC),
+v AS (SELECT * EXCLUDE payload, json_valid(payload) AS ok,
+             CASE WHEN json_valid(payload) THEN payload::JSON END AS body FROM p),
+d AS (SELECT *, CASE WHEN source IN ('google_ads', 'meta_ads') THEN json_extract(body, '$[*]')
+                     ELSE json_extract(body, '$.rows[*]') END AS items FROM v),
+c AS (SELECT *, len(list_filter(items, lambda r: CASE source
+        WHEN 'ga4' THEN NOT list_contains(json_extract_string(r, '$.dimensionValues[*].value'), '(other)')
+             AND try_strptime(json_extract_string(r, '$.dimensionValues[0].value'), '%Y%m%d')::DATE
+                 BETWEEN date_from AND date_to
+        WHEN 'gsc' THEN TRY_CAST(json_extract_string(r, '$.keys[0]') AS DATE) BETWEEN date_from AND date_to
+        WHEN 'youtube' THEN TRY_CAST(json_extract_string(r, '$[0]') AS DATE) BETWEEN date_from AND date_to
+        WHEN 'google_ads' THEN TRY_CAST(json_extract_string(r, '$."segments.date"') AS DATE)
+             BETWEEN date_from AND date_to
+        ELSE TRY_CAST(json_extract_string(r, '$.date_start') AS DATE) BETWEEN date_from AND date_to END))
+        AS kept FROM d),
+x AS (SELECT source, date_from, date_to, report, account_id, extract_id, max(landed_at) AS landed,
+             sum(coalesce(kept, 0)) AS held, count(*) FILTER (WHERE NOT ok) AS broken
+      FROM c GROUP BY ALL),
+n AS (SELECT DISTINCT ON (source, date_from, date_to, report, account_id) * FROM x
+      ORDER BY landed DESC, extract_id DESC),
+h AS (SELECT source, date_from, date_to, sum(held)::BIGINT AS rows_held,
+             sum(broken)::BIGINT AS unreadable_pages FROM n GROUP BY ALL)
+SELECT id, source, started_at::DATE AS day, status, rows_written, rows_held, unreadable_pages,
+       coalesce(status = 'success' AND (rows_written < rows_held OR unreadable_pages > 0), false)
+           AS partial
+FROM sync_runs LEFT JOIN h USING (source, date_from, date_to)
+"""

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from blendline.operators import events as ev
 from blendline.operators import search
+from blendline.operators.accounts import brand_account
 from blendline.operators.quality import reconcile_daily
-from blendline.operators.query import brand_account
 from blendline.plans.defaults import LAST_MONTH
 from blendline.sources.tables import read_metrics, read_table, report_is
 
 
 def named_account(spark: SparkSession, folder: str, source: str, account_id: str,
                   brand: str | None) -> str:
-    """The given account, or the only one of the source whose name contains ``brand``."""
+    """The given account, or the only one configured for the source that ``brand`` names."""
     if brand is None:
         return account_id
-    core = read_metrics(spark, folder).where((F.col("source") == source) & report_is("core"))
-    return brand_account(core, brand)
+    return brand_account(read_table(spark, folder, "accounts"), source, brand)
 
 
 def funnel_job(spark: SparkSession, folder: str, funnel_id: int = 1,

@@ -48,5 +48,8 @@ CORE_FIELDS = frozenset(CORE_DIMENSIONS) | frozenset(CORE_METRICS) | {"source",
 EXPECTED_LAG_DAYS = {"gsc": 3, "ga4": 1, "youtube": 1, "google_ads": 1, "meta_ads": 1}
 DEFAULT_LAG_DAYS = 2
 
+# Longest date range that one load of older history asks for.
+BACKFILL_CHUNK_DAYS = 90
+
 # Minutes after which a run still marked running is presumed crashed.
 STALE_RUN_MINUTES = 15

@@ -90,25 +90,31 @@ def default_account_name(source: Column, account_id: Column) -> Column:
 
 
 def distinct_pages(payloads: DataFrame) -> DataFrame:
-    """One row per landed page; a page landed twice counts once.
+    """One row per landed page; of a page landed twice the latest landing counts.
 
     A page is identified by its extract and page number within its source,
     report and account, so extracts of different slices never merge. The pages
     themselves are dealt by that key, which suits a load window or a batch; see
-    :func:`distinct_pages_of_files` for whole tables.
+    :func:`distinct_pages_of_files` for whole tables. Copies landed at the same time
+    are told apart by their content, so the choice never depends on their order.
     """
-    return payloads.dropDuplicates(PAGE_KEY)
+    others = [c for c in payloads.columns if c not in (*PAGE_KEY, "landed_at")]
+    return payloads.groupBy(*PAGE_KEY).agg(
+        F.max(F.struct("landed_at", *others)).alias("_latest")).select(
+        *PAGE_KEY, "_latest.*").select(*payloads.columns)
 
 
 def distinct_pages_of_files(payloads: DataFrame) -> DataFrame:
     """The same for a table just read from files.
 
-    Repeated pages are found from the key columns and the rows' places in the files
-    alone, so the payload text of all others stays where it is.
+    Repeated pages are found from the key columns, the landing times and the rows'
+    places in the files alone, so the payload text of all others stays where it is. Of
+    copies landed at the same time the last in the files counts.
     """
-    placed = payloads.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    placed = payloads.withColumn("_place", F.struct(
+        "landed_at", "_metadata.file_path", "_metadata.row_index"))
     repeated = placed.groupBy(*PAGE_KEY).agg(
-        F.count("*").alias("_copies"), F.min("_place").alias("_kept")).where("_copies > 1").select(
+        F.count("*").alias("_copies"), F.max("_place").alias("_kept")).where("_copies > 1").select(
         *(F.col(c).alias(f"_{c}") for c in PAGE_KEY), "_kept")
     same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAGE_KEY))
     return placed.join(repeated, same, "left").where(

@@ -35,12 +35,14 @@ class FactStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def read(self) -> DataFrame:
+    def read(self, source: str | None = None) -> DataFrame:
         """Live fact rows in declared column order (tombstones dropped); none
-        before the first write."""
-        if not path_exists(self.spark, self.path):
+        before the first write. With ``source`` only the folders of its days are listed,
+        which for a long history takes longer than reading a few of them."""
+        folder = f"{self.path}/source={source}" if source else self.path
+        if not path_exists(self.spark, folder):
             return self.spark.createDataFrame([], METRICS_SCHEMA)
-        raw = self.spark.read.schema(METRICS_SCHEMA).parquet(self.path)
+        raw = self.spark.read.schema(METRICS_SCHEMA).option("basePath", self.path).parquet(folder)
         return (raw.where(F.col("account_id").isNotNull())
                 .select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields]))
 

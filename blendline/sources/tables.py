@@ -37,6 +37,8 @@ TABLE_SCHEMAS = {
                           ("session_id", _S), ("ts", _TS), ("received_at", _TS),
                           ("event_name", _S), ("value", _F), ("params", T.MapType(_S, _S)),
                           ("device", _S), ("country", _S), ("channel", _S), ("campaign", _S)),
+    "event_context": _struct(("event_id", _L), ("traffic_source", _S), ("medium", _S),
+                             ("visit_no", _L), ("engaged", _B), ("engagement_msec", _L)),
     "search_log": _struct(("account_id", _S), ("date", _D), ("query", _S), ("page", _S),
                           ("device", _S), ("country", _S), ("search_appearance", _S),
                           ("clicks", _L), ("impressions", _L), ("position", _F)),

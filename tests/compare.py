@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("metrics", "payloads", "sync_runs", "accounts", "discovery", "web_events",
+TABLES = ("metrics", "payloads", "sync_runs", "accounts", "discovery", "web_events", "event_context",
           "search_log", "export_specs", "funnel_steps", "field_registry")
 
 

@@ -2,14 +2,22 @@
 All accounts, pages and events are made up."""
 
 import datetime as dt
+from dataclasses import replace
 
-from test_loads import ACCOUNTS, PAGES, page, stored
+import pytest
+from pyspark.sql import functions as F
+from test_loads import ACCOUNTS, PAGES, page, search_rows, stored
 
 from blendline.operators import accounts as acc
 from blendline.operators import coverage, extracts, quality
 from blendline.operators import events as ev
 from blendline.operators.normalize import normalize
+from blendline.operators.settings import funnel_problems
+from blendline.plans import exports
+from blendline.plans.exports import ExportSpec
+from blendline.registry import Field, Registry
 from blendline.schema import METRICS_SCHEMA
+from blendline.session import path_exists, run_folder
 from blendline.sources import payloads as pl
 
 D, T = dt.date, dt.datetime
@@ -97,3 +105,92 @@ def test_daily_web_totals_count_redelivered_events_once(spark):
                                          "session_id string, user_id string, event_name string, value double")
     got = {r.date.day: tuple(r)[2:] for r in ev.web_daily(events).collect()}
     assert got == {2: (2, 1, 1, 2, 5.0), 3: (1, 2, 0, 1, None)}
+
+
+def test_backfill_windows_cover_each_hole_once(spark):
+    """One account lacks 11 to 14 November, another the 13th and the 16th."""
+    rows = stored(spark, ("a", 10, 1), ("a", 15, 1), ("b", 12, 1), ("b", 14, 1), ("b", 15, 1),
+                  ("b", 17, 1), ("b", 17, 1))
+    got = [tuple(r)[1:] for r in quality.backfill_windows(rows, most_days=3).orderBy("date_from").collect()]
+    assert got == [(D(2024, 11, 11), D(2024, 11, 13), 2, 4), (D(2024, 11, 14), D(2024, 11, 14), 1, 1),
+                   (D(2024, 11, 16), D(2024, 11, 16), 1, 1)]
+    assert quality.backfill_windows(rows.limit(0)).isEmpty()
+
+
+def test_the_latest_landing_of_a_page_counts(spark):
+    early, late = page(1, search_rows(("2024-11-02", 1))), page(1, search_rows(("2024-11-02", 2), ("2024-11-03", 2)))
+    late = late[:7] + (T(2024, 11, 9),) + late[8:]
+    for copies in ([early, late], [late, early]):
+        pages = spark.createDataFrame(copies, PAGES)
+        assert [r.payload for r in pl.distinct_pages(pages).collect()] == [late[8]]
+        assert [len(r.dates) for r in extracts.checked_pages(pages).collect()] == [2]
+
+
+def test_the_latest_landing_in_files_counts(spark, tmp_path):
+    late, early = page(7, "{}"), page(7, "[]")
+    early = early[:7] + (T(2024, 11, 1),) + early[8:]
+    spark.createDataFrame([late, early], PAGES).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    kept = pl.distinct_pages_of_files(spark.read.parquet(str(tmp_path / "pages"))).collect()
+    assert [r.payload for r in kept] == ["{}"]
+
+
+def test_partial_loads_show_in_the_run_summary(spark):
+    """The newest extract holds two rows of the window; an older one and a row outside it
+    do not count. Another account's only page is broken."""
+    body = search_rows(("2024-11-02", 1), ("2024-11-03", 1), ("2024-11-09", 1))
+    pages = spark.createDataFrame([page(1, search_rows(*[("2024-11-02", 1)] * 9)), page(2, body)], PAGES)
+    runs = spark.createDataFrame(
+        [(1, "success", 2), (2, "success", 1), (3, "error", 0)], "id long, status string, rows_written long"
+    ).selectExpr("*", "'gsc' source", "timestamp_ntz'2024-11-04 23:59:00' started_at",
+                 "date'2024-11-02' date_from", "date'2024-11-03' date_to")
+    got = {r.id: tuple(r)[4:] for r in extracts.load_run_summary(runs, pages).collect()}
+    assert got == {1: (2, 2, 0, False), 2: (1, 2, 0, True), 3: (0, 2, 0, False)}
+    broken = pages.union(spark.createDataFrame([page(1, "{", account="t")], PAGES))
+    got = {r.id: tuple(r)[5:] for r in extracts.load_run_summary(runs, broken).collect()}
+    assert got == {1: (2, 1, True), 2: (2, 1, True), 3: (2, 1, False)}
+    other = extracts.load_run_summary(runs.withColumn("date_to", F.lit(D(2024, 11, 4))), pages)
+    assert {tuple(r)[5:] for r in other.collect()} == {(None, None, False)}
+
+
+def test_brands_name_exactly_one_configured_account(spark):
+    accounts = configured(spark, dict(source="gsc", account_id="north.example"),
+                          dict(source="gsc", account_id="s2", label="South Shop"),
+                          dict(source="ga4", account_id="1", label="North shop"),
+                          dict(source="ga4", account_id="2", label="SOUTH SHOP"))
+    assert acc.brand_account(accounts, "gsc", "North") == "north.example"
+    with pytest.raises(ValueError, match="several ga4 accounts: North shop, SOUTH SHOP"):
+        acc.brand_account(accounts, "ga4", "shop")
+    with pytest.raises(ValueError, match="known: South Shop, north.example"):
+        acc.brand_account(accounts, "gsc", "west")
+    rows = stored(spark, ("north.example", 10, 4), ("north.example", 11, 5), ("s2", 10, 7), ("s2", 30, 8))
+    card = acc.brand_scorecard(accounts, rows, ["north", "shop", "west"], D(2024, 11, 1), D(2024, 11, 20))
+    assert {r.brand: tuple(r)[1:6] for r in card.collect()} == {
+        "north": (1, "north.example", 1, "1", 9), "shop": (1, "s2", 2, None, 7),
+        "west": (0, None, 0, None, None)}
+
+
+def test_saved_settings_are_checked_before_they_run(spark):
+    registry = Registry([Field("gsc", "core", 0, "position", "position", False, False),
+                         Field("ga4", "pages", 0, "page", "pagePath", True, False)])
+    spec = ExportSpec("good", ("date", "clicks", "position"), ("gsc",), "core", "last_7d")
+    bad = replace(spec, name="bad", fields=("page", "Clicks", "page"), sources=("gsc", "bing"),
+                  report="pages", date_preset="last_8d")
+    every = replace(spec, name="all", fields=("page", "position"), sources=(), report="pages")
+    assert exports.problems_of(spark, registry, [spec, bad, every]) == {
+        "bad": ["field:Clicks", "field:page", "preset:last_8d", "report:pages", "source:bing"]}
+    steps = spark.createDataFrame([(1, 1, "a", "e"), (1, 2, "b", "e"), (2, 1, "", "e")] + [
+        (3, i, "a", "e" if i > 1 else None) for i in range(1, 12)],
+        "funnel_id long, step_no int, name string, event string")
+    assert {r.name: r.problems for r in funnel_problems(steps).collect()} == {
+        "1": [], "2": ["step:1", "steps"], "3": ["step:1", "steps"]}
+
+
+def test_an_export_with_a_problem_writes_no_file(spark):
+    folder = run_folder(spark, "exports")
+    good = ExportSpec("good", ("date", "clicks"), ("gsc",), "core", "last_7d")
+    registry = Registry([Field("gsc", "core", 0, "position", "position", False, False)])
+    results = exports.run_exports(stored(spark, ("a", 19, 3)), registry, [
+        replace(good, name="bad", fields=("date", "clikcs")), good], TODAY, folder)
+    assert [(r.name, r.rows) for r in results] == [("bad", None), ("good", 1)]
+    assert "field:clikcs" in results[0].error
+    assert not path_exists(spark, f"{folder}/bad.csv") and path_exists(spark, f"{folder}/good.csv")

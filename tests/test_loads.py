@@ -6,7 +6,7 @@ import itertools
 import pytest
 
 from blendline.operators import runs
-from blendline.plans.load import Loader, backfill_history, sync_source
+from blendline.plans.load import Loader, backfill_history, sync_source, sync_sources
 from blendline.registry import Field, Registry
 from blendline.schema import METRICS_SCHEMA
 from blendline.session import run_folder, temporary_settings
@@ -138,3 +138,34 @@ def test_stream_result_does_not_depend_on_batches(spark):
         for number, batch in enumerate(itertools.chain(batches, batches[-1:])):
             restater.process_batch(spark.createDataFrame(batch, PAGES), min(number, len(batches) - 1))
         assert contents(store) == expected
+
+
+def test_each_source_has_its_own_reports_and_window(spark):
+    """A window of one day takes its day from an extract of two; a misspelt report stops
+    the run before anything is loaded."""
+    load = loader(spark, run_folder(spark, "test"),
+                  [page(1, search_rows(("2024-11-02", 7), ("2024-11-03", 8)))])
+    load.store.seed(stored(spark, ("s", 2, 1), ("s", 3, 1)))
+    with pytest.raises(ValueError, match="no report weather"):
+        sync_sources(load, ["gsc", "youtube"], D(2024, 11, 3), reports={"youtube": ["weather"]})
+    assert load.run_log.events().isEmpty()
+    results = sync_sources(load, ["youtube", "gsc"], D(2024, 11, 3), {"gsc": 0, "youtube": 0},
+                           {"gsc": ["core"]})
+    assert [(r.source, r.status, r.loaded_reports) for r in results] == [
+        ("youtube", "success", ["core"]), ("gsc", "success", ["core"])]
+    assert contents(load.store) == [("s", 2, 1), ("s", 3, 8)]
+
+
+def test_a_load_counts_rejects_and_survives_a_failing_check(spark, monkeypatch):
+    from blendline.plans import load as jobs
+
+    def broken(*args, **options):
+        raise RuntimeError("check failed")
+
+    monkeypatch.setattr(jobs, "find_over_counts", broken)
+    load = loader(spark, run_folder(spark, "test"),
+                  [page(1, search_rows(("2024-11-02", 7), ("2024-11-03", '"many"')))])
+    result = sync_source(load, "gsc", D(2024, 11, 3), window_days=1)
+    assert (result.status, result.rows_written, result.rows_rejected) == ("success", 1, 1)
+    log = runs.run_log(load.run_log.events()).collect()
+    assert [(r.status, r.rows_written) for r in log] == [("success", 1)]

@@ -31,18 +31,20 @@ def facts(spark, rows):
     return spark.createDataFrame(rows, METRICS_SCHEMA)
 
 
-def test_compare_periods_overlap_nulls_and_vanished_groups(spark):
-    rows = [fact(D(2026, 5, 10), clicks=80, impressions=800),
-            fact(D(2026, 6, 10), clicks=100, impressions=1000),
-            fact(D(2026, 5, 11), account="site-b", clicks=5, impressions=10),
-            fact(D(2026, 6, 12), account="site-c", clicks=None, impressions=None)]
+def test_compare_periods_joins_groups_of_both_periods(spark):
+    """A site in both periods, one that stopped, one that started and one without counts."""
+    earlier, later = D(2024, 3, 4), D(2024, 3, 11)
+    rows = [fact(earlier, account="both", clicks=30, impressions=90),
+            fact(later, account="both", clicks=12, impressions=36),
+            fact(earlier, account="stopped", clicks=7, impressions=70),
+            fact(later, account="started", clicks=9, impressions=10),
+            fact(later, account="empty", clicks=None, impressions=None)]
     out = compare_periods(facts(spark, rows), ["account_id", "clicks", "ctr"],
-                          (D(2026, 6, 1), D(2026, 6, 30)), (D(2026, 5, 1), D(2026, 5, 31)))
-    got = {r["account_id"]: r.asDict() for r in out.collect()}
-    assert got["site-a"]["clicks_change_pct"] == 25.0
-    assert got["site-a"]["ctr"] == 0.1 and got["site-a"]["ctr_change_pct"] == 0.0
-    assert got["site-b"]["clicks"] is None and got["site-b"]["clicks_change_pct"] is None
-    assert got["site-c"]["clicks"] is None and got["site-c"]["ctr"] is None
+                          (later, later), (earlier, earlier))
+    got = {r["account_id"]: (r["clicks"], r["clicks_change_pct"], r["ctr"], r["ctr_change_pct"])
+           for r in out.collect()}
+    assert got == {"both": (12, -60.0, 0.3333, 0.0), "stopped": (None, None, None, None),
+                   "started": (9, None, 0.9, None), "empty": (None, None, None, None)}
 
 
 def test_derived_rates_zero_denominator_and_unparsable_extras(spark):
@@ -370,18 +372,6 @@ def test_rows_are_numbered_across_ranges(spark):
         rows, key=lambda r: (r[0] is None, r[0] or "", r[1]))
 
 
-def test_a_brand_names_one_account(spark):
-    from blendline.operators.query import brand_account
-    core = facts(spark, [fact(D(2024, 1, 1), account="a", name="North Shop"),
-                         fact(D(2024, 1, 2), account="a", name="Northern Shop"),
-                         fact(D(2024, 1, 2), account="b", name="South Shop")])
-    assert brand_account(core, "north") == "a"
-    with pytest.raises(ValueError, match="several"):
-        brand_account(core, "shop")
-    with pytest.raises(ValueError, match="South Shop"):
-        brand_account(core, "west")
-
-
 def test_long_configuration_tables_are_read_whole(spark):
     from blendline.plans.exports import export_specs
     from blendline.registry import Registry
