@@ -19,7 +19,9 @@ once. Small parity bitmaps of the sets, which bound how much two sets can share,
 then leave only pairs that are similar or nearly so, and documents connected by such
 pairs form clusters. Inside each cluster the sets themselves are compared. Members
 of lists and clusters meet in blocks, so no task or row holds a whole list, and a
-block returns links that connect its members, not all pairs.
+block returns links that connect its members, not all pairs. A few members stand in all
+blocks of their group and so connect most of it at once; only members that stay apart from
+the bulk are then compared with every other one.
 
 Null and blank texts have no shingles and link with nothing. Rows without an id
 take the component of their text and give it none. Rows that repeat an id count
@@ -29,10 +31,11 @@ as one document with several texts.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
@@ -50,6 +53,8 @@ SKETCH_BLOCK = 1 << 16
 FREQUENT = 16
 COMBINED = 2
 BLOCK_MEMBERS = 256
+#: One in so many of a block's members stands in all other blocks of its group, too.
+SHARED_MEMBERS = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -189,6 +194,57 @@ def in_blocks(members: DataFrame, size: str) -> DataFrame:
         "second", F.greatest("own", "other")).drop("other", size)
 
 
+def block_links(members: DataFrame, keys: list[str], near: Callable[[pa.Table], np.ndarray]
+                ) -> DataFrame:
+    """Links between the members (``doc_id``) of each block that ``near`` connects. Those
+    already connected (``root``) count as one and need no link."""
+    def compare(table: pa.Table) -> pa.Table:
+        roots = np.asarray(table["root"])
+        links = connecting_links(roots, near(table) | (roots[:, None] == roots))
+        return links.filter(pc.not_equal(links["a"], links["b"])).group_by(["a", "b"]).aggregate([])
+
+    return members.groupBy(*keys).applyInArrow(compare, "a long, b long")
+
+
+def connected_members(members: DataFrame, details: Callable[[DataFrame], DataFrame],
+                      near: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Components (``id``, ``root``) of the members (``group``, ``doc_id``) of all groups of
+    known ``size``, of which ``near`` tells any two apart that do not belong together.
+
+    ``details`` adds the columns that ``near`` reads. In a large group of similar documents
+    rows and links grow with its size: each member is in one block, a few are in all. Any
+    member left outside the largest component meets all others in a second step.
+    """
+    hashed, parts = F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK_MEMBERS)
+    own = F.pmod(hashed, parts)
+    shared = (parts > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), parts * SHARED_MEMBERS) == 0)
+    blocks = F.when(shared, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
+    dealt = members.select("group", "doc_id", F.col("doc_id").alias("root"), F.explode(blocks).alias("block"))
+    found = connected_components(block_links(details(dealt), ["group", "block"], near))
+
+    large = members.where(F.col("size") > BLOCK_MEMBERS)
+    if large.isEmpty():
+        return found
+    known = saved(large.join(found, large.doc_id == found.id, "left").select(
+        "group", "size", "doc_id", F.coalesce("root", "doc_id").alias("root")), "large-groups")
+    components = known.groupBy("group", "root").agg(F.count("*").alias("members"))
+    bulk = components.groupBy("group").agg(
+        F.max(F.struct("members", "root")).alias("most"), F.sum("members").alias("all")).select(
+        "group", F.col("most.root").alias("bulk"), (F.col("all") - F.col("most.members")).alias("apart"))
+    rest = known.join(bulk.where("apart > 0"), "group")
+    turns = F.ceil(F.col("apart") / BLOCK_MEMBERS)
+    outside = rest.where("root <> bulk").select(
+        "group", "doc_id", "root", F.pmod(hashed, turns).alias("turn"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("block"))
+    everyone = rest.select("group", "doc_id", "root",
+                           F.explode(F.sequence(F.lit(0), turns - 1)).alias("turn"), own.alias("block"))
+    more = saved(block_links(details(outside.union(everyone)), ["group", "turn", "block"], near),
+                 "links-of-large-groups")
+    if more.isEmpty():
+        return found
+    return connected_components(more.union(found.select("id", "root")))
+
+
 def candidate_clusters(indexed: DataFrame, percent: int) -> DataFrame:
     """Clusters (``root``) of the documents (``id``) that posting lists and bitmaps
     connect. Similar documents are always in one cluster."""
@@ -200,16 +256,16 @@ def candidate_clusters(indexed: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("members"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         mark.alias("mark"))
     distinct = saved(lists.where("low < high").groupBy("members", "low", "high", "mark")
-                     .agg(F.min("key").alias("key")).select("key", "members"), "posting-lists")
-    blocks = in_blocks(possible_rows(postings, distinct, "key").join(distinct, "key"), "members")
+                     .agg(F.min("key").alias("key")).select("key", F.col("members").alias("size")),
+                     "posting-lists")
+    members = saved(possible_rows(postings, distinct, "key").join(distinct, "key").select(
+        F.col("key").alias("group"), "doc_id", "size"), "list-members")
+    bitmaps = indexed.select("doc_id", "n_shingles", "bitmap")
 
-    def compare(table: pa.Table) -> pa.Table:
-        near = near_by_bitmap(np.asarray(table["n_shingles"]), table["bitmap"].to_pylist(), percent)
-        return connecting_links(np.asarray(table["doc_id"]), near)
+    def near(table: pa.Table) -> np.ndarray:
+        return near_by_bitmap(np.asarray(table["n_shingles"]), table["bitmap"].to_pylist(), percent)
 
-    small = blocks.join(indexed.select("doc_id", "n_shingles", "bitmap"), "doc_id")
-    return connected_components(small.groupBy("key", "first", "second").applyInArrow(
-        compare, "a long, b long"))
+    return connected_members(members, lambda rows: rows.join(bitmaps, "doc_id"), near)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -234,24 +290,23 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def exact_links(documents: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the similar documents of each cluster."""
-    sizes = saved(clusters.groupBy("root").agg(F.count("*").alias("members")), "cluster-sizes")
-    members = saved(clusters.join(sizes, "root").withColumnRenamed("id", "doc_id"), "clusters")
+def similar_in_clusters(documents: DataFrame, clusters: DataFrame, size: int,
+                        percent: int) -> DataFrame:
+    """Components of the documents of each cluster whose sets are similar."""
+    sizes = clusters.groupBy("root").agg(F.count("*").alias("size"))
+    members = saved(clusters.join(sizes, "root").select(
+        F.col("root").alias("group"), F.col("id").alias("doc_id"), "size"), "clusters")
     texts = possible_rows(documents, members.select("doc_id"), "doc_id").join(
-        members, "doc_id").select("doc_id", "text", "root", "members")
+        members.select("doc_id"), "doc_id", "left_semi")
 
     def pack(column: pa.Array) -> list[pa.Array]:
         return [pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary())]
 
-    def compare(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(t.as_py(), dtype=np.uint64) for t in table["tokens"]]
-        return connecting_links(np.asarray(table["doc_id"]), linked(sets, percent))
+    def near(table: pa.Table) -> np.ndarray:
+        return linked([np.frombuffer(t.as_py(), dtype=np.uint64) for t in table["tokens"]], percent)
 
-    packed = add_text_columns(texts, "text", [StructField("tokens", BinaryType())], pack,
-                              keep=["doc_id", "root", "members"])
-    return in_blocks(packed, "members").groupBy("root", "first", "second").applyInArrow(
-        compare, "a long, b long")
+    packed = add_text_columns(texts, "text", [StructField("tokens", BinaryType())], pack, keep=["doc_id"])
+    return connected_members(members, lambda rows: rows.join(packed, "doc_id"), near)
 
 
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS,
@@ -268,7 +323,7 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS,
     one_each = saved(members.where("doc_id = class_id").select(
         "doc_id", "n_shingles", "bitmap", "keys"), "shingle-sets")
     clusters = candidate_clusters(one_each, percent)
-    roots = connected_components(exact_links(documents, clusters, size, percent))
+    roots = similar_in_clusters(documents, clusters, size, percent)
     return members.join(roots, members.class_id == roots.id, "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "class_id", "doc_id").alias("component_id"))
 

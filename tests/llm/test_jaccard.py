@@ -97,3 +97,21 @@ def test_components_of_paths_stars_and_cycles(spark):
     got = {r.id: r.root for r in out.collect()}
     assert got == {i: 1 for i in range(1, 61)} | {i: 100 for i in range(100, 140)} | \
         {200: 200, 203: 200, 205: 200}
+
+
+def test_rows_grow_with_the_size_of_a_group_of_near_copies(spark, documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 8)
+    compared, links = [], jaccard.block_links
+
+    def counted(members, keys, near):
+        compared[-1] += members.count()
+        return links(members, keys, near)
+
+    monkeypatch.setattr(jaccard, "block_links", counted)
+    for copies in (60, 120):
+        base = [f"w{i}" for i in range(200)]
+        texts = [" ".join([*base[:i], f"x{i}", *base[i + 1:]]) for i in range(copies)]
+        compared.append(0)
+        found = similar_documents(documents(enumerate(texts))).collect()
+        assert {r.component_id for r in found} == {0}
+    assert compared[1] < 2.7 * compared[0]
