@@ -91,8 +91,10 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         if level > 1:
             inside = inside.where(F.shiftright("hash", shift + BUCKET_BITS)
                                   == F.shiftright("threshold", shift + BUCKET_BITS))
-        histogram = inside.groupBy("source", "budget", F.shiftright("hash", shift).alias("bucket")
-                                   ).agg(F.sum("size").alias("size"))
+        # Without a budget the threshold stays; a higher one would take blank documents more.
+        histogram = inside.where("budget > 0").groupBy(
+            "source", "budget", F.shiftright("hash", shift).alias("bucket")).agg(
+            F.sum("size").alias("size"))
         running = F.sum("size").over(Window.partitionBy("source").orderBy("bucket"))
         over = histogram.withColumn("upto", running).where(F.col("upto") > F.col("budget"))
         boundary = over.groupBy("source").agg(F.min_by(F.struct(

@@ -55,3 +55,9 @@ def test_mix_repeats_and_drops_whole_documents(spark):
     counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert counts == {i: n for i, n in times.items() if n}
     assert mix_documents(df.limit(0)).count() == 0
+
+
+def test_blank_documents_are_taken_no_more_often_than_others(spark):
+    rows = [(i, "w" if i % 20 == 19 else "", "small") for i in range(200)] + [(999, "w " * 5000, "large")]
+    sizes, plan = plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.times for r in with_times(sizes, plan).where("source = 'small'").collect()} == {2}
