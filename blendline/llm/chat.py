@@ -98,7 +98,7 @@ def format_conversations(turns: DataFrame, vocabulary: str) -> DataFrame:
     template = Template(vocabulary)
     own = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
     parts = format_turns(turns, template, vocabulary).select(
-        "conv_id", own.alias("own"), F.struct("turn", "role", "text", "shown", "ids").alias("part"))
+        "conv_id", own.alias("own"), F.struct("turn", "role", "shown", "ids").alias("part"))
     whole = parts.groupBy("conv_id", "own").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     return loss_masks(whole.select(
         "conv_id", F.array_join("parts.shown", "").alias("text"),
