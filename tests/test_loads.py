@@ -6,7 +6,8 @@ import itertools
 import pytest
 
 from blendline.operators import runs
-from blendline.plans.load import Loader, backfill_history, sync_source, sync_sources
+from blendline.plans.load import (Loader, backfill_history, rebuilt_facts, sync_source,
+                                  sync_sources)
 from blendline.registry import Field, Registry
 from blendline.schema import METRICS_SCHEMA
 from blendline.session import run_folder, temporary_settings
@@ -169,3 +170,18 @@ def test_a_load_counts_rejects_and_survives_a_failing_check(spark, monkeypatch):
     assert (result.status, result.rows_written, result.rows_rejected) == ("success", 1, 1)
     log = runs.run_log(load.run_log.events()).collect()
     assert [(r.status, r.rows_written) for r in log] == [("success", 1)]
+
+
+def test_history_is_rebuilt_from_the_newest_whole_extract_of_each_day(spark):
+    """A newer extract leaves the 3rd empty; the newest has a broken page. Account t is not
+    configured."""
+    pages = [page(1, search_rows(("2024-11-02", 1), ("2024-11-02", 1), ("2024-11-03", 1), ("2024-11-04", 1))),
+             page(2, '{"rows":[]}', first=D(2024, 11, 3)), page(3, search_rows(("2024-11-02", 3))),
+             page(3, "{", 1), page(4, search_rows(("2024-11-02", 4)), account="t")]
+    accounts = spark.createDataFrame([("s", "gsc", "Shop", *[None] * 4)], ACCOUNTS)
+    registry = Registry([Field("gsc", "core", 1, "date", "date", True, False)])
+    landed = spark.createDataFrame(pages, PAGES)
+    got = rebuilt_facts(landed, accounts, registry).collect()
+    assert [(r.account_name, r.date.day, r.clicks) for r in got] == [("Shop", 2, 1)] * 2
+    with pytest.raises(ValueError, match="gsc/weather"):
+        rebuilt_facts(landed, accounts, registry, {"gsc": ["weather"]})
