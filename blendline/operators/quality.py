@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blendline.functions.numbers import change_pct
+from blendline.functions.numbers import change_pct, lenient_double
 from blendline.schema import (BACKFILL_CHUNK_DAYS, DEFAULT_LAG_DAYS, EXPECTED_LAG_DAYS,
                               METRICS_COLUMNS, SOURCES)
 from blendline.sources.tables import report_is
@@ -31,6 +31,10 @@ OVERCOUNT_RULES = {
     ("gsc", "countries"): "clicks",
 }
 
+# Weeks that tell what is usual for a weekday, and how many of them must have data.
+USUAL_WEEKS, LEAST_WEEKS = 8, 4
+
+
 def known_sources(spark, sources=SOURCES) -> DataFrame:
     """A one-column frame of source names, built as a literal on the JVM."""
     return spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"))
@@ -344,3 +348,30 @@ def reconcile_daily(measured: DataFrame, stored: DataFrame, metric: str) -> Data
         F.col("stored").cast("long").alias(f"stored_{metric}"),
         diff.cast("long").alias("difference"),
         change_pct(F.col("measured"), F.col("stored")).alias("difference_pct"))
+
+
+def unusual_days(metrics: DataFrame) -> DataFrame:
+    """Days on which an account's traffic broke with its own weekday pattern.
+
+    A day is compared with the median of the same weekday in the eight weeks before. It is
+    ``low`` below half of that and ``high`` above twice; with fewer than four of those days
+    it is not judged. Traffic is sessions for web analytics, views for video channels and
+    clicks elsewhere. Later days never change a verdict.
+    """
+    traffic = (F.when(F.col("source") == "ga4", F.col("sessions").cast("double"))
+               .when(F.col("source") == "youtube", lenient_double(F.col("extras")["views"]))
+               .otherwise(F.col("clicks").cast("double")))
+    days = metrics.where(report_is("core")).groupBy("source", "account_id", "date").agg(
+        F.sum(traffic).alias("value")).where("value is not null")
+    number = F.unix_date("date")
+    weeks_before = Window.partitionBy("source", "account_id", F.pmod(number, F.lit(7))).orderBy(
+        number).rangeBetween(-7 * USUAL_WEEKS, -7)
+    judged = days.withColumn("past", F.sort_array(F.collect_list("value").over(weeks_before)))
+    weeks = F.size("past")
+    middle = [F.get("past", F.floor((weeks - odd) / 2).cast("int")) for odd in (1, 0)]
+    return judged.where(weeks >= LEAST_WEEKS).withColumn(
+        "usual", (middle[0] + middle[1]) / 2).withColumn(
+        "direction", F.when(F.col("value") < F.col("usual") / 2, F.lit("low"))
+        .when(F.col("value") > F.col("usual") * 2, F.lit("high"))).where(
+        "direction is not null").select("source", "account_id", "date", "value", "usual",
+                                        weeks.alias("weeks"), "direction")

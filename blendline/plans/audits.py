@@ -384,3 +384,25 @@ SELECT id, source, started_at::DATE AS day, status, rows_written, rows_held, unr
            AS partial
 FROM sync_runs LEFT JOIN h USING (source, date_from, date_to)
 """
+
+
+def unusual_days_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an account's traffic broke with its own weekday pattern."""
+    return quality.unusual_days(read_metrics(spark, folder))
+
+
+UNUSUAL_DAYS_SQL = """
+WITH v AS (
+  SELECT source, account_id, date,
+         sum(CASE source WHEN 'ga4' THEN sessions WHEN 'youtube' THEN
+             try_cast(extras['views'] AS DOUBLE) ELSE clicks END)::DOUBLE AS value
+  FROM metrics WHERE coalesce(report, 'core') = 'core' GROUP BY ALL HAVING value IS NOT NULL),
+u AS (
+  SELECT a.source, a.account_id, a.date, a.value, median(b.value) AS usual,
+         count(*)::INTEGER AS weeks
+  FROM v a JOIN v b ON a.source = b.source AND a.account_id = b.account_id
+    AND a.date - b.date BETWEEN 7 AND 56 AND (a.date - b.date) % 7 = 0
+  GROUP BY ALL HAVING count(*) >= 4)
+SELECT *, CASE WHEN value < usual / 2 THEN 'low' ELSE 'high' END AS direction
+FROM u WHERE value < usual / 2 OR value > usual * 2
+"""

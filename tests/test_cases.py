@@ -194,3 +194,20 @@ def test_an_export_with_a_problem_writes_no_file(spark):
     assert [(r.name, r.rows) for r in results] == [("bad", None), ("good", 1)]
     assert "field:clikcs" in results[0].error
     assert not path_exists(spark, f"{folder}/bad.csv") and path_exists(spark, f"{folder}/good.csv")
+
+
+def test_unusual_days_against_the_same_weekday(spark):
+    """Nine Mondays of one account: 10 clicks each, then 21 (high); Tuesdays have too few weeks."""
+    monday = D(2025, 1, 6)
+    rows = [("gsc", "a", monday + dt.timedelta(weeks=i), 10) for i in range(8)]
+    rows += [("gsc", "a", monday + dt.timedelta(weeks=8), 21), ("gsc", "a", monday + dt.timedelta(8), 10),
+             ("gsc", "a", monday + dt.timedelta(15), 90), ("gsc", "b", monday, None)]
+    # The tenth Monday is low against a median that the high one does not move.
+    rows += [("gsc", "a", monday + dt.timedelta(weeks=9), 4)]
+    metrics = spark.createDataFrame(rows, "source string, account_id string, date date, clicks long"
+                                    ).selectExpr("*", "null report", "cast(null as long) sessions",
+                                                 "cast(map() as map<string,string>) extras")
+    assert [(r.date, r.value, r.usual, r.weeks, r.direction)
+            for r in quality.unusual_days(metrics).orderBy("date").collect()] == [
+        (monday + dt.timedelta(weeks=8), 21.0, 10.0, 8, "high"),
+        (monday + dt.timedelta(weeks=9), 4.0, 10.0, 8, "low")]
