@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendline.functions.numbers import whole_number
+from blendline.operators.normalize import normalize
+from blendline.registry import Registry
 from blendline.sources import payloads as pl
 
 EXTRACT_KEY = ["source", "report", "account_id", "extract_id"]
@@ -83,10 +85,10 @@ def other_bucket_counts(ga4_pages: DataFrame) -> DataFrame:
 
     Each landed page is counted where it lies; the per-page counts are then
     deduplicated by page (a page landed twice counts once) and summed."""
-    parsed = pl.parse_pages(ga4_pages, "ga4").where(F.col("doc").isNotNull())
-    names = F.transform(F.col("doc.metricHeaders"), lambda h: h["name"])
+    parsed = pl.parse_pages(ga4_pages, "ga4").where(F.col("doc.ga4").isNotNull())
+    names = F.transform(F.col("doc.ga4.metricHeaders"), lambda h: h["name"])
     idx = F.array_position(names, "sessions")
-    rows = F.col("doc.rows")
+    rows = F.col("doc.ga4.rows")
     other = F.filter(rows, lambda r: pl.is_other_row(r))
     sessions = F.aggregate(
         other, F.lit(None).cast("long"),
@@ -110,14 +112,21 @@ def other_bucket_counts(ga4_pages: DataFrame) -> DataFrame:
         .cast("long").alias("dropped_sessions"))
 
 
-def union_sources(pages: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per data row of every valid page of a configured account, across all
-    sources and reports, without deduplicating rows; ga4 '(other)' rows dropped.
-    ``date`` is the row's own date."""
+def union_sources(pages: DataFrame, accounts: DataFrame, registry: Registry,
+                  reports: list[str] | None = None) -> DataFrame:
+    """All landed rows of configured accounts as unified fact rows of one table, with their
+    ``extract_id`` and ``page``: every source, the given reports (all by default), windows
+    that overlap included. ga4 '(other)' rows are dropped.
+
+    ``pages`` are distinct. A report that no source declares is an error.
+    """
+    unknown = set(reports or ()) - {report for _, report in registry.reports()}
+    if unknown:
+        raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
     configured = accounts.select("source", "account_id").distinct()
-    return checked_pages(pages, drop_other=True).join(
-        configured, ["source", "account_id"], "left_semi").select(
-        "extract_id", "page", "source", "report", "account_id", F.explode("dates").alias("date"))
+    chosen = pages.where(F.col("report").isin(list(reports))) if reports else pages
+    named = pl.with_accounts(chosen.join(configured, ["source", "account_id"], "left_semi"), accounts)
+    return normalize(pl.loose_rows(named, registry=registry), keep=("extract_id", "page"))
 
 
 def held_rows(pages: DataFrame) -> DataFrame:

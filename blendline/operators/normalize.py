@@ -77,11 +77,20 @@ def row_errors(loose: DataFrame) -> Column:
     return F.array_sort(F.filter(F.array(*checks), lambda e: e.isNotNull()))
 
 
+def _checked(loose: DataFrame, rejected: bool) -> DataFrame:
+    """Loose rows with their ``errors``, either the rejected or the valid ones.
+
+    Rows are picked by exploding, since a filter would be pushed below the parsing of the
+    fields and parse them anew for every check.
+    """
+    wanted = F.filter(F.array(row_errors(loose)), lambda errors: (F.size(errors) > 0) == rejected)
+    return loose.select("*", F.explode(wanted).alias("errors"))
+
+
 def validate_rows(loose: DataFrame, keep=("extract_id", "page", "row_no", "source",
                                           "report")) -> DataFrame:
     """Rejected loose rows with their reasons; valid rows do not appear."""
-    checked = loose.select(*keep, row_errors(loose).alias("errors"))
-    return checked.where(F.size("errors") > 0)
+    return _checked(loose, rejected=True).select(*keep, "errors")
 
 
 class RejectedRows(ValueError):
@@ -91,10 +100,8 @@ class RejectedRows(ValueError):
 def accept_rows(loose: DataFrame, strict: bool = False) -> DataFrame:
     """Loose rows that pass validation. In strict mode any reject fails the
     whole batch (the check stops at the first reject found)."""
-    errors = row_errors(loose)
     if strict:
-        bad = loose.where(F.size(errors) > 0).limit(1).collect()
-        if bad:
+        if not _checked(loose, rejected=True).isEmpty():
             raise RejectedRows("rows failed validation; see validate_rows for the reasons")
         return loose
-    return loose.where(F.size(errors) == 0)
+    return _checked(loose, rejected=False).drop("errors")

@@ -12,7 +12,9 @@ built-in expressions, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,15 +151,27 @@ def json_is_valid(text: Column) -> Column:
     return F.coalesce(F.size(boxed) == 1, F.lit(False))
 
 
-def parse_pages(pages: DataFrame, source: str) -> DataFrame:
-    """Add ``doc`` (the parsed body), ``valid`` (the body is JSON) and
-    ``is_array`` to pages of one source."""
+def parse_pages(pages: DataFrame, *sources: str) -> DataFrame:
+    """Add ``valid`` (the body is JSON) and ``doc``, a struct with the parsed body under
+    the name of its source; NULL if it does not have the shape of that source."""
     text = F.col("payload")
-    schema = OBJECT_SCHEMAS.get(source) or ARRAY_SCHEMAS[source]
     is_array = F.ltrim(text).startswith("[")
-    checked = pages.withColumn("valid", json_is_valid(text)).withColumn("is_array", is_array)
-    fits = F.col("valid") & (F.col("is_array") == F.lit(source in ARRAY_SCHEMAS))
-    return checked.withColumn("doc", F.when(fits, F.from_json(text, schema)))
+    docs = []
+    for source in sources:
+        fits = F.col("valid") & (F.col("source") == source) & (
+            is_array == F.lit(source in ARRAY_SCHEMAS))
+        schema = OBJECT_SCHEMAS.get(source) or ARRAY_SCHEMAS[source]
+        docs.append(F.when(fits, F.from_json(text, schema)).alias(source))
+    return pages.withColumn("valid", json_is_valid(text)).withColumn("doc", F.struct(*docs))
+
+
+class PageRows(NamedTuple):
+    """How to read the rows of one source's pages: the array of ``rows`` in a parsed page,
+    the ``fields_of`` a row as a map, and columns of the page that these need."""
+
+    rows: Column
+    fields_of: Callable[[Column], Column]
+    helpers: dict[str, Column] = {}
 
 
 def _pairs(names: Column, values: Column, value_of) -> Column:
@@ -178,61 +192,38 @@ def entries_to_map(entries: Column) -> Column:
     return F.map_from_entries(F.filter(firsts, lambda e: e["key"].isNotNull()))
 
 
-def _loose(pages: DataFrame, rows: Column, fields_of, keep=(), row_filter=None) -> DataFrame:
-    """Explode page rows with their position in the page and build the field
-    map; ``keep`` names helper columns the field builder reads."""
-    exploded = pages.select(*PAGE_COLUMNS, "account_name", "conversion_actions", *keep,
-                            F.posexplode(rows).alias("row_no", "row"))
-    if row_filter is not None:
-        exploded = exploded.where(~row_filter(F.col("row")))
-    return exploded.select(*PAGE_COLUMNS, "account_name", F.col("row_no").cast("int"),
-                           fields_of(F.col("row"), exploded).alias("fields"))
-
-
-def _fast_map(names: Column, values: Column, slow: Column) -> Column:
-    """``map_from_arrays`` when the page's names are distinct and the row has a
-    value for each (a native expression); otherwise the general pairing."""
-    n = F.size(names)
-    fits = F.col("_unique") & (F.size(values) >= n)
-    return F.when(fits, F.map_from_arrays(names, F.slice(values, 1, n))).otherwise(slow)
-
-
-def ga4_loose_rows(pages: DataFrame, registry: Registry, drop_other: bool = True) -> DataFrame:
-    """Loose rows of ga4 pages: headers paired with values, native names
-    renamed to unified ones per report, '(other)' rows dropped.
+def ga4_rows(registry: Registry) -> PageRows:
+    """ga4 pages: headers paired with values, native names renamed to unified ones per report.
 
     Header names are renamed once per page; each row then pairs values with
     the page's names natively, falling back to an element-wise pairing only
     for rows with missing values or pages with repeated header names.
     """
-    parsed = parse_pages(pages, "ga4").where(F.col("doc").isNotNull())
-    renames = {}
-    for source, report in registry.reports():
-        if source == "ga4":
-            renames[report] = registry.rename_map(source, report)
+    renames = {report: registry.rename_map(source, report)
+               for source, report in registry.reports() if source == "ga4"}
     lookup = F.try_element_at(_nested_lookup(renames), F.col("report"))
 
     def unified(names: Column) -> Column:
         return F.transform(names, lambda n: F.coalesce(F.try_element_at(lookup, n), n))
 
-    parsed = (parsed.withColumn("_dims", unified(F.col("doc.dimensionHeaders.name")))
-              .withColumn("_mets", unified(F.col("doc.metricHeaders.name"))))
-    parsed = parsed.withColumn("_names", F.concat("_dims", "_mets")).withColumn(
-        "_unique", F.size(F.array_distinct("_names")) == F.size("_names"))
+    dims, mets = (unified(F.col(f"doc.ga4.{kind}Headers.name")) for kind in ("dimension", "metric"))
 
-    def fields_of(row: Column, df: DataFrame) -> Column:
+    def fields_of(row: Column) -> Column:
         dv, mv = row["dimensionValues"]["value"], row["metricValues"]["value"]
         slow = entries_to_map(F.concat(_pairs(F.col("_dims"), dv, lambda v: v),
                                        _pairs(F.col("_mets"), mv, lambda v: v)))
         nd, nm = F.size("_dims"), F.size("_mets")
-        fits = F.col("_unique") & (F.size(dv) >= nd) & (F.size(mv) >= nm)
-        fast = F.map_from_arrays(F.col("_names"), F.concat(F.slice(dv, 1, nd),
-                                                           F.slice(mv, 1, nm)))
+        names = F.concat("_dims", "_mets")
+        fits = F.col("_headers_differ") & (F.size(dv) >= nd) & (F.size(mv) >= nm)
+        fast = F.map_from_arrays(names, F.concat(F.slice(dv, 1, nd), F.slice(mv, 1, nm)))
         return F.when(fits, fast).otherwise(slow)
 
-    return _loose(parsed, F.col("doc.rows"), fields_of, keep=("_dims", "_mets", "_names",
-                                                               "_unique"),
-                  row_filter=is_other_row if drop_other else None)
+    return PageRows(F.col("doc.ga4.rows"), fields_of, {
+        "_dims": dims, "_mets": mets, "_headers_differ": _all_differ(F.concat(dims, mets))})
+
+
+def _all_differ(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) == F.size(names)
 
 
 def is_other_row(row: Column) -> Column:
@@ -253,54 +244,50 @@ def _nested_lookup(renames: dict[str, dict[str, str]]) -> Column:
     return F.create_map(*parts)
 
 
-def gsc_loose_rows(pages: DataFrame) -> DataFrame:
-    """Loose rows of search-console pages: keys[0] is the date, keys[1] the
-    report's breakdown dimension; numbers keep their JSON text."""
-    parsed = parse_pages(pages, "gsc").where(F.col("doc").isNotNull())
+def gsc_rows() -> PageRows:
+    """Search-console pages: keys[0] is the date, keys[1] the report's breakdown
+    dimension; numbers keep their JSON text."""
     dim = F.lit(None).cast(S)
     for report, name in sorted(GSC_BREAKDOWN_DIMENSION.items()):
         dim = F.when(F.col("report") == report, F.lit(name)).otherwise(dim)
-    parsed = parsed.withColumn("_dim", dim)
 
-    def fields_of(row: Column, df: DataFrame) -> Column:
+    def fields_of(row: Column) -> Column:
         keys = F.get(row["keys"], 0), F.get(row["keys"], 1)
         metrics = [row[m] for m in ("clicks", "impressions", "ctr", "position")]
         names = [F.lit(n) for n in ("date", "clicks", "impressions", "ctr", "position")]
         core = F.map_from_arrays(F.array(*names), F.array(keys[0], *metrics))
-        breakdown = F.map_from_arrays(F.array(*names, F.col("_dim")),
+        breakdown = F.map_from_arrays(F.array(*names, F.col("_breakdown")),
                                       F.array(keys[0], *metrics, keys[1]))
-        return F.when(F.col("_dim").isNull(), core).otherwise(breakdown)
+        return F.when(F.col("_breakdown").isNull(), core).otherwise(breakdown)
 
-    return _loose(parsed, F.col("doc.rows"), fields_of, keep=("_dim",))
+    return PageRows(F.col("doc.gsc.rows"), fields_of, {"_breakdown": dim})
 
 
-def youtube_loose_rows(pages: DataFrame, registry: Registry | None = None) -> DataFrame:
-    """Loose rows of channel report pages: column headers paired with cells,
-    ``day`` as the date and the four metrics as their text."""
-    parsed = parse_pages(pages, "youtube").where(F.col("doc.rows").isNotNull())
+def youtube_rows(registry: Registry | None = None) -> PageRows:
+    """Channel report pages: column headers paired with cells, ``day`` as the date
+    and the four metrics as their text."""
     renames = {"day": "date", "estimatedMinutesWatched": "watch_minutes",
                "subscribersGained": "subscribers_gained"}
     if registry is not None:
         renames.update(registry.rename_map("youtube", "core"))
     lookup = F.create_map(*[F.lit(x) for kv in sorted(renames.items()) for x in kv])
-    names = F.transform(F.col("doc.columnHeaders.name"),
+    names = F.transform(F.col("doc.youtube.columnHeaders.name"),
                         lambda n: F.coalesce(F.try_element_at(lookup, n), n))
-    parsed = parsed.withColumn("_names", names).withColumn(
-        "_unique", F.size(F.array_distinct("_names")) == F.size("_names"))
-
-    def fields_of(row: Column, df: DataFrame) -> Column:
-        slow = entries_to_map(_pairs(F.col("_names"), row, lambda v: v))
-        return _fast_map(F.col("_names"), row, slow)
 
-    return _loose(parsed, F.col("doc.rows"), fields_of, keep=("_names", "_unique"))
+    def fields_of(row: Column) -> Column:
+        n = F.size("_columns")
+        return F.when(F.col("_columns_differ") & (F.size(row) >= n),
+                      F.map_from_arrays("_columns", F.slice(row, 1, n))).otherwise(
+            entries_to_map(_pairs(F.col("_columns"), row, lambda v: v)))
 
+    return PageRows(F.col("doc.youtube.rows"), fields_of,
+                    {"_columns": names, "_columns_differ": _all_differ(names)})
 
-def google_ads_loose_rows(pages: DataFrame) -> DataFrame:
-    """Loose rows of search-ads pages read by their dotted keys; spend is
-    cost in micros divided by one million."""
-    parsed = parse_pages(pages, "google_ads").where(F.col("doc").isNotNull())
 
-    def fields_of(row: Column, df: DataFrame) -> Column:
+def google_ads_rows() -> PageRows:
+    """Search-ads pages, read by their dotted keys; spend is cost in micros divided by one
+    million."""
+    def fields_of(row: Column) -> Column:
         micros = lenient_double(row["metrics.cost_micros"])
         # A cost that is not a number stays as it is, for validation to reject.
         spend = F.coalesce((micros / F.lit(1_000_000.0)).cast(S), row["metrics.cost_micros"])
@@ -311,7 +298,7 @@ def google_ads_loose_rows(pages: DataFrame) -> DataFrame:
                     row["metrics.impressions"], row["metrics.clicks"], spend,
                     row["metrics.conversions"], row["metrics.conversions_value"]))
 
-    return _loose(parsed, F.col("doc"), fields_of)
+    return PageRows(F.col("doc.google_ads"), fields_of)
 
 
 def meta_conversions(actions: Column, wanted: Column) -> Column:
@@ -331,12 +318,10 @@ def actions_type() -> T.ArrayType:
                                      T.StructField("value", S)]))
 
 
-def meta_ads_loose_rows(pages: DataFrame) -> DataFrame:
-    """Loose rows of social-ads insight pages; conversions count the
-    account's configured action types (or the defaults)."""
-    parsed = parse_pages(pages, "meta_ads").where(F.col("doc").isNotNull())
-
-    def fields_of(row: Column, df: DataFrame) -> Column:
+def meta_ads_rows() -> PageRows:
+    """Social-ads insight pages; conversions count the account's configured action types
+    (or the defaults)."""
+    def fields_of(row: Column) -> Column:
         conversions = meta_conversions(row["actions"], F.col("conversion_actions"))
         return F.map_from_arrays(
             F.array(*[F.lit(n) for n in ("date", "campaign_id", "campaign", "impressions",
@@ -344,27 +329,57 @@ def meta_ads_loose_rows(pages: DataFrame) -> DataFrame:
             F.array(row["date_start"], row["campaign_id"], row["campaign_name"],
                     row["impressions"], row["clicks"], row["spend"], conversions))
 
-    return _loose(parsed, F.col("doc"), fields_of)
+    return PageRows(F.col("doc.meta_ads"), fields_of)
 
 
-def loose_rows(pages: DataFrame, source: str, registry: Registry | None = None,
-               drop_other: bool = True) -> DataFrame:
-    """Loose rows of one source's pages (``pages`` must carry account columns
-    from :func:`with_accounts`)."""
-    pages = pages.where(F.col("source") == source)
+def page_rows(source: str, registry: Registry | None = None) -> PageRows:
+    """How to read the pages of a source."""
     if source == "ga4":
         if registry is None:
             raise ValueError("ga4 pages need the field registry to rename fields")
-        return ga4_loose_rows(pages, registry, drop_other)
-    if source == "gsc":
-        return gsc_loose_rows(pages)
+        return ga4_rows(registry)
     if source == "youtube":
-        return youtube_loose_rows(pages, registry)
-    if source == "google_ads":
-        return google_ads_loose_rows(pages)
-    if source == "meta_ads":
-        return meta_ads_loose_rows(pages)
-    raise ValueError(f"unknown source {source!r}")
+        return youtube_rows(registry)
+    known = {"gsc": gsc_rows, "google_ads": google_ads_rows, "meta_ads": meta_ads_rows}
+    if source not in known:
+        raise ValueError(f"unknown source {source!r}")
+    return known[source]()
+
+
+def loose_rows(pages: DataFrame, source: str | None = None, registry: Registry | None = None,
+               drop_other: bool = True) -> DataFrame:
+    """Loose rows of one source's pages, or without a ``source`` of all pages in one pass
+    (``pages`` must carry account columns from :func:`with_accounts`)."""
+    sources = [source] if source else [*OBJECT_SCHEMAS, *ARRAY_SCHEMAS]
+    readers = {name: page_rows(name, registry) for name in sources}
+    helpers = {name: column for reader in readers.values()
+               for name, column in reader.helpers.items()}
+    parsed = parse_pages(pages.where(F.col("source").isin(sources)), *sources).withColumns(helpers)
+    rows = {name: reader.rows for name, reader in readers.items()}
+    if source is None:
+        # Rows of different shapes share one column: a struct with a place for each source.
+        kinds = {f.name: f.dataType.elementType for f in parsed.select(
+            *(r.alias(name) for name, r in rows.items())).schema}
+
+        def placed(name: str) -> Column:
+            return F.transform(rows[name], lambda r: F.struct(*(
+                (r if other == name else F.lit(None).cast(kind)).alias(other)
+                for other, kind in kinds.items())))
+
+        found = F.coalesce(*(placed(name) for name in sources))
+    else:
+        found = rows[source]
+    exploded = parsed.select(*PAGE_COLUMNS, "account_name", "conversion_actions", *helpers,
+                             F.posexplode(found).alias("row_no", "row"))
+    row_of = {name: F.col("row") if source else F.col("row")[name] for name in sources}
+    if drop_other and "ga4" in sources:
+        exploded = exploded.where(~is_other_row(row_of["ga4"]))
+    fields = readers[sources[0]].fields_of(row_of[sources[0]])
+    if source is None:
+        fields = F.coalesce(*(F.when(F.col("source") == name, readers[name].fields_of(row_of[name]))
+                              for name in sources))
+    return exploded.select(*PAGE_COLUMNS, "account_name", F.col("row_no").cast("int"),
+                           fields.alias("fields"))
 
 
 def row_date_text(source: str, doc: Column, drop_other: bool = False) -> Column:
