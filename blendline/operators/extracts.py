@@ -4,10 +4,10 @@ the union of every configured account's rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendline.functions.numbers import whole_number
+from blendline.functions.numbers import lenient_double, whole_number
 from blendline.operators.normalize import normalize
 from blendline.registry import Registry
 from blendline.sources import payloads as pl
@@ -189,3 +189,38 @@ def newest_extract_pages(pages: DataFrame, source: str, reports, date_from, date
         "source", "report", "account_id", F.col("w.extract_id").alias("extract_id"),
         F.col("w.ok").alias("extract_ok"))
     return checked.join(newest, EXTRACT_KEY, "inner")
+
+
+def restatement_by_age(pages: DataFrame, accounts: DataFrame | None,
+                       registry: Registry) -> DataFrame:
+    """How far early figures for a day were from the final ones, per source and by the age of
+    the day when they landed. It tells how many days each load must repeat.
+
+    A reading is what one core extract reports for a day of its window: clicks of search
+    sites, views of video channels, conversions elsewhere. The reading that landed last is
+    final. ``pages`` are distinct; extracts with an unreadable page are left out.
+    """
+    extract = ["source", "account_id", "extract_id"]
+    core = pages.where("report = 'core'")
+    landed = core.select(*extract, "landed_at", pl.json_is_valid(F.col("payload")).alias("valid")
+                         ).groupBy(*extract).agg(F.max("landed_at").alias("landed"),
+                                                 F.bool_and("valid").alias("ok")).where("ok")
+    rows = normalize(pl.loose_rows(pl.with_accounts(core, accounts), registry=registry),
+                     keep=("extract_id", "date_from", "date_to"))
+    figure = (F.when(F.col("source") == "gsc", F.col("clicks").cast("double"))
+              .when(F.col("source") == "youtube", lenient_double(F.col("extras")["views"]))
+              .otherwise(F.col("conversions")))
+    inside = F.col("date").between(F.col("date_from"), F.col("date_to"))
+    readings = rows.groupBy(*extract, "date").agg(
+        F.sum(F.when(inside, F.coalesce(figure, F.lit(0.0)))).alias("figure")).where(
+        "figure is not null").join(landed, extract)
+    # A day is read by the few extracts whose windows hold it, so these groups stay small.
+    of_day = Window.partitionBy("source", "account_id", "date")
+    last = F.max(F.struct("landed", "extract_id", "figure")).over(of_day)
+    early = readings.withColumn("last", last).where("extract_id <> last.extract_id")
+    final = F.col("last.figure")
+    revised = F.abs(F.col("figure") - final) > 1e-9 * F.greatest(F.abs(final), F.lit(1.0))
+    return early.groupBy("source", F.date_diff(F.to_date("landed"), "date").alias("age_days")).agg(
+        F.count("*").alias("readings"), F.sum("figure").alias("early_total"),
+        F.sum(final).alias("final_total"), F.count_if(revised).alias("revised")).withColumn(
+        "share", F.try_divide("early_total", "final_total"))

@@ -211,3 +211,46 @@ def test_unusual_days_against_the_same_weekday(spark):
             for r in quality.unusual_days(metrics).orderBy("date").collect()] == [
         (monday + dt.timedelta(weeks=8), 21.0, 10.0, 8, "high"),
         (monday + dt.timedelta(weeks=9), 4.0, 10.0, 8, "low")]
+
+
+def test_united_rows_hold_metrics_of_the_chosen_reports(spark):
+    registry = Registry([Field("gsc", "core", 0, "clicks", "clicks", False, True),
+                         Field("gsc", "queries", 0, "query", "query", True, False)])
+    body = '{"rows": [{"keys": ["2024-11-01", "%s"], "clicks": 3, "impressions": 9}]}'
+    rows = [(1, "gsc", "core", "a", body % ""), (2, "gsc", "queries", "a", body % "maps"),
+            (3, "gsc", "queries", "left out", body % "maps"),
+            (4, "youtube", "core", "c", '{"columnHeaders": [{"name": "day"}, {"name": "views"}], '
+                                        '"rows": [["2024-11-02", 7]]}')]
+    pages = spark.createDataFrame(
+        rows, "extract_id long, source string, report string, account_id string, payload string"
+    ).selectExpr("*", "0 page", "date'2024-11-01' date_from", "date'2024-11-02' date_to",
+                 "timestamp_ntz'2024-11-03 06:00:00' landed_at")
+    accounts = spark.createDataFrame([("gsc", "a", "Site"), ("youtube", "c", None)],
+                                     "source string, account_id string, label string").selectExpr(
+        "*", "cast(null as array<string>) conversion_actions")
+
+    def united(*reports):
+        return {(r.extract_id, r.account_name, str(r.date), r.clicks, r.extras.get("query"),
+                 r.extras.get("views"))
+                for r in extracts.union_sources(pages, accounts, registry, reports).collect()}
+
+    queries = {(2, "Site", "2024-11-01", 3, "maps", None)}
+    assert united("queries") == queries
+    assert united() == queries | {(1, "Site", "2024-11-01", 3, None, None),
+                                  (4, "YouTube c", "2024-11-02", None, None, "7")}
+    with pytest.raises(ValueError, match="unknown reports: visits"):
+        united("core", "visits")
+
+
+def test_early_figures_are_compared_with_the_last_landed(spark):
+    """One day of one site, read as 6, 8 and 10 clicks; a broken extract in between is left out."""
+    body = '{"rows": [{"keys": ["2024-11-01"], "clicks": %d}, {"keys": ["2024-10-01"], "clicks": 5}]}'
+    rows = [(1, T(2024, 11, 2, 6), body % 6), (2, T(2024, 11, 3, 6), body % 8),
+            (3, T(2024, 11, 3, 7), '{"rows": ['), (4, T(2024, 11, 4, 6), body % 10)]
+    pages = spark.createDataFrame(rows, "extract_id long, landed_at timestamp_ntz, payload string"
+                                  ).selectExpr("*", "0 page", "'gsc' source", "'core' report",
+                                               "'a' account_id", "date'2024-11-01' date_from",
+                                               "date'2024-11-02' date_to")
+    found = extracts.restatement_by_age(pages, None, Registry([])).orderBy("age_days").collect()
+    assert [tuple(r) for r in found] == [("gsc", 1, 1, 6.0, 10.0, 1, 0.6),
+                                         ("gsc", 2, 1, 8.0, 10.0, 1, 0.8)]
