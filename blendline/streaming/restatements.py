@@ -94,8 +94,11 @@ class StreamRestater:
         if days.isEmpty():
             return
         self.keep_stored_rows(days)
-        landed = self._state("pages", TABLE_SCHEMAS["payloads"]).join(
-            days.select(*ACCOUNT_KEY).distinct(), ACCOUNT_KEY, "left_semi")
+        spans = days.groupBy(*ACCOUNT_KEY).agg(F.min("date").alias("first_day"),
+                                               F.max("date").alias("last_day"))
+        landed = self._state("pages", TABLE_SCHEMAS["payloads"]).join(spans, ACCOUNT_KEY).where(
+            (F.col("date_from") <= F.col("last_day")) & (F.col("date_to") >= F.col("first_day"))
+        ).drop("first_day", "last_day")
         winners = latest_extracts(landed).join(days, DAY_KEY, "left_semi").checkpoint()
         kept = self._state("kept", KEPT_SCHEMA).join(
             self._state("days", DAY_SCHEMA), [*DAY_KEY, "attempt"], "left_semi").drop("attempt").join(
