@@ -350,19 +350,26 @@ def reconcile_daily(measured: DataFrame, stored: DataFrame, metric: str) -> Data
         change_pct(F.col("measured"), F.col("stored")).alias("difference_pct"))
 
 
-def unusual_days(metrics: DataFrame) -> DataFrame:
-    """Days on which an account's traffic broke with its own weekday pattern.
+def daily_traffic(metrics: DataFrame) -> DataFrame:
+    """An account's traffic per day (``value``) from core rows; days without any are left out.
 
-    A day is compared with the median of the same weekday in the eight weeks before. It is
-    ``low`` below half of that and ``high`` above twice; with fewer than four of those days
-    it is not judged. Traffic is sessions for web analytics, views for video channels and
-    clicks elsewhere. Later days never change a verdict.
+    Traffic is sessions for web analytics, views for video channels and clicks elsewhere.
     """
     traffic = (F.when(F.col("source") == "ga4", F.col("sessions").cast("double"))
                .when(F.col("source") == "youtube", lenient_double(F.col("extras")["views"]))
                .otherwise(F.col("clicks").cast("double")))
-    days = metrics.where(report_is("core")).groupBy("source", "account_id", "date").agg(
+    return metrics.where(report_is("core")).groupBy("source", "account_id", "date").agg(
         F.sum(traffic).alias("value")).where("value is not null")
+
+
+def unusual_days(metrics: DataFrame) -> DataFrame:
+    """Days on which an account's traffic broke with its own weekday pattern.
+
+    A day is compared with the median of the same weekday in the eight weeks before. It is
+    ``low`` below half of that and ``high`` above twice; with fewer than four of those days
+    it is not judged. Later days never change a verdict.
+    """
+    days = daily_traffic(metrics)
     number = F.unix_date("date")
     weeks_before = Window.partitionBy("source", "account_id", F.pmod(number, F.lit(7))).orderBy(
         number).rangeBetween(-7 * USUAL_WEEKS, -7)

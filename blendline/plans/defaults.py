@@ -11,6 +11,8 @@ from datetime import date, datetime
 
 REPORT_DAY = date(2025, 7, 4)
 REPORT_TIME = datetime(2025, 7, 4, 6, 5, 0)
+# Forecasts start a month earlier, so that the snapshot's last days show how good they are.
+FORECAST_DAY = date(2025, 6, 3)
 
 # The calendar month before the reporting day and the first half-year,
 # used by the monthly and half-year reports.

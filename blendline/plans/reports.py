@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from blendline.functions.dates import PRESETS, report_period, week_start
 from blendline.functions.numbers import lenient_double, ratio
+from blendline.operators.forecast import forecast_traffic
 from blendline.operators.query import derived_rates, filter_scope
 from blendline.operators.ranges import aggregate_per_range
 from blendline.operators.search import branded_split, branded_trend
-from blendline.plans.defaults import FIRST_HALF, LAST_MONTH, REPORT_DAY
+from blendline.plans.defaults import FIRST_HALF, FORECAST_DAY, LAST_MONTH, REPORT_DAY
 from blendline.plans.queries import load_registry
 from blendline.sources.tables import read_metrics, report_is
 
@@ -106,6 +107,11 @@ def branded_trend_job(spark: SparkSession, folder: str, date_from: date = FIRST_
     return branded_trend(read_metrics(spark, folder), date_from, date_to)
 
 
+def forecast_traffic_job(spark: SparkSession, folder: str, today: date = FORECAST_DAY) -> DataFrame:
+    """Traffic expected of every active account on each of the next 30 days."""
+    return forecast_traffic(read_metrics(spark, folder), today)
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what each report
 # returns for the default parameters.
 
