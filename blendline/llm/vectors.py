@@ -1,15 +1,19 @@
-"""Near-duplicate vectors of equal label, found by refining a neighbour graph.
+"""Near-duplicate vectors of equal label, found by refining a neighbour graph (NN-descent).
 
-Each vector keeps a short list of its nearest known neighbours. A round proposes new
-ones in two ways: vectors that fall into the same cell of random hyperplanes are
-compared, and so are the neighbours of each vector with one another (NN-descent). Short
-lists can be full of links, so all vectors that links connect where they meet are also
-noted as joined, whatever their lists hold.
+Each vector keeps a list of its nearest known neighbours. The first lists come from two
+divisions of all vectors by random hyperplanes. Then every vector brings its neighbours,
+and those that have it in their lists, together to be compared with one another: neighbours
+of neighbours are likely neighbours. Only vectors whose surroundings changed do so again.
 
-There are at least so many rounds that two linked vectors share a cell with a probability
-of ``RECALL``. Rounds then go on until one joins nothing new and, by comparison of a sample
-with all vectors, nearly all links lie within components. The members of each component
-are compared exactly, in blocks.
+Links (pairs that reach the threshold) connect vectors to components. A list that is full
+of links is saturated and would hide all others, so it is enlarged: each list has places
+for neighbours in the vector's own component and as many for vectors of other components.
+
+Recall is audited in two ways: as links may be rare, some vectors get an artificial partner
+just above the threshold that the search must find like any other, and a sample is compared
+with all vectors. The search ends when a round joins nothing and both audits are passed. If
+the lists settle before that, the vectors are divided anew. Lastly the members of each
+component are compared exactly, in blocks.
 
 Equal vectors form one class before all this. Vectors that are null, zero or hold null or
 non-finite components link with nothing, nor do vectors without a label or of different
@@ -23,22 +27,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blendline.llm.components import connected_components
+from blendline.llm.components import connected_components, lookup
 from blendline.llm.jaccard import connecting_links, in_blocks
 from blendline.llm.tables import read_table, saved
 
 THRESHOLD = 0.98
-NEIGHBOURS = 6
+#: Places in a list for vectors of the own component, and for those of others.
+NEIGHBOURS = 8
 GROUP_MEMBERS = 128
 CELL_MEMBERS = 48
-TABLES = 3
 #: Cells with too many vectors are split by up to so many more hyperplanes.
 FINER_BITS = 16
 AUDITED = 256
 RECALL = 0.99
+#: Lists have settled when fewer than this share of their entries are new.
+SETTLED = 0.3
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -65,39 +72,27 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(len(column), -1)
 
 
-def tables_needed(bits: int, threshold: float) -> int:
-    """How many hyperplane tables let linked vectors share a cell nearly always."""
-    together = (1 - math.acos(threshold) / math.pi) ** bits
-    return math.ceil(math.log(1 - RECALL) / math.log1p(-together)) if together < 1 else 1
-
-
 def cells(classes: DataFrame, bits: int, seed: int) -> DataFrame:
-    """The cell of every vector in each of several random hyperplane tables."""
+    """The vectors (``vec_id``) that meet in each cell (``meeting``) of random hyperplanes."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, kinds, found, finer = [], [], [], []
             units = batch.column(2).to_pylist()
+            codes = np.zeros((len(units), 2), dtype=np.int64)
             sizes = np.array([len(u) for u in units])
             for size in np.unique(sizes):
                 here = np.flatnonzero(sizes == size)
                 rows = np.frombuffer(b"".join(units[i] for i in here)).reshape(len(here), -1)
-                planes = np.random.default_rng([seed, size]).normal(
-                    size=(rows.shape[1], TABLES * (bits + FINER_BITS)))
-                sides = (rows @ planes > 0).reshape(len(here), TABLES, -1)
-                codes = sides[:, :, :bits] @ (1 << np.arange(bits)) * TABLES + np.arange(TABLES)
-                found.append(codes.ravel())
-                finer.append((sides[:, :, bits:] @ (1 << np.arange(FINER_BITS))).ravel())
-                ids.append(np.repeat(np.asarray(batch.column(0))[here], TABLES))
-                kinds.append(np.repeat(np.array(batch.column(1).to_pylist())[here], TABLES))
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(kinds), pa.string()),
-                     pa.array(np.concatenate(found)), pa.array(np.concatenate(finer))],
-                    ["vec_id", "kind", "cell", "finer"])
+                sides = rows @ np.random.default_rng([seed, size]).normal(
+                    size=(rows.shape[1], bits + FINER_BITS)) > 0
+                codes[here, 0] = sides[:, :bits] @ (1 << np.arange(bits))
+                codes[here, 1] = sides[:, bits:] @ (1 << np.arange(FINER_BITS))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(codes[:, 0]), pa.array(codes[:, 1])],
+                ["vec_id", "kind", "cell", "finer"])
 
     placed = saved(classes.select("vec_id", "kind", "unit").mapInArrow(
         place, "vec_id long, kind string, cell long, finer long").select(
-        "vec_id", F.concat_ws("/", "kind", "cell").alias("meeting"), "finer"), "cells")
+        "vec_id", F.concat_ws("/", F.lit(seed), "kind", "cell").alias("meeting"), "finer"), "cells")
     large = placed.groupBy("meeting").agg(F.count("*").alias("members")).where(
         F.col("members") > GROUP_MEMBERS).select("meeting", F.least(F.lit(FINER_BITS), F.ceil(
             F.log2(F.col("members") / CELL_MEMBERS))).cast("int").alias("more"))
@@ -106,58 +101,139 @@ def cells(classes: DataFrame, bits: int, seed: int) -> DataFrame:
         "vec_id", F.concat_ws("/", "meeting", part).alias("meeting"))
 
 
-def compare_meetings(members: DataFrame, classes: DataFrame, seed: int,
+def neighbourhoods(lists: DataFrame) -> DataFrame:
+    """Each vector's neighbours in both directions meet, if any of them is new."""
+    both = lists.select(F.col("a").alias("meeting"), F.col("b").alias("vec_id"), "new").union(
+        lists.select("b", "a", "new")).union(lists.select("a", "a", F.lit(False)))
+    members = saved(both.groupBy("meeting", "vec_id").agg(F.max("new").alias("new")),
+                    "neighbourhoods")
+    changed = members.where("new").select("meeting").distinct()
+    return members.join(changed, "meeting", "left_semi").select(
+        "vec_id", F.col("meeting").cast("string").alias("meeting"))
+
+
+def artificial_partners(classes: DataFrame, threshold: float) -> DataFrame:
+    """Vectors just above the threshold to some of the classes (``partner_of``), with ids
+    below all others."""
+    lowest = classes.agg(F.min("vec_id")).first()[0]
+    cosine = threshold + (1 - threshold) / 100
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = []
+            for number, value in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                unit = np.frombuffer(value)
+                other = np.random.default_rng(lowest - number).normal(size=len(unit))
+                other -= (other @ unit) * unit
+                length = np.linalg.norm(other)
+                units.append((cosine * unit + math.sqrt(1 - cosine**2) * other / length).tobytes()
+                             if length > 1e-6 else None)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(units, pa.binary()), batch.column(3)],
+                ["vec_id", "kind", "unit", "partner_of"])
+
+    chosen = classes.orderBy(F.xxhash64("vec_id", F.lit(2))).limit(AUDITED).coalesce(1).select(
+        (F.lit(lowest - 1) - F.monotonically_increasing_id()).alias("vec_id"), "kind", "unit",
+        F.col("vec_id").alias("partner_of"))
+    return chosen.mapInArrow(turn, chosen.schema).where("unit is not null")
+
+
+def compare_meetings(members: DataFrame, vectors: DataFrame, seed: int,
                      threshold: float) -> DataFrame:
-    """The best neighbours (``a``, ``b``, ``cosine``) of vectors among those they meet, and
-    without a cosine, pairs that links between those connect.
+    """What vectors that meet find in one another, as pairs ``a``, ``b`` of a ``role``:
+
+    - ``neighbour``: ``b`` deserves a place in the list of ``a``, at this ``cosine``;
+    - ``joined``: links connect these two components;
+    - ``partner``: the artificial vector ``a`` has met the one it belongs to.
 
     Larger meetings are dealt to parts at random, anew in every round.
     """
     members = saved(members, "meetings")
-    sizes = saved(members.groupBy("meeting").agg(F.count("*").alias("members"))
-                  .where("members > 1"), "meeting-sizes")
+    sizes = members.groupBy("meeting").agg(F.count("*").alias("members")).where("members > 1")
     part = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.ceil(F.col("members") / GROUP_MEMBERS))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, units = np.asarray(table["vec_id"]), matrix(table["unit"])
+        ids, roots, units = np.asarray(table["vec_id"]), np.asarray(table["root"]), matrix(table["unit"])
+        partner_of = table["partner_of"].to_numpy()
+        real = table["partner_of"].is_null().to_numpy()
         cosines = units @ units.T
-        cosines[ids[:, None] == ids] = -2
+        same = roots[:, None] == roots
+        joined = connecting_links(roots[real], ((cosines >= threshold) | same)[np.ix_(real, real)])
+        joined = joined.filter(pc.not_equal(joined["a"], joined["b"]))
+        met = np.argwhere(partner_of[:, None] == ids)
+        parts = [("joined", joined["a"], joined["b"], np.zeros(len(joined))),
+                 ("partner", ids[met[:, 0]], ids[met[:, 1]], np.zeros(len(met)))]
+        np.fill_diagonal(cosines, -2)
         most = min(NEIGHBOURS, len(ids) - 1)
-        best = np.argpartition(-cosines, most - 1, axis=1)[:, :most] if most else \
-            np.zeros((len(ids), 0), dtype=np.int64)
-        joined = connecting_links(ids, cosines >= threshold)
-        return pa.concat_tables([
-            pa.table({"a": np.repeat(ids, most), "b": ids[best].ravel(),
-                      "cosine": np.take_along_axis(cosines, best, axis=1).ravel()}),
-            joined.append_column("cosine", pa.nulls(len(joined), pa.float64()))])
+        for places, least in ((same, "least_inside"), (~same, "least_outside")):
+            values = np.where(places, cosines, -2)
+            best = np.argpartition(-values, most - 1, axis=1)[:, :most] if most else \
+                np.zeros((len(ids), 0), dtype=np.int64)
+            values = np.take_along_axis(values, best, axis=1)
+            row, place = np.nonzero(values > np.asarray(table[least])[:, None])
+            parts.append(("neighbour", ids[row], ids[best[row, place]], values[row, place]))
+        return pa.concat_tables([pa.table({
+            "role": pa.array([role] * len(a), pa.string()), "a": a, "b": b, "cosine": cosine})
+            for role, a, b, cosine in parts])
 
     return saved(members.join(sizes, "meeting").withColumn("part", part).join(
-        classes.select("vec_id", "unit"), "vec_id").groupBy("meeting", "part").applyInArrow(
-        compare, "a long, b long, cosine double").where("cosine is null or cosine > 0"), "compared")
-
-
-def refine(classes: DataFrame, lists: DataFrame | None, bits: int, seed: int,
-           threshold: float) -> tuple[DataFrame, DataFrame]:
-    """One round: better neighbour lists from shared cells, then from shared neighbours;
-    and the pairs that links were found to connect."""
-    joined = []
-    for step in ("cells", "neighbours"):
-        if step == "cells":
-            members = cells(classes, bits, seed)
-        else:
-            both = lists.select("a", "b").union(lists.select("b", "a")).union(
-                lists.select("a", F.col("a").alias("b"))).distinct()
-            members = both.select(F.col("b").alias("vec_id"), F.col("a").cast("string")
-                                  .alias("meeting"))
-        found = compare_meetings(members, classes, seed, threshold)
-        joined.append(found.where("cosine is null").select("a", "b"))
-        pairs = found.where("cosine is not null")
-        pairs = pairs if lists is None else pairs.union(lists)
-        ranked = pairs.distinct().groupBy("a").agg(F.slice(F.sort_array(F.collect_set(
-            F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS).alias("best"))
-        lists = saved(ranked.select("a", F.inline("best")).select("a", "b", "cosine"),
-                      "neighbour-lists")
-    return lists, joined[0].union(joined[1])
+        vectors.drop("kind"), "vec_id").groupBy("meeting", "part").applyInArrow(
+        compare, "role string, a long, b long, cosine double"), "compared")
+
+
+def best_neighbours(found: DataFrame, lists: DataFrame | None, roots: DataFrame) -> DataFrame:
+    """The lists (``a``, ``b``, ``cosine``) after new findings; ``new`` marks added entries."""
+    pairs = found.where("role = 'neighbour'").select("a", "b", "cosine", F.lit(True).alias("new"))
+    if lists is not None:
+        pairs = pairs.union(lists.select("a", "b", "cosine", F.lit(False)))
+    once = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
+    placed = lookup(lookup(once.withColumns({"root": F.col("a"), "other": F.col("b")}),
+                           "root", roots), "other", roots)
+    best = Window.partitionBy("a", "inside").orderBy(F.desc("cosine"), "b")
+    return saved(placed.withColumn("inside", F.col("root") == F.col("other")).withColumn(
+        "place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS).select(
+        "a", "b", "cosine", "new", "inside", "place"), "neighbour-lists")
+
+
+def with_lists(searched: DataFrame, lists: DataFrame | None, roots: DataFrame) -> DataFrame:
+    """Vectors with their component and the cosines that another neighbour must exceed.
+
+    Any neighbours in the own component will do, so a full list takes no more of them.
+    """
+    placed = lookup(searched.withColumn("root", F.col("vec_id")), "root", roots)
+    if lists is None:
+        return placed.withColumns({"least_inside": F.lit(-1.5), "least_outside": F.lit(-1.5)})
+    last = lists.where(F.col("place") == NEIGHBOURS).groupBy(F.col("a").alias("vec_id")).agg(
+        F.max(F.when(F.col("inside"), F.lit(2.0))).alias("least_inside"),
+        F.max(F.when(~F.col("inside"), F.col("cosine"))).alias("least_outside"))
+    return placed.join(last, "vec_id", "left").fillna(-1.5, ["least_inside", "least_outside"])
+
+
+def search_links(classes: DataFrame, threshold: float) -> DataFrame:
+    """Components (``id``, ``root``) of the vectors that links connect."""
+    roots = connected_components(classes.sparkSession.createDataFrame([], "a long, b long"))
+    most = classes.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
+    if most < 2:
+        return roots
+    bits = max(1, round(math.log2(most / CELL_MEMBERS)))
+    partners = saved(artificial_partners(classes, threshold), "artificial-partners")
+    searched = saved(classes.select("vec_id", "kind", "unit", F.lit(None).cast("long").alias(
+        "partner_of")).union(partners), "searched-vectors")
+    wanted, met, lists, seed = RECALL * partners.count(), None, None, 1
+    meetings = cells(searched, bits, 0).union(cells(searched, bits, 1))
+    while True:
+        found = compare_meetings(meetings, with_lists(searched, lists, roots), seed, threshold)
+        joined = found.where("role = 'joined'").select("a", "b")
+        settled = joined.isEmpty()
+        if not settled:
+            roots = connected_components(joined.union(roots.select("id", "root")))
+        partnered = found.where("role = 'partner'").select("a")
+        met = saved((partnered if met is None else met.union(partnered)).distinct(), "partners-met")
+        if settled and met.count() >= wanted and link_recall(classes, roots, threshold) >= RECALL:
+            return roots
+        lists, seed = best_neighbours(found, lists, roots), seed + 1
+        new = lists.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0
+        meetings = neighbourhoods(lists) if new >= SETTLED else cells(searched, bits, seed)
 
 
 def link_recall(classes: DataFrame, roots: DataFrame, threshold: float) -> float:
@@ -212,17 +288,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     usable = F.col("unit").isNotNull() & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     classes = saved(units.where(usable).groupBy(kind.alias("kind"), "unit").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vector-classes")
-    most = classes.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
-    bits = max(1, round(math.log2(max(most, 1) / CELL_MEMBERS)))
-    tables = tables_needed(bits, threshold)
-    roots = connected_components(classes.sparkSession.createDataFrame([], "a long, b long"))
-    lists, seed, joins, complete = None, 0, -1, most < 2
-    while not complete:
-        lists, joined = refine(classes, lists, bits, seed, threshold)
-        roots = connected_components(joined.union(roots.select("id", "root")))
-        seed, before, joins = seed + 1, joins, roots.where("id <> root").count()
-        complete = seed * TABLES >= tables and joins == before and \
-            link_recall(classes, roots, threshold) >= RECALL
+    roots = search_links(classes, threshold)
     counts = saved(component_links(classes, roots, threshold), "component-links")
     described = saved(classes.join(counts, "vec_id", "left").join(
         roots, F.col("vec_id") == F.col("id"), "left").select(
