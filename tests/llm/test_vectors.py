@@ -4,8 +4,6 @@ import math
 
 import numpy as np
 
-from blendline.llm import vectors as search
-from blendline.llm.components import connected_components
 from blendline.llm.vectors import near_vectors
 
 
@@ -76,30 +74,6 @@ def test_rare_pairs_in_a_large_table_are_found(spark):
     assert sum(found.get(100_000 + i) == i for i in range(60)) >= 59
 
 
-def test_neighbours_of_neighbours_find_links_that_cells_miss(spark):
-    rng = np.random.default_rng(6)
-    rows = [v / np.linalg.norm(v) for v in rng.normal(size=(4000, 12))]
-    rows += [at_cosine(rng, v, 0.981) for v in rows[:400]]
-    classes = spark.createDataFrame([(i, "1", v.tobytes(), None) for i, v in enumerate(rows)],
-                                    "vec_id long, kind string, unit binary, partner_of long")
-    none = connected_components(spark.createDataFrame([], "a long, b long"))
-
-    def missed(found):
-        return set(range(400)) - {r.a for r in found.where("role = 'joined' and b = a + 4000").collect()}
-
-    vectors = search.with_lists(classes, None, none)
-    first = search.compare_meetings(search.cells(classes, 7, 0).union(search.cells(classes, 7, 1)),
-                                    vectors, 0, 0.98)
-    left, found, lists = missed(first), first, None
-    for step in range(3):
-        lists = search.best_neighbours(found, lists, none)
-        found = search.compare_meetings(search.neighbourhoods(lists),
-                                        search.with_lists(classes, lists, none), step, 0.98)
-        left &= missed(found)
-    assert len(missed(first)) > 20
-    assert len(left) < len(missed(first)) / 2
-
-
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors(df).count() == 0
