@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendline.llm.tables import saved
+from blendline.llm.tables import merge_join, saved
 
 
 def lookup(df: DataFrame, column: str, table: DataFrame) -> DataFrame:
     """Replace ids in a column by their ``root`` in the table, where they have one."""
     pairs = table.select(F.col("id").alias("looked_up"), F.col("root").alias("found"))
-    return df.join(pairs, F.col(column) == F.col("looked_up"), "left").withColumn(
+    return merge_join(df, pairs, F.col(column) == F.col("looked_up"), "left").withColumn(
         column, F.coalesce("found", column)).drop("looked_up", "found")
 
 

@@ -41,7 +41,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from blendline.llm.components import connected_components
-from blendline.llm.tables import add_text_columns, possible_rows, read_table, saved
+from blendline.llm.tables import (add_text_columns, merge_join, possible_rows, read_table,
+                                   saved)
 from blendline.llm.words import mix, shingles, slices, word_hashes
 
 SHINGLE_WORDS = 4
@@ -225,13 +226,13 @@ def connected_members(members: DataFrame, details: Callable[[DataFrame], DataFra
     large = members.where(F.col("size") > BLOCK_MEMBERS)
     if large.isEmpty():
         return found
-    known = saved(large.join(found, large.doc_id == found.id, "left").select(
+    known = saved(merge_join(large, found, large.doc_id == found.id, "left").select(
         "group", "size", "doc_id", F.coalesce("root", "doc_id").alias("root")), "large-groups")
     components = known.groupBy("group", "root").agg(F.count("*").alias("members"))
     bulk = components.groupBy("group").agg(
         F.max(F.struct("members", "root")).alias("most"), F.sum("members").alias("all")).select(
         "group", F.col("most.root").alias("bulk"), (F.col("all") - F.col("most.members")).alias("apart"))
-    rest = known.join(bulk.where("apart > 0"), "group")
+    rest = merge_join(known, bulk.where("apart > 0"), "group")
     turns = F.ceil(F.col("apart") / BLOCK_MEMBERS)
     outside = rest.where("root <> bulk").select(
         "group", "doc_id", "root", F.pmod(hashed, turns).alias("turn"),
@@ -258,14 +259,14 @@ def candidate_clusters(indexed: DataFrame, percent: int) -> DataFrame:
     distinct = saved(lists.where("low < high").groupBy("members", "low", "high", "mark")
                      .agg(F.min("key").alias("key")).select("key", F.col("members").alias("size")),
                      "posting-lists")
-    members = saved(possible_rows(postings, distinct, "key").join(distinct, "key").select(
+    members = saved(merge_join(possible_rows(postings, distinct, "key"), distinct, "key").select(
         F.col("key").alias("group"), "doc_id", "size"), "list-members")
     bitmaps = indexed.select("doc_id", "n_shingles", "bitmap")
 
     def near(table: pa.Table) -> np.ndarray:
         return near_by_bitmap(np.asarray(table["n_shingles"]), table["bitmap"].to_pylist(), percent)
 
-    return connected_members(members, lambda rows: rows.join(bitmaps, "doc_id"), near)
+    return connected_members(members, lambda rows: merge_join(rows, bitmaps, "doc_id"), near)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -294,10 +295,10 @@ def similar_in_clusters(documents: DataFrame, clusters: DataFrame, size: int,
                         percent: int) -> DataFrame:
     """Components of the documents of each cluster whose sets are similar."""
     sizes = clusters.groupBy("root").agg(F.count("*").alias("size"))
-    members = saved(clusters.join(sizes, "root").select(
+    members = saved(merge_join(clusters, sizes, "root").select(
         F.col("root").alias("group"), F.col("id").alias("doc_id"), "size"), "clusters")
-    texts = possible_rows(documents, members.select("doc_id"), "doc_id").join(
-        members.select("doc_id"), "doc_id", "left_semi")
+    # The few others among them find no partner when the sets are joined with the members.
+    texts = possible_rows(documents, members, "doc_id")
 
     def pack(column: pa.Array) -> list[pa.Array]:
         return [pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary())]
@@ -306,7 +307,7 @@ def similar_in_clusters(documents: DataFrame, clusters: DataFrame, size: int,
         return linked([np.frombuffer(t.as_py(), dtype=np.uint64) for t in table["tokens"]], percent)
 
     packed = add_text_columns(texts, "text", [StructField("tokens", BinaryType())], pack, keep=["doc_id"])
-    return connected_members(members, lambda rows: rows.join(packed, "doc_id"), near)
+    return connected_members(members, lambda rows: merge_join(rows, packed, "doc_id"), near)
 
 
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS,
@@ -319,12 +320,12 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS,
     indexed = saved(index_documents(documents, size, percent), "shingle-index")
     classes = saved(indexed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("class_id")), "shingle-classes")
-    members = indexed.join(classes, ["digest", "n_shingles"], "left")
+    members = merge_join(indexed, classes, ["digest", "n_shingles"], "left")
     one_each = saved(members.where("doc_id = class_id").select(
         "doc_id", "n_shingles", "bitmap", "keys"), "shingle-sets")
     clusters = candidate_clusters(one_each, percent)
     roots = similar_in_clusters(documents, clusters, size, percent)
-    return members.join(roots, members.class_id == roots.id, "left").select(
+    return merge_join(members, roots, members.class_id == roots.id, "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "class_id", "doc_id").alias("component_id"))
 
 

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from blendline.llm import jaccard
+from blendline.llm import components, jaccard
 from blendline.llm.components import connected_components
 from blendline.llm.jaccard import prefix_keys, similar_documents
 
@@ -115,3 +115,21 @@ def test_rows_grow_with_the_size_of_a_group_of_near_copies(spark, documents, mon
         found = similar_documents(documents(enumerate(texts))).collect()
         assert {r.component_id for r in found} == {0}
     assert compared[1] < 2.7 * compared[0]
+
+
+def test_only_fixed_size_bitmaps_are_sent_to_every_task(spark, documents, monkeypatch):
+    """Whatever small files the tables have: in memory they grow with the corpus."""
+    plans, save = [], jaccard.saved
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    for module in (jaccard, components):
+        monkeypatch.setattr(module, "saved", lambda df, purpose: save(planned(df), purpose))
+    monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 4)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*base[:i], f"x{i}", *base[i + 1:]]) for i in range(0, 60, 3)]
+    planned(similar_documents(documents(enumerate(texts)))).collect()
+    sent = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert sent and all("bitmapBucketNumber" in line for line in sent)
