@@ -8,7 +8,7 @@ each micro-batch to :meth:`StreamRestater.process_batch`, which
    those that the stream has not touched before,
 3. picks the newest extract of each of these days anew, from all pages landed so far;
    an extract counts if all its pages parse,
-4. rewrites the affected day partitions of the fact store: a day holds the rows of its
+4. restates these account days in the fact store: a day holds the rows of its
    newest extract, or the rows kept in step 2 if no extract counts (any more); other
    accounts' rows stay.
 
@@ -30,7 +30,7 @@ from blendline.registry import Registry
 from blendline.schema import METRICS_SCHEMA
 from blendline.session import path_exists
 from blendline.sources import payloads as pl
-from blendline.sources.store import PARTITION_COLUMNS, FactStore
+from blendline.sources.store import FactStore
 from blendline.sources.tables import TABLE_SCHEMAS
 
 ACCOUNT_KEY = ["source", "report", "account_id"]
@@ -56,10 +56,12 @@ class StreamRestater:
         path = f"{self.state_path}/{name}"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _append(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("append").parquet(f"{self.state_path}/{name}")
+        """Add rows to a part of the state, in a folder per source: its pages are parsed by
+        source, and each pass then reads only its own."""
+        rows.write.mode("append").partitionBy("source").parquet(f"{self.state_path}/{name}")
 
     def keep_stored_rows(self, days: DataFrame) -> None:
         """Keep the stored rows of days that the stream is about to restate first.
@@ -74,15 +76,18 @@ class StreamRestater:
         self._append(new.select(*DAY_KEY, attempt), "days")
 
     def winning_rows(self, landed: DataFrame, winners: DataFrame) -> DataFrame:
-        """Fact rows of the winning extract of each day."""
-        pages = pl.with_accounts(pl.distinct_pages(landed.join(
-            winners.select(*EXTRACT_KEY).distinct(), EXTRACT_KEY, "left_semi")), self.accounts)
+        """Fact rows of the winning extract of each day.
+
+        Pages carry the days that their extract has won, so the rows of other days are
+        dropped where they are read, before their fields are typed.
+        """
+        won = winners.groupBy(*EXTRACT_KEY).agg(F.collect_set("date").alias("won"))
+        pages = pl.with_accounts(pl.distinct_pages(landed.join(won, EXTRACT_KEY)), self.accounts)
         rows = self.spark.createDataFrame([], METRICS_SCHEMA)
         for (source,) in winners.select("source").distinct().collect():
-            facts = normalize(pl.loose_rows(pages, source, self.registry), keep=("extract_id",))
-            rows = rows.unionByName(facts.join(
-                winners.select(*DAY_KEY, "extract_id"), [*DAY_KEY, "extract_id"], "left_semi")
-                .drop("extract_id"))
+            loose = pl.loose_rows(pages, source, self.registry, keep=("won",))
+            rows = rows.unionByName(normalize(loose.where(
+                F.array_contains("won", pl.parse_any_date(F.col("fields")["date"])))))
         return rows
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -103,11 +108,7 @@ class StreamRestater:
         kept = self._state("kept", KEPT_SCHEMA).join(
             self._state("days", DAY_SCHEMA), [*DAY_KEY, "attempt"], "left_semi").drop("attempt").join(
             days, DAY_KEY, "left_semi").join(winners, DAY_KEY, "left_anti")
-        partitions = days.select(*PARTITION_COLUMNS).distinct()
-        others = self.store.read().join(partitions, list(PARTITION_COLUMNS), "left_semi").join(
-            days, DAY_KEY, "left_anti")
-        content = others.unionByName(kept).unionByName(self.winning_rows(landed, winners))
-        self.store.replace_days(content.checkpoint(), partitions)
+        self.store.replace_days(kept.unionByName(self.winning_rows(landed, winners)), days)
         if self.on_sources is not None:
             self.on_sources([row[0] for row in days.select("source").distinct().collect()])
 

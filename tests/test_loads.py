@@ -185,3 +185,16 @@ def test_history_is_rebuilt_from_the_newest_whole_extract_of_each_day(spark):
     assert [(r.account_name, r.date.day, r.clicks) for r in got] == [("Shop", 2, 1)] * 2
     with pytest.raises(ValueError, match="gsc/weather"):
         rebuilt_facts(landed, accounts, registry, {"gsc": ["weather"]})
+
+
+def test_days_share_a_file_per_month_and_are_restated_alone(spark, tmp_path):
+    """A history of 28 days is one file, so long histories stay quick to list and write.
+    Restating a day of one account leaves its other days and the other account as they were."""
+    store = FactStore(spark, str(tmp_path / "facts")).seed(
+        stored(spark, *((account, day, day) for account in "st" for day in range(1, 29))))
+    assert len(list((tmp_path / "facts").rglob("*.parquet"))) == 1
+    days = spark.createDataFrame([("gsc", "core", "s", D(2024, 11, day)) for day in (2, 3)],
+                                 "source string, report string, account_id string, date date")
+    store.replace_days(stored(spark, ("s", 2, 70)), days)
+    assert contents(store) == [("s", day, 70 if day == 2 else day) for day in range(1, 29)
+                               if day != 3] + [("t", day, day) for day in range(1, 29)]
