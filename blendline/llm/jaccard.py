@@ -246,16 +246,26 @@ def connected_members(members: DataFrame, details: Callable[[DataFrame], DataFra
     return connected_components(more.union(found.select("id", "root")))
 
 
-def candidate_clusters(indexed: DataFrame, percent: int) -> DataFrame:
-    """Clusters (``root``) of the documents (``id``) that posting lists and bitmaps
-    connect. Similar documents are always in one cluster."""
-    postings = saved(indexed.select("doc_id", F.explode("keys").alias("key")), "postings")
+def posting_lists(postings: DataFrame) -> DataFrame:
+    """Per key the number of its ``members``, their lowest and highest id and a ``mark``
+    that tells different lists apart.
+
+    Most keys have one posting, so sums made before the shuffle would save no rows and be
+    several times as large as the postings. These are dealt by key as they are.
+    """
     # Sums of half hashes: repeated ids cannot cancel each other, and no sum overflows.
     hashed = F.xxhash64("doc_id")
     mark = F.struct(F.sum(hashed.bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftright(hashed, 32)))
-    lists = postings.groupBy("key").agg(
+    return postings.repartition("key").groupBy("key").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         mark.alias("mark"))
+
+
+def candidate_clusters(indexed: DataFrame, percent: int) -> DataFrame:
+    """Clusters (``root``) of the documents (``id``) that posting lists and bitmaps
+    connect. Similar documents are always in one cluster."""
+    postings = saved(indexed.select("doc_id", F.explode("keys").alias("key")), "postings")
+    lists = posting_lists(postings)
     distinct = saved(lists.where("low < high").groupBy("members", "low", "high", "mark")
                      .agg(F.min("key").alias("key")).select("key", F.col("members").alias("size")),
                      "posting-lists")

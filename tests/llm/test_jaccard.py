@@ -133,3 +133,13 @@ def test_only_fixed_size_bitmaps_are_sent_to_every_task(spark, documents, monkey
     planned(similar_documents(documents(enumerate(texts)))).collect()
     sent = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert sent and all("bitmapBucketNumber" in line for line in sent)
+
+
+def test_postings_are_shuffled_as_they_are(spark):
+    """Sums per key are larger than its postings, and most keys have only one."""
+    postings = spark.createDataFrame([(1, 5), (2, 5), (3, 6)], "doc_id long, key long")
+    lists = jaccard.posting_lists(postings)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "partial_" not in plan.split("Exchange")[1]
+    assert sorted((r.key, r.members, r.low, r.high) for r in lists.collect()) == [
+        (5, 2, 1, 2), (6, 1, 3, 3)]
